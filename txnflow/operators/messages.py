@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from txnflow.functions.avro_codec import (
@@ -215,28 +216,57 @@ def good_messages(
     return good.select(*passthrough, "schema_id", *read_as(good, schemas, reader))
 
 
-def _encoder(spec: RecordSpec, header: bytes, passthrough: list[str]):
+def spread(encoded: pa.Array, rows: np.ndarray, n: int) -> pa.Array:
+    """A binary array of length ``n`` holding ``encoded[j]`` at ``rows[j]`` (ascending) and null elsewhere."""
+    sub_off, data, _ = _binary_buffers(encoded)
+    lengths = np.zeros(n, np.int64)
+    lengths[rows] = sub_off[1:] - sub_off[:-1]
+    offsets = np.zeros(n + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    present = np.zeros(n, bool)
+    present[rows] = True
+    bitmap = pa.py_buffer(np.packbits(present, bitorder="little").tobytes())
+    body = pa.py_buffer(data[int(sub_off[0]) : int(sub_off[-1])].tobytes())
+    if offsets[-1] < 2**31:
+        return pa.Array.from_buffers(pa.binary(), n, [bitmap, pa.py_buffer(offsets.astype(np.int32)), body], null_count=-1)
+    return pa.Array.from_buffers(pa.large_binary(), n, [bitmap, pa.py_buffer(offsets), body], null_count=-1).cast(pa.binary())
+
+
+def _encoder(spec: RecordSpec, header: bytes, passthrough: list[str], skip: str | None):
     def encode_batches(batches):
         for batch in batches:
-            cols = {f.name: batch.column(f.name) for f in spec.fields}
-            value = encode_records(spec, cols, header, batch.num_rows)
+            n = batch.num_rows
+            if skip is None:
+                cols = {f.name: batch.column(f.name) for f in spec.fields}
+                value = encode_records(spec, cols, header, n)
+            else:
+                keep = pc.invert(batch.column(skip).fill_null(True))
+                idx = np.nonzero(np.asarray(keep.to_numpy(zero_copy_only=False), dtype=bool))[0]
+                cols = {f.name: batch.column(f.name).take(pa.array(idx)) for f in spec.fields}
+                value = spread(encode_records(spec, cols, header, len(idx)), idx, n)
             arrays = [batch.column(c) for c in passthrough] + [value]
             yield pa.RecordBatch.from_arrays(arrays, names=list(passthrough) + ["value"])
 
     return encode_batches
 
 
-def encode_messages(df: DataFrame, version: SchemaVersion, passthrough: tuple[str, ...] = ()) -> DataFrame:
+def encode_messages(
+    df: DataFrame,
+    version: SchemaVersion,
+    passthrough: tuple[str, ...] = (),
+    skip: str | None = None,
+) -> DataFrame:
     """Frame and encode the record fields of ``df`` with ``version``: ``passthrough`` + ``value``.
 
     Field columns are cast to the schema's types first; a null in a field the
     schema does not allow fails the task rather than publishing a bad message.
+    Rows where the boolean column ``skip`` is true are not encoded (null value).
     """
     ensure_on_workers(df.sparkSession)
     spec = version.spec
     passthrough = list(passthrough)
     fields = [F.col(f.name).cast(SPARK_TYPES[f.type]).alias(f.name) for f in spec.fields]
-    typed = df.select(*passthrough, *fields)
+    extra = [skip] if skip and skip not in passthrough else []
+    typed = df.select(*passthrough, *extra, *fields)
     out_schema = T.StructType([typed.schema[c] for c in passthrough] + [T.StructField("value", T.BinaryType())])
-    return typed.mapInArrow(_encoder(spec, frame_header(version.schema_id), passthrough), out_schema)
-
+    return typed.mapInArrow(_encoder(spec, frame_header(version.schema_id), passthrough, skip), out_schema)

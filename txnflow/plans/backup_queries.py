@@ -12,7 +12,7 @@ from txnflow.session import work_dir
 from txnflow.sources.tables import read_table, read_topic
 from txnflow.sources.topic_log import before_positions, from_positions, read_topic_log, write_topic_log
 from txnflow.streaming.backup_job import BACKUP_SCHEMA, backup_writers, read_backup
-from txnflow.streaming.runner import run_to_end, stop_after_rounds
+from txnflow.streaming.runner import run_all_to_end, stop_after_rounds
 
 ROUND_LIMIT = 1000
 MAX_POSITIONS = 100_000
@@ -45,8 +45,7 @@ def run_backup(
         stop_after_rounds(q_table, stop_after)
         stop_after_rounds(q_bad, stop_after)
     t, b = writers()
-    run_to_end(t)
-    run_to_end(b)
+    run_all_to_end([t, b])
     return table
 
 
