@@ -92,6 +92,8 @@ def test_failure_between_sinks_changes_nothing(spark, small, counts_after_start)
     assert got == _expected_serving(small, counts_after_start)
     hist = feature_queries.read_history(spark, run.history).collect()
     _changelog_ok([(r.userId, r.totalTransactionsCount) for r in hist], {}, counts_after_start)
+    got = {r.user_id: r.total_transactions_count for r in feature_queries.features_failure_recovery(spark, small).collect()}
+    assert got == _expected_serving(small, counts_after_start)
 
 
 def test_resume_continues_counts_and_exports_state(spark, small, counts_after_start):

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from txnflow.operators import serving as serving_ops
 from txnflow.operators.registry import SubjectSchemas
 from txnflow.plans.topic_queries import subject_schemas
 from txnflow.session import work_dir
@@ -24,7 +23,7 @@ from txnflow.streaming.feature_job import (
 
 MAX_POSITIONS = 100_000
 LOG_FILE_ROWS = 1000
-FILES_PER_ROUND = 8
+FILES_PER_ROUND = 64
 
 
 @dataclass
@@ -132,7 +131,7 @@ def serving_after_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features_failure_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    run = _fresh(spark, folder, serving_found=read_table(spark, folder, "serving_snapshot"), fail_once_at_round=1)
+    run = _fresh(spark, folder, serving_found=read_table(spark, folder, "serving_snapshot"), fail_once_at_round=0)
     return read_serving(spark, run.serving)
 
 
@@ -153,8 +152,3 @@ def export_feature_state(spark: SparkSession, folder: str) -> DataFrame:
 def serving_table_after(spark: SparkSession, run: FeatureRun) -> DataFrame:
     return read_serving(spark, run.serving)
 
-
-__all__ = [
-    "run_feature_job",
-    "serving_ops",
-]

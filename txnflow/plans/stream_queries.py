@@ -46,7 +46,7 @@ class TotalsSink:
         tables.write_commit(batch.sparkSession, self.table, f"{round_id:012d}", batch)
 
 
-def stream_transactions_per_user(spark: SparkSession, folder: str, files_per_round: int = 8) -> DataFrame:
+def stream_transactions_per_user(spark: SparkSession, folder: str, files_per_round: int = 64) -> DataFrame:
     """Per-user totals kept by a streaming aggregation in update mode.
 
     Each round emits only the users whose total changed; the keyed table keeps

@@ -32,7 +32,8 @@ class RunningCount(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         user = key[0]
-        seen = int(self.count.get()[0]) if self.count.exists() else 0
+        stored = self.count.get()
+        seen = int(stored[0]) if stored is not None else 0
         for chunk in rows:
             n = len(chunk)
             if n == 0:
