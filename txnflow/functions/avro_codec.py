@@ -269,8 +269,9 @@ def decode_into(
 ) -> None:
     """Decode the bodies ``data[starts:ends]`` of batch rows ``rows`` with ``spec``.
 
-    Decoded values go to ``out`` (widened to its column types); rows whose body
-    is not exactly one record get an error code in ``errors`` and no values.
+    Decoded values go to ``out`` (widened to its column types; fields ``out``
+    does not hold are read past but not kept); rows whose body is not exactly
+    one record get an error code in ``errors`` and no values.
     """
     m = len(rows)
     if m == 0:
@@ -320,6 +321,8 @@ def decode_into(
         ok &= ~left
     errors[rows] = np.where(ok, 0, err)
     for f, active, value in staged:
+        if f.name not in out.types:
+            continue
         sel = ok & active
         target = rows[sel]
         out.valid[f.name][target] = True

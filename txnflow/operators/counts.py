@@ -38,11 +38,14 @@ def running_count(
     chunked = df.withColumn("_chunk", F.floor(time_millis / F.lit(chunk_millis)))
     local_w = Window.partitionBy(key, "_chunk").orderBy(*order)
     ranked = chunked.withColumn("_local", F.row_number().over(local_w))
-    sizes = ranked.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
+    # The chunk size is its largest local rank: reading it from the ranked rows keeps one scan
+    # and one exchange for both branches, already partitioned by (key, chunk).
+    sizes = ranked.groupBy(key, "_chunk").agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select(key, "_chunk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
+    # One row per (key, chunk) can grow with the data, so it is joined by hash, never broadcast.
     return (
-        ranked.join(bases, [key, "_chunk"])
+        ranked.join(bases.hint("shuffle_hash"), [key, "_chunk"])
         .withColumn(out, (F.col("_local") + F.col("_base")).cast("bigint"))
         .drop("_chunk", "_local", "_base")
     )

@@ -140,18 +140,25 @@ def decode_messages(
     schemas: SubjectSchemas,
     passthrough: tuple[str, ...] = ("partition", "offset", "timestamp"),
     keep_value: bool = False,
+    fields: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Decode every message by its writer schema.
 
     Returns ``passthrough`` columns, ``schema_id``, ``problem`` (null for a good
     message, else the first failed check of :data:`PROBLEMS`), ``error`` (text
-    for a bad message) and one column per field of any version of the subject,
-    in the widest type; fields the writer lacks are null.  Nothing fails the
-    job: callers keep good messages with ``problem IS NULL``.
+    for a bad message) and one column per field of any version of the subject
+    (or only ``fields``), in the widest type; fields the writer lacks are null.
+    Every body is still checked in full.  Nothing fails the job: callers keep
+    good messages with ``problem IS NULL``.
     """
     ensure_on_workers(topic.sparkSession)
     passthrough = list(passthrough)
     field_types = decoded_field_types(schemas)
+    if fields is not None:
+        unknown = set(fields) - set(field_types)
+        if unknown:
+            raise ValueError(f"no version of {schemas.subject} has fields {sorted(unknown)}")
+        field_types = {n: t for n, t in field_types.items() if n in fields}
     sid = frame_schema_id(F.col("value"))
     framed = topic.select(*passthrough, "value").select(
         *passthrough,
@@ -176,16 +183,23 @@ def decode_messages(
     )
 
 
-def read_as(decoded: DataFrame, schemas: SubjectSchemas, reader: SchemaVersion | None = None) -> list[Column]:
+def read_as(
+    decoded: DataFrame,
+    schemas: SubjectSchemas,
+    reader: SchemaVersion | None = None,
+    fields: tuple[str, ...] | None = None,
+) -> list[Column]:
     """Columns that read decoded messages as ``reader`` (default: the latest version).
 
     Follows Avro schema resolution for flat records: fields are matched by name,
     writer values are promoted to the reader's type, and a reader field the
-    writer lacks takes the reader's default.
+    writer lacks takes the reader's default.  ``fields`` limits the columns.
     """
     reader = reader or schemas.latest
     cols = []
     for f in reader.spec.fields:
+        if fields is not None and f.name not in fields:
+            continue
         lacking = []
         for v in schemas.versions:
             wf = v.spec.field(f.name)
@@ -209,11 +223,15 @@ def good_messages(
     schemas: SubjectSchemas,
     passthrough: tuple[str, ...] = ("partition", "offset", "timestamp"),
     reader: SchemaVersion | None = None,
+    fields: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Good messages only, read as ``reader`` (default latest), with ``schema_id`` kept."""
-    decoded = decode_messages(topic, schemas, passthrough)
+    """Good messages only, read as ``reader`` (default latest), with ``schema_id`` kept.
+
+    ``fields`` limits the decoded columns to those a job uses.
+    """
+    decoded = decode_messages(topic, schemas, passthrough, fields=fields)
     good = decoded.filter(F.col("problem").isNull())
-    return good.select(*passthrough, "schema_id", *read_as(good, schemas, reader))
+    return good.select(*passthrough, "schema_id", *read_as(good, schemas, reader, fields))
 
 
 def spread(encoded: pa.Array, rows: np.ndarray, n: int) -> pa.Array:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from txnflow.operators import counts, reports
 from txnflow.operators.messages import decode_messages, encode_messages, good_messages, read_as
 from txnflow.operators.registry import SubjectSchemas
+from txnflow.session import work_dir
 from txnflow.sources.tables import read_registry, read_table, read_topic
 
 BACKUP_COLUMNS = (
@@ -31,9 +32,14 @@ def subject_schemas(spark: SparkSession, folder: str) -> SubjectSchemas:
     return SubjectSchemas.from_table(read_registry(spark, folder))
 
 
-def good_rows(spark: SparkSession, folder: str, passthrough=("partition", "offset", "timestamp")) -> DataFrame:
-    """Good messages of the stored topic, read as the latest schema version."""
-    return good_messages(read_topic(spark, folder), subject_schemas(spark, folder), passthrough)
+def good_rows(
+    spark: SparkSession,
+    folder: str,
+    passthrough=("partition", "offset", "timestamp"),
+    fields: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Good messages of the stored topic, read as the latest schema version (only ``fields`` if given)."""
+    return good_messages(read_topic(spark, folder), subject_schemas(spark, folder), passthrough, fields=fields)
 
 
 def backup_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +48,7 @@ def backup_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    good = good_rows(spark, folder, ("partition",)).select("user_id")
+    good = good_rows(spark, folder, ("partition",), fields=("user_id",)).select("user_id")
     return counts.per_key_totals(good)
 
 
@@ -55,7 +61,7 @@ def partition_by_user(spark: SparkSession, folder: str, partitions: int = 16) ->
 
 
 def partition_load_by_user(spark: SparkSession, folder: str, partitions: int = 16) -> DataFrame:
-    good = good_rows(spark, folder, ("partition",)).select("user_id")
+    good = good_rows(spark, folder, ("partition",), fields=("user_id",)).select("user_id")
     per_user = counts.per_key_totals(good, out="messages")
     loads = per_user.groupBy(counts.target_partition(F.col("user_id"), partitions).alias("target_partition")).agg(
         F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("users")
@@ -70,7 +76,16 @@ def partition_load_by_user(spark: SparkSession, folder: str, partitions: int = 1
 
 
 def running_count_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    good = good_rows(spark, folder).select("partition", "offset", "timestamp", "user_id")
+    """Per-message running count per user, in arrival order, computed in batch.
+
+    The running count reads its input twice (ranks and chunk sizes), so the
+    decoded slim rows are written once to the shared work folder and read
+    back; the topic is decoded a single time and the lineage is cut.
+    """
+    decoded = good_rows(spark, folder, fields=("user_id",)).select("partition", "offset", "timestamp", "user_id")
+    slim = work_dir(spark, "decoded-users")
+    decoded.write.parquet(slim)
+    good = spark.read.parquet(slim)
     ranked = counts.running_count(
         good,
         key="user_id",
@@ -94,7 +109,7 @@ def latest_transaction_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_amount(spark: SparkSession, folder: str) -> DataFrame:
-    good = good_rows(spark, folder, ("partition", "offset"))
+    good = good_rows(spark, folder, ("partition", "offset"), fields=("amount",))
     return good.select("partition", "offset", F.round(F.col("amount"), 2).cast("float").alias("amount"))
 
 
@@ -116,13 +131,13 @@ def decode_messages_permissive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_frame_report(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = decode_messages(read_topic(spark, folder), subject_schemas(spark, folder), ("partition",))
+    decoded = decode_messages(read_topic(spark, folder), subject_schemas(spark, folder), ("partition",), fields=())
     return reports.problem_counts(decoded).select("problem", "messages")
 
 
 def quarantine_bad_frames(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_messages(
-        read_topic(spark, folder), subject_schemas(spark, folder), ("partition", "offset"), keep_value=True
+        read_topic(spark, folder), subject_schemas(spark, folder), ("partition", "offset"), keep_value=True, fields=()
     )
     return reports.bad_messages(decoded)
 
@@ -132,24 +147,25 @@ def retried_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.lateness_by_date(good_rows(spark, folder, ("timestamp",)))
+    good = good_rows(spark, folder, ("timestamp",), fields=("transaction_timestamp_millis", "ingestion_date"))
+    return reports.lateness_by_date(good)
 
 
 def schema_version_mix(spark: SparkSession, folder: str) -> DataFrame:
     schemas = subject_schemas(spark, folder)
-    good = good_rows(spark, folder, ("partition",))
+    good = good_rows(spark, folder, ("partition",), fields=("ingestion_date",))
     versions = spark.createDataFrame([(v.schema_id, v.version) for v in schemas.versions], "schema_id int, version int")
     mix = good.groupBy("ingestion_date", "schema_id").agg(F.count(F.lit(1)).alias("messages"))
     return mix.join(F.broadcast(versions), "schema_id").select("ingestion_date", "schema_id", "version", "messages")
 
 
 def currency_values(spark: SparkSession, folder: str) -> DataFrame:
-    good = good_rows(spark, folder, ("partition",))
+    good = good_rows(spark, folder, ("partition",), fields=("currency",))
     return good.groupBy("currency").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def ingestion_vs_send_day(spark: SparkSession, folder: str) -> DataFrame:
-    good = good_rows(spark, folder, ("timestamp",))
+    good = good_rows(spark, folder, ("timestamp",), fields=("ingestion_date",))
     return good.groupBy("ingestion_date", reports.utc_day(F.col("timestamp")).alias("send_day")).agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -161,16 +177,24 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_topic_to_v2(spark: SparkSession, folder: str, target_version: int = 2) -> DataFrame:
-    """Good messages re-encoded under ``target_version``; messages already in it keep their bytes."""
+    """Good messages re-encoded under ``target_version``; messages already in it keep their bytes.
+
+    One decode and one encode stage: rows already in the target version skip
+    the encoder and keep their original value.
+    """
     schemas = subject_schemas(spark, folder)
     target = schemas.version(target_version)
     decoded = decode_messages(read_topic(spark, folder), schemas, ("partition", "offset"), keep_value=True)
     good = decoded.filter(F.col("problem").isNull())
-    keep = good.filter(F.col("schema_id") == target.schema_id).select("partition", "offset", "value")
-    other = good.filter(F.col("schema_id") != target.schema_id)
-    recoded = encode_messages(
-        other.select("partition", "offset", "schema_id", *read_as(other, schemas, target)),
-        target,
-        ("partition", "offset"),
+    marked = good.select(
+        "partition",
+        "offset",
+        F.col("value").alias("_original"),
+        (F.col("schema_id") == target.schema_id).alias("_keep"),
+        "schema_id",
+        *read_as(good, schemas, target),
+    )
+    recoded = encode_messages(marked, target, ("partition", "offset", "_original", "_keep"), skip="_keep")
+    return recoded.select(
+        "partition", "offset", F.when(F.col("_keep"), F.col("_original")).otherwise(F.col("value")).alias("value")
     )
-    return keep.unionByName(recoded)
