@@ -205,3 +205,17 @@ def test_generated_messages_decode_back(spark, small):
     for r in published:
         g = generated[r.id]
         assert bytes(r.value) == brute.encode_v1(g.asDict())
+
+
+def test_published_offsets_are_dense_per_partition(spark):
+    from txnflow.operators.topics import as_topic_rows
+
+    # Messages made up for the test; one key value is repeated many times.
+    df = spark.createDataFrame([(i, bytes([i % 256])) for i in range(3000)], "draft_id bigint, value binary")
+    rows = as_topic_rows(df, "t", "draft_id", "draft_id", partitions=4).collect()
+    per_partition = collections.defaultdict(list)
+    for r in rows:
+        per_partition[r.partition].append(r.offset)
+    assert sum(len(v) for v in per_partition.values()) == 3000
+    for offsets in per_partition.values():
+        assert sorted(offsets) == list(range(len(offsets)))

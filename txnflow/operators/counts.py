@@ -19,27 +19,25 @@ def per_key_totals(df: DataFrame, key: str = "user_id", out: str = "total_transa
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def running_count(
+def rank_in_chunks(
     df: DataFrame,
     key: str,
     order: list[str],
-    time_millis: Column,
+    chunk: Column,
     out: str = "total_transactions_count",
-    chunk_millis: int = DEFAULT_CHUNK_MILLIS,
 ) -> DataFrame:
-    """Position of every row within its key, ordered by ``order`` (first column = time), from 1.
+    """Position of every row within its key, from 1, ordered by (``chunk``, ``order``).
 
-    ``time_millis`` must be the first ordering column in epoch milliseconds.
-    Rows are split into (key, time chunk) groups, ranked locally, and each
-    chunk is offset by the sizes of the key's earlier chunks.  The chunk table
-    has one row per (key, chunk), so a user holding a third of all rows is
-    spread over as many tasks as it has chunks.
+    Rows are ranked inside (key, chunk) groups, and each chunk is offset by the
+    sizes of the key's earlier chunks.  The chunk table has one row per
+    (key, chunk), so a key holding a third of all rows is spread over as many
+    tasks as it has chunks.  ``chunk`` must be a column of whole numbers.
     """
-    chunked = df.withColumn("_chunk", F.floor(time_millis / F.lit(chunk_millis)))
+    chunked = df.withColumn("_chunk", chunk.cast("bigint"))
     local_w = Window.partitionBy(key, "_chunk").orderBy(*order)
     ranked = chunked.withColumn("_local", F.row_number().over(local_w))
-    # The chunk size is its largest local rank: reading it from the ranked rows keeps one scan
-    # and one exchange for both branches, already partitioned by (key, chunk).
+    # The chunk size is its largest local rank: reading it from the ranked rows keeps one
+    # exchange for both branches, already partitioned by (key, chunk).
     sizes = ranked.groupBy(key, "_chunk").agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select(key, "_chunk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
@@ -51,6 +49,23 @@ def running_count(
     )
 
 
+def running_count(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    time_millis: Column,
+    out: str = "total_transactions_count",
+    chunk_millis: int = DEFAULT_CHUNK_MILLIS,
+) -> DataFrame:
+    """Position of every row within its key, ordered by ``order`` whose first column is time.
+
+    ``time_millis`` is that first ordering column in epoch milliseconds; rows
+    are chunked by ``chunk_millis`` of it, which keeps the chunk order equal to
+    the row order.
+    """
+    return rank_in_chunks(df, key, order, F.floor(time_millis / F.lit(chunk_millis)), out)
+
+
 def top_keys(totals: DataFrame, k: int, key: str = "user_id", total: str = "total_transactions_count") -> DataFrame:
     """The ``k`` keys with the greatest totals, ties to the smaller key, ranked from 1."""
     top = totals.orderBy(F.col(total).desc(), F.col(key).asc()).limit(k)

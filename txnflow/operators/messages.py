@@ -95,6 +95,23 @@ def decoded_field_types(schemas: SubjectSchemas) -> dict[str, str]:
     return {n: widest_type(types[n]) for n in names}
 
 
+def _mark_bad_bodies(problem, errors, bad, codes, sid, specs):
+    """Set problem ``bad_body`` and an error text on rows whose body failed, without a per-row loop."""
+    keys = codes.astype(np.int64) * (2**32) + (sid.astype(np.int64) & 0xFFFFFFFF)
+    uniq, inverse = np.unique(keys[bad], return_inverse=True)
+    texts = [
+        "bad_body: " + error_text(int(k // 2**32), specs.get(int(np.int32(np.uint32(k & 0xFFFFFFFF))))) for k in uniq
+    ]
+    index = np.zeros(len(codes), np.int32)
+    index[bad] = inverse
+    body_errors = pa.DictionaryArray.from_arrays(pa.array(index), pa.array(texts, pa.string())).cast(pa.string())
+    mask = pa.array(bad)
+    return (
+        pc.if_else(mask, pa.scalar("bad_body", pa.string()), problem),
+        pc.if_else(mask, body_errors, errors),
+    )
+
+
 def _decoder(specs: dict[int, RecordSpec], field_types: dict[str, str], passthrough: list[str], keep_value: bool):
     def decode_batches(batches):
         for batch in batches:
@@ -108,17 +125,11 @@ def _decoder(specs: dict[int, RecordSpec], field_types: dict[str, str], passthro
             for schema_id, spec in specs.items():
                 rows = np.nonzero(frame_ok & (sid == schema_id))[0]
                 decode_into(spec, data, rows, offsets[rows] + HEADER_LENGTH, offsets[rows + 1], out, codes)
-            bad = np.nonzero(codes)[0]
             problems = problem
             errors = batch.column("error")
-            if len(bad):
-                plist = problem.to_pylist()
-                elist = errors.to_pylist()
-                for i in bad:
-                    plist[i] = "bad_body"
-                    elist[i] = "bad_body: " + error_text(codes[i], specs.get(int(sid[i])))
-                problems = pa.array(plist, pa.string())
-                errors = pa.array(elist, pa.string())
+            bad = codes != 0
+            if bad.any():
+                problems, errors = _mark_bad_bodies(problem, errors, bad, codes, sid, specs)
             decoded = out.to_arrow(data)
             arrays = [batch.column(c) for c in passthrough]
             names = list(passthrough)

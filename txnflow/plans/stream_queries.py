@@ -55,7 +55,9 @@ def stream_transactions_per_user(spark: SparkSession, folder: str, files_per_rou
     work = work_dir(spark, "totals")
     log = f"{work}/topic-log"
     write_topic_log(read_topic(spark, folder), log)
-    decoded = decode_messages(read_topic_log(spark, log, files_per_round), subject_schemas(spark, folder), ("partition",))
+    decoded = decode_messages(
+        read_topic_log(spark, log, files_per_round), subject_schemas(spark, folder), ("partition",), fields=("user_id",)
+    )
     totals = (
         decoded.filter(F.col("problem").isNull())
         .groupBy(F.col("user_id").cast("int").alias("user_id"))

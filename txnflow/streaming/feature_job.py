@@ -5,8 +5,9 @@
            serving table (upsert by user, last write wins)
 
 Every sink is idempotent per round so a round replayed after a failure changes
-nothing: history files get names fixed by (run, round, task) and are never
-written twice; serving changes are one commit per round.  The processing day
+nothing: history files get names fixed by (run, round, task), a file that
+exists is never written again and a delivered round is marked and skipped;
+serving changes are one commit per round.  The processing day
 is computed inside the streaming plan from ``current_timestamp()``, which is
 fixed per round and kept when a round is replayed.
 """
@@ -52,7 +53,7 @@ class FeatureSinks:
     serving_path: str | None
     run: str = "r0"
     history_format: str = "avro"
-    history_tasks: int = 4
+    history_tasks: int = 16
     console_rows: int = 20
     fail_once_at_round: int | None = None
     fail_marker: str | None = None
@@ -102,6 +103,9 @@ class FeatureSinks:
                 spark, self.history_path, f"{self.run}-{round_id:012d}", rows, partition_by=["bucket_date"]
             )
             return
+        delivered = f"{self.history_path}/_rounds/{self.run}-{round_id:012d}"
+        if fs.exists(spark, delivered):
+            return
         staging = f"{self.history_path}/_staging/{self.run}-{round_id}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy("bucket_date").format(AVRO_FORMAT).save(staging)
         for path in fs.list_files(spark, staging):
@@ -112,6 +116,7 @@ class FeatureSinks:
             name = f"transactions-{self.run}-{round_id:012d}-{int(task.group(1)):05d}.avro"
             fs.rename(spark, path, f"{self.history_path}/bucket_date={bucket.group(1)}/{name}")
         fs.delete_own(spark, staging)
+        fs.write_text_once(spark, delivered, "delivered")
 
 
 def changelog(
@@ -120,7 +125,7 @@ def changelog(
     initial_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Streaming changelog with the processing day: ``user_id, total_transactions_count, bucket_date``."""
-    decoded = decode_messages(topic_stream, schemas, ("partition",))
+    decoded = decode_messages(topic_stream, schemas, ("partition",), fields=("user_id",))
     good = decoded.filter(F.col("problem").isNull()).select(F.col("user_id").cast("int").alias("user_id"))
     counted = running_count_stream(good, initial_counts)
     return counted.withColumn("bucket_date", utc_day(F.current_timestamp()))
