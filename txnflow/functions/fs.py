@@ -75,6 +75,14 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a new file with ``data`` (fails if it exists)."""
+    fs, p, _ = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(data))
+    out.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p, jvm = _fs(spark, path)
     stream = fs.open(p)

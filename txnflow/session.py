@@ -8,6 +8,7 @@ run without it (unit tests) set it themselves before calling.
 
 from __future__ import annotations
 
+import io
 import os
 import uuid
 import zipfile
@@ -15,7 +16,6 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
-_SHIPPED_FLAG = "spark.txnflow.shipped"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,23 +39,23 @@ def ensure_on_workers(spark: SparkSession) -> None:
     """Make ``txnflow`` importable in Python workers (once per Spark context).
 
     Functions handed to ``mapInArrow`` and state processors are pickled by
-    reference to this package, so workers must be able to import it.
+    reference to this package, so workers must be able to import it.  The
+    package is zipped in memory, written to the shared work folder and added
+    with ``addPyFile``, which accepts any path the cluster can read.
     """
+    from txnflow.functions import fs
+
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_FLAG) == "1" or getattr(sc, "_txnflow_shipped", False):
+    if getattr(sc, "_txnflow_shipped", False):
         return
-    target = work_dir(spark, "pyfiles")
-    local = target[len("file:") :] if target.startswith("file:") else target
-    if "://" in local:
-        # Non-local shared storage: build the archive next to the driver's package copy.
-        local = os.path.join(os.path.dirname(_PACKAGE_DIR), ".txnflow-dist", uuid.uuid4().hex[:12])
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "txnflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(_PACKAGE_DIR):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(_PACKAGE_DIR)))
+    archive = f"{work_dir(spark, 'pyfiles')}/txnflow.zip"
+    fs.write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     sc._txnflow_shipped = True
