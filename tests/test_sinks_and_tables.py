@@ -107,3 +107,13 @@ def test_feature_sinks_are_idempotent_per_round(spark):
     served = {r.user_id: r.total_transactions_count for r in read_serving(spark, serving).collect()}
     assert served == {1000: 3, 1001: 1, 1002: 1, 7: None}
     assert sinks.printed and sinks.printed[0].startswith("round 0")
+
+
+def test_json_payload_keeps_null_fields(spark):
+    import json
+
+    from txnflow.functions.payloads import json_payload
+
+    df = spark.createDataFrame([(1, None, "é")], "a int, b string, c string")
+    raw = bytes(df.select(json_payload("a", "b", "c").alias("p")).first().p)
+    assert json.loads(raw.decode("utf-8")) == {"a": 1, "b": None, "c": "é"}
