@@ -119,6 +119,22 @@ def test_backup_equals_batch_decode_also_after_a_stop(spark, small):
     assert _rows(backup_queries.resume_backup(spark, small)) == expected
 
 
+def test_backup_sets_bad_messages_aside(spark, odd):
+    from txnflow.session import work_dir
+    from txnflow.sources.tables import read_topic
+    from txnflow.streaming.backup_job import read_backup, read_quarantine
+
+    work = work_dir(spark, "backup-test")
+    table = backup_queries.run_backup(spark, read_topic(spark, odd), topic_queries.subject_schemas(spark, odd), work, round_limit=5000)
+    assert _rows(read_backup(spark, table).select(*BACKUP_COLS)) == _rows(topic_queries.backup_rows(spark, odd))
+    aside = read_quarantine(spark, f"{work}/quarantine")
+    expected = topic_queries.quarantine_bad_frames(spark, odd)
+    assert _rows(aside.select("partition", "offset", "problem", "value")) == _rows(expected)
+    assert aside.filter("error IS NULL OR error = ''").count() == 0
+    keys = read_backup(spark, table).select("record_key")
+    assert keys.distinct().count() == keys.count()
+
+
 def test_backup_slices_register_snapshot_compact(spark, small):
     expected = topic_queries.backup_rows(spark, small)
     day = backup_queries.backup_date_slice(spark, small, "2026-03-15")

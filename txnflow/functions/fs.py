@@ -47,13 +47,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst``; returns False (and moves nothing) when ``dst`` already exists."""
     fs, s, jvm = _fs(spark, src)

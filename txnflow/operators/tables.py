@@ -96,7 +96,6 @@ def compact(
     source: DataFrame,
     target: str,
     partition_by: list[str] | None = None,
-    files_per_partition: int = 1,
 ) -> None:
     """Write ``source`` (a snapshot) into the new folder ``target`` with few, large files.
 

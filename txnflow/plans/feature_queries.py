@@ -147,8 +147,3 @@ def serving_after_resume(spark: SparkSession, folder: str) -> DataFrame:
 def export_feature_state(spark: SparkSession, folder: str) -> DataFrame:
     run = _resumed(spark, folder)
     return read_state(spark, run.checkpoint)
-
-
-def serving_table_after(spark: SparkSession, run: FeatureRun) -> DataFrame:
-    return read_serving(spark, run.serving)
-
