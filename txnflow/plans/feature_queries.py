@@ -44,6 +44,7 @@ def run_feature_job(
     history_format: str = "avro",
     fail_once_at_round: int | None = None,
     files_per_round: int = FILES_PER_ROUND,
+    log_file_rows: int = LOG_FILE_ROWS,
 ) -> FeatureRun:
     """Run the feature job over ``topic`` from ``positions`` (start of every partition when None).
 
@@ -52,7 +53,7 @@ def run_feature_job(
     """
     work = work_dir(spark, "features")
     log = f"{work}/topic-log"
-    write_topic_log(topic, log, max_records=LOG_FILE_ROWS)
+    write_topic_log(topic, log, max_records=log_file_rows)
     run = FeatureRun(f"{work}/checkpoint", f"{work}/history", f"{work}/serving", history_format)
     create_serving_table(spark, run.serving, serving_found)
     if positions is not None and positions.limit(MAX_POSITIONS + 1).count() > MAX_POSITIONS:
