@@ -166,3 +166,16 @@ def test_publish_then_count_and_backup(spark, small):
     assert sorted((r.user_id, r.currency, r.ingestion_date, r.channel) for r in backed) == sorted(
         (v["user_id"], v["currency"], v["ingestion_date"], "unknown") for v in valid
     )
+
+
+def test_two_runs_through_exported_state_equal_one_run(spark, small):
+    from txnflow.sources.topic_log import before_positions
+    from txnflow.streaming.feature_job import read_state
+
+    topic, schemas, positions = feature_queries._context(spark, small)
+    first = feature_queries.run_feature_job(spark, before_positions(topic, positions), schemas)
+    exported = read_state(spark, first.checkpoint)
+    second = feature_queries.run_feature_job(spark, topic, schemas, positions=positions, initial_counts=exported)
+    final = {r.user_id: r.transactions_count for r in read_state(spark, second.checkpoint).collect()}
+    totals = {r.user_id: r.total_transactions_count for r in topic_queries.transactions_per_user(spark, small).collect()}
+    assert final == totals
