@@ -179,3 +179,18 @@ def test_two_runs_through_exported_state_equal_one_run(spark, small):
     final = {r.user_id: r.transactions_count for r in read_state(spark, second.checkpoint).collect()}
     totals = {r.user_id: r.total_transactions_count for r in topic_queries.transactions_per_user(spark, small).collect()}
     assert final == totals
+
+
+def test_compaction_leaves_fewer_files_with_the_same_rows(spark, small):
+    from txnflow.operators import tables
+    from txnflow.session import work_dir
+    from txnflow.streaming.backup_job import BACKUP_SCHEMA, read_backup
+
+    table = backup_queries._base_and_delta(spark, small)
+    before = [f for f in glob.glob(table.replace("file:", "") + "/commits/*/*/*.parquet")]
+    snapshot = tables.read_commits(spark, table, BACKUP_SCHEMA, partition_by=["ingestion_date"]).drop(tables.COMMIT_COLUMN)
+    target = work_dir(spark, "compact-test")
+    tables.compact(spark, snapshot, target, partition_by=["ingestion_date"])
+    after = glob.glob(target.replace("file:", "") + "/*/*.parquet")
+    assert 0 < len(after) < len(before)
+    assert _rows(read_backup(spark, target).select(*BACKUP_COLS)) == _rows(topic_queries.backup_rows(spark, small))
