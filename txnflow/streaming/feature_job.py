@@ -93,11 +93,13 @@ class FeatureSinks:
         print(text)
 
     def _history(self, spark: SparkSession, batch: DataFrame, round_id: int) -> None:
+        # Rows are unique by (user, count): hashing both spreads a hot user over all writer
+        # tasks and gives every task the same rows when a round is replayed.
         rows = batch.select(
             F.col("user_id").cast("int").alias("userId"),
             F.col("total_transactions_count").cast("int").alias("totalTransactionsCount"),
             "bucket_date",
-        ).repartition(self.history_tasks, "userId")
+        ).repartition(self.history_tasks, "userId", "totalTransactionsCount")
         if self.history_format == "parquet":
             tables.write_commit(
                 spark, self.history_path, f"{self.run}-{round_id:012d}", rows, partition_by=["bucket_date"]
