@@ -194,3 +194,19 @@ def test_compaction_leaves_fewer_files_with_the_same_rows(spark, small):
     after = glob.glob(target.replace("file:", "") + "/*/*.parquet")
     assert 0 < len(after) < len(before)
     assert _rows(read_backup(spark, target).select(*BACKUP_COLS)) == _rows(topic_queries.backup_rows(spark, small))
+
+
+def test_a_run_without_state_overwrites_the_serving_table(spark, small, counts_after_start):
+    from txnflow.sources.topic_log import before_positions
+
+    topic, schemas, positions = feature_queries._context(spark, small)
+    first = feature_queries.run_feature_job(spark, before_positions(topic, positions), schemas)
+    before = {r.user_id: r.total_transactions_count for r in feature_queries.read_serving(spark, first.serving).collect()}
+    # A second job on a fresh checkpoint (its state starts empty) writes into the same table.
+    second = feature_queries.run_feature_job(spark, topic, schemas, positions=positions, serving_path=first.serving)
+    assert second.checkpoint != first.checkpoint
+    after = {r.user_id: r.total_transactions_count for r in feature_queries.read_serving(spark, first.serving).collect()}
+    expected = dict(before)
+    expected.update({u: n for u, n in counts_after_start.items() if n})
+    assert after == expected
+    assert any(after[u] < before[u] for u in before if counts_after_start.get(u))

@@ -18,6 +18,7 @@ from txnflow.streaming.feature_job import (
     read_history,
     read_serving,
     read_state,
+    run_label,
     start_feature_job,
 )
 
@@ -45,17 +46,21 @@ def run_feature_job(
     fail_once_at_round: int | None = None,
     files_per_round: int = FILES_PER_ROUND,
     log_file_rows: int = LOG_FILE_ROWS,
+    serving_path: str | None = None,
 ) -> FeatureRun:
     """Run the feature job over ``topic`` from ``positions`` (start of every partition when None).
 
     With ``fail_once_at_round`` the job fails once between the history and the
-    serving write of that round and is started again on its checkpoint.
+    serving write of that round and is started again on its checkpoint.  With
+    ``serving_path`` the run writes into an existing serving table (created
+    only if absent).
     """
     work = work_dir(spark, "features")
     log = f"{work}/topic-log"
     write_topic_log(topic, log, max_records=log_file_rows)
-    run = FeatureRun(f"{work}/checkpoint", f"{work}/history", f"{work}/serving", history_format)
+    run = FeatureRun(f"{work}/checkpoint", f"{work}/history", serving_path or f"{work}/serving", history_format)
     create_serving_table(spark, run.serving, serving_found)
+    label = run_label(spark, run.checkpoint)
     if positions is not None and positions.limit(MAX_POSITIONS + 1).count() > MAX_POSITIONS:
         raise ValueError("too many saved positions to broadcast")
 
@@ -66,6 +71,7 @@ def run_feature_job(
         sinks = FeatureSinks(
             run.history,
             run.serving,
+            run=label,
             history_format=history_format,
             fail_once_at_round=fail_once_at_round,
             fail_marker=f"{work}/failure-injected" if fail_once_at_round is not None else None,

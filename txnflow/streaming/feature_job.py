@@ -15,6 +15,7 @@ fixed per round and kept when a round is replayed.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -121,6 +122,19 @@ class FeatureSinks:
         fs.write_text_once(spark, delivered, "delivered")
 
 
+def run_label(spark: SparkSession, checkpoint: str) -> str:
+    """Label of the run that owns ``checkpoint``: fixed at its first start, kept across restarts.
+
+    Labels sort by first-start time, so when a new checkpoint (a run without
+    state) writes to the same serving table, its writes order after the older
+    run's, and a restarted run replays its rounds under the same names.
+    """
+    path = f"{checkpoint}-run-label"
+    if not fs.exists(spark, path):
+        fs.write_text_once(spark, path, f"r{int(time.time() * 1000):013d}")
+    return fs.read_text(spark, path).strip()
+
+
 def changelog(
     topic_stream: DataFrame,
     schemas: SubjectSchemas,
@@ -177,8 +191,8 @@ def create_serving_table(spark: SparkSession, serving_path: str, found: DataFram
 def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
     """Current serving rows: per user, the value of the last commit that wrote it.
 
-    The base commit sorts first ("base" < run names is not assumed: it is
-    ordered explicitly before every round commit).
+    The base commit (the table as found) is ordered before every round
+    commit; round commits order by run label, then round.
     """
     rows = tables.read_commits(spark, serving_path, SERVING_SCHEMA)
     order = F.struct(
