@@ -156,12 +156,21 @@ def start_feature_job(
     initial_counts: DataFrame | None = None,
     available_now: bool = True,
     interval: str = "60 seconds",
+    state_partitions: int | None = None,
 ):
-    """Start the job; ``checkpoint`` holds offsets and per-user state (RocksDB)."""
+    """Start the job; ``checkpoint`` holds offsets and per-user state (RocksDB).
+
+    The state is split into ``state_partitions`` partitions (default: the
+    session's shuffle partitions).  The number is fixed by the checkpoint's
+    first start, so size it for the largest expected number of users then.
+    """
     stream = changelog(topic_stream, schemas, initial_counts)
     writer = stream.writeStream.foreachBatch(sinks).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return with_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}, writer.start)
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return with_conf(spark, settings, writer.start)
 
 
 def read_history(spark: SparkSession, history_path: str, history_format: str = "avro") -> DataFrame:
