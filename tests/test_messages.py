@@ -114,6 +114,10 @@ def test_validation_of_hand_made_drafts(spark, small):
         13: (json.dumps({**good, "amount": None, "currency": None}), ["amount", "currency"]),
         14: (json.dumps({**good, "transaction_timestamp_millis": 2**63}), ["transaction_timestamp_millis"]),
         15: (json.dumps({**good, "amount": 3}), []),
+        16: (json.dumps(good) + " junk", ["payload"]),
+        17: (json.dumps(good) + ", {}", ["payload"]),
+        18: ("  " + json.dumps(good) + "\n", []),
+        19: (json.dumps(good) + "}", ["payload"]),
     }
     df = spark.createDataFrame([(k, v[0]) for k, v in cases.items()], "draft_id bigint, payload string")
     got = {r.draft_id: r for r in validate_json(df, "payload", version.spec, ["draft_id"]).collect()}
