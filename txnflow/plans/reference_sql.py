@@ -2,8 +2,9 @@
 
 Each constant is a complete query over the stored tables registered as views
 under their own names.  They are independent restatements used to test the
-Spark jobs: the decoding chain below reads the transaction record field by
-field with list functions, without any Avro library.
+Spark jobs: the decoding chain reads the transaction record field by field
+with list functions, and the encoders write zigzag varints, IEEE bits and
+length-prefixed strings as hex text, without any Avro library.
 """
 
 # Decodes every message of ``txn_topic`` by its writer schema (transaction
@@ -451,3 +452,124 @@ SELECT p.subject, p.version::INTEGER AS version, coalesce(k.ok, true) AS compati
 FROM pairs p LEFT JOIN checks k ON k.subject = p.subject AND k.version = p.version
 WHERE p.previous IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------
+# Avro binary encoding in SQL, for the queries that publish messages.
+# ---------------------------------------------------------------------------
+
+
+def _zigzag(n: str) -> str:
+    return f"(CASE WHEN ({n}) >= 0 THEN 2 * ({n})::HUGEINT ELSE -2 * ({n})::HUGEINT - 1 END)"
+
+
+def _varint_hex(z: str) -> str:
+    """Hex text of the unsigned varint of the non-negative HUGEINT expression ``z``."""
+    size = f"(1 + list_count(list_filter(range(1, 10), lambda m: ({z}) >= (1::HUGEINT << (7 * m)))))"
+    byte = (
+        f"printf('%02X', (((({z}) >> (7 * k)) & 127) + "
+        f"CASE WHEN ({z}) >= (1::HUGEINT << (7 * (k + 1))) THEN 128 ELSE 0 END)::INTEGER)"
+    )
+    return f"list_aggregate(list_transform(range({size}), lambda k: {byte}), 'string_agg', '')"
+
+
+def _long_hex(n: str) -> str:
+    return _varint_hex(_zigzag(n))
+
+
+def _string_hex(s: str) -> str:
+    return f"{_long_hex(f'octet_length(encode({s}))')} || hex(encode({s}))"
+
+
+def _ieee_steps(source: str, column: str, prefix: str, mantissa_bits: int, bias: int) -> str:
+    """CTEs ``{prefix}1..3`` adding ``{prefix}_hex``: the little-endian IEEE bits of DOUBLE ``column``."""
+    width = (mantissa_bits + 1 + (8 if mantissa_bits == 23 else 11)) // 8
+    lowest = 1 - bias
+    tiny = lowest - mantissa_bits
+    sign = f"(CASE WHEN signbit({column}) THEN (1::HUGEINT << {8 * width - 1}) ELSE 0 END)"
+    byte_list = ", ".join(f"(({prefix}_bits >> {8 * i}) & 255)::INTEGER" for i in range(width))
+    return f""",
+{prefix}1 AS (
+  SELECT *, abs({column}) AS {prefix}_a,
+         CASE WHEN abs({column}) > 0 THEN floor(log2(abs({column})))::INTEGER ELSE 0 END AS {prefix}_e0
+  FROM {source}
+),
+{prefix}2 AS (
+  SELECT *, {prefix}_e0 - CASE WHEN pow(2, {prefix}_e0) > {prefix}_a THEN 1 ELSE 0 END
+              + CASE WHEN pow(2, {prefix}_e0 + 1) <= {prefix}_a THEN 1 ELSE 0 END AS {prefix}_e
+  FROM {prefix}1
+),
+{prefix}3 AS (
+  SELECT *, {sign} + CASE
+           WHEN {prefix}_a = 0 THEN 0
+           WHEN {prefix}_e < {lowest} THEN ({prefix}_a / pow(2, {tiny}))::HUGEINT
+           ELSE (({prefix}_e + {bias})::HUGEINT << {mantissa_bits})
+                + (({prefix}_a / pow(2, {prefix}_e) - 1) * pow(2, {mantissa_bits}))::HUGEINT
+         END AS {prefix}_bits
+  FROM {prefix}2
+),
+{prefix}4 AS (
+  SELECT *, printf('{"%02X" * width}', {byte_list}) AS {prefix}_hex FROM {prefix}3
+)"""
+
+
+def _header_hex(version: int) -> str:
+    return (
+        "'00' || printf('%08X', (SELECT max(schema_id) FROM schema_versions "
+        f"WHERE subject = 'transactions-value' AND version = {version}))"
+    )
+
+
+_V1_BODY = (
+    f"{_long_hex('user_id')} || {_long_hex('transaction_timestamp_millis')} || f_hex || "
+    f"{_string_hex('currency')} || {_long_hex('counterpart_id')} || {_string_hex('ingestion_date')}"
+)
+
+PUBLISHED_DRAFTS = CHECKED_DRAFTS + """,
+valid_rows AS (
+  SELECT draft_id,
+         json_extract(payload, '$.user_id')::BIGINT AS user_id,
+         json_extract(payload, '$.transaction_timestamp_millis')::BIGINT AS transaction_timestamp_millis,
+         json_extract(payload, '$.amount')::DOUBLE::FLOAT::DOUBLE AS amount,
+         json_extract_string(payload, '$.currency') AS currency,
+         json_extract(payload, '$.counterpart_id')::BIGINT AS counterpart_id,
+         json_extract_string(payload, '$.ingestion_date') AS ingestion_date
+  FROM checked WHERE valid
+)""" + _ieee_steps("valid_rows", "amount", "f", 23, 127) + f"""
+SELECT draft_id, 'transactions' AS topic, unhex({_header_hex(1)} || {_V1_BODY}) AS value FROM f4
+UNION ALL
+SELECT d.draft_id, 'transactions_fallback' AS topic, encode(d.payload) AS value
+FROM drafts d JOIN checked c ON c.draft_id = d.draft_id
+WHERE NOT c.valid
+"""
+
+PUBLISHED_GENERATED_TRANSACTIONS = "WITH generated AS (" + GENERATED_TRANSACTIONS + ")" + _ieee_steps(
+    "(SELECT id, user_id, transaction_timestamp_millis, amount::DOUBLE AS amount, currency, counterpart_id, "
+    "ingestion_date FROM generated)",
+    "amount",
+    "f",
+    23,
+    127,
+) + f"""
+SELECT id, 'transactions' AS topic, unhex({_header_hex(1)} || {_V1_BODY}) AS value FROM f4
+"""
+
+MIGRATED_TO_VERSION_2 = GOOD_MESSAGES + """,
+originals AS (
+  SELECT d."partition", d."offset", d.value, d.schema_id FROM decoded d WHERE d.problem IS NULL
+),
+older AS (
+  SELECT g.* FROM good g
+  JOIN (SELECT DISTINCT schema_id FROM schema_versions WHERE subject = 'transactions-value' AND version <> 2) v
+    ON v.schema_id = g.schema_id
+)""" + _ieee_steps("older", "amount", "dbl", 52, 1023) + f"""
+SELECT "partition", "offset",
+       unhex({_header_hex(2)} || {_long_hex('user_id')} || {_long_hex('transaction_timestamp_millis')} || dbl_hex
+             || {_string_hex('currency')} || {_long_hex('counterpart_id')} || {_string_hex('ingestion_date')}
+             || {_string_hex('channel')}) AS value
+FROM dbl4
+UNION ALL
+SELECT o."partition", o."offset", o.value FROM originals o
+JOIN (SELECT DISTINCT schema_id FROM schema_versions WHERE subject = 'transactions-value' AND version = 2) v
+  ON v.schema_id = o.schema_id
+"""
