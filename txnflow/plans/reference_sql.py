@@ -573,3 +573,50 @@ SELECT o."partition", o."offset", o.value FROM originals o
 JOIN (SELECT DISTINCT schema_id FROM schema_versions WHERE subject = 'transactions-value' AND version = 2) v
   ON v.schema_id = o.schema_id
 """
+
+
+def _first_body_error() -> str:
+    """The decoder's text for the first field that fails, read off the decoding chain's positions."""
+    fields = [
+        (1, "user_id", "varint", 5, "0"),
+        (2, "transaction_timestamp_millis", "varint", 10, "p1"),
+        (3, "amount", "fixed", 0, "p2"),
+        (4, "currency", "string", 10, "p3"),
+        (5, "counterpart_id", "varint", 5, "p4"),
+        (6, "ingestion_date", "string", 10, "p5"),
+        (7, "channel", "string", 10, "p6"),
+    ]
+    whens = []
+    for i, name, kind, width, before in fields:
+        ends = f"'bad_body: body ends inside field {name}'"
+        if kind == "varint":
+            reason = f"CASE WHEN {before} + {width} <= blen THEN 'bad_body: varint too long in field {name}' ELSE {ends} END"
+        elif kind == "fixed":
+            reason = ends
+        else:
+            reason = (
+                f"CASE WHEN n{i} IS NULL AND {before} + {width} <= blen THEN 'bad_body: varint too long in field {name}' "
+                f"WHEN n{i} IS NULL THEN {ends} "
+                f"WHEN len{i} < 0 THEN 'bad_body: negative length in field {name}' ELSE {ends} END"
+            )
+        whens.append(f"WHEN p{i} IS NULL THEN {reason}")
+    return "CASE " + " ".join(whens) + " WHEN p7 <> blen THEN 'bad_body: bytes left over after the record' END"
+
+
+# Every message with its writer-schema fields, or null fields and the reason it cannot be decoded.
+DECODED_PERMISSIVE = DECODED_MESSAGES + f""",
+reasons AS (
+  SELECT "partition", "offset",
+         CASE frame_problem
+           WHEN 'null_value' THEN 'null_value: message value is null'
+           WHEN 'short_frame' THEN 'short_frame: message is shorter than the 5-byte frame header'
+           WHEN 'bad_magic' THEN 'bad_magic: first byte is not the 0x00 frame marker'
+           WHEN 'unknown_schema' THEN 'unknown_schema: schema id is not registered for the subject'
+           ELSE {_first_body_error()}
+         END AS error
+  FROM d7
+)
+SELECT d."partition", d."offset", d.schema_id, d.user_id, d.transaction_timestamp_millis, d.amount, d.currency,
+       d.counterpart_id, d.ingestion_date, d.channel, r.error
+FROM decoded d JOIN reasons r ON r."partition" = d."partition" AND r."offset" = d."offset"
+"""
