@@ -1,8 +1,10 @@
 """Batch queries over the stored transactions topic.
 
 Each function takes a SparkSession and the folder holding the tables and
-returns a lazy DataFrame.  Decoding runs once per plan as a narrow stage;
-everything after it is Spark SQL.
+returns a DataFrame.  Decoding runs once per plan as a narrow stage and
+everything after it is Spark SQL.  The results are lazy, except that the
+running-count backfill first writes its decoded rows to the shared work
+folder, cutting the lineage.
 """
 
 from __future__ import annotations
