@@ -14,6 +14,7 @@ from txnflow.plans.topic_queries import subject_schemas
 from txnflow.session import work_dir
 from txnflow.sources.tables import read_drafts, read_topic
 from txnflow.sources.topic_log import read_topic_log, write_topic_log
+from txnflow.streaming.feature_job import run_label
 from txnflow.streaming.runner import run_to_end, stop_after_rounds
 
 TOTALS_SCHEMA = T.StructType(
@@ -38,12 +39,17 @@ PUBLISHED_SCHEMA = T.StructType(
 
 @dataclass
 class TotalsSink:
-    """Commit each round's changed totals to a keyed table (one commit per round, replay-safe)."""
+    """Commit each round's changed totals to a keyed table (one commit per round, replay-safe).
+
+    Commits are named by the run label of the checkpoint, then the round, so
+    later runs writing to the same table order after earlier ones.
+    """
 
     table: str
+    run: str
 
     def __call__(self, batch: DataFrame, round_id: int) -> None:
-        tables.write_commit(batch.sparkSession, self.table, f"{round_id:012d}", batch)
+        tables.write_commit(batch.sparkSession, self.table, f"{self.run}-{round_id:012d}", batch)
 
 
 def stream_transactions_per_user(spark: SparkSession, folder: str, files_per_round: int = 64) -> DataFrame:
@@ -63,11 +69,11 @@ def stream_transactions_per_user(spark: SparkSession, folder: str, files_per_rou
         .groupBy(F.col("user_id").cast("int").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("total_transactions_count"))
     )
-    table = f"{work}/totals"
+    table, checkpoint = f"{work}/totals", f"{work}/checkpoint"
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(TotalsSink(table))
-        .option("checkpointLocation", f"{work}/checkpoint")
+        .foreachBatch(TotalsSink(table, run_label(spark, checkpoint)))
+        .option("checkpointLocation", checkpoint)
     )
     run_to_end(writer)
     rows = tables.read_commits(spark, table, TOTALS_SCHEMA)
