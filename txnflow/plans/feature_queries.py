@@ -24,7 +24,7 @@ from txnflow.streaming.feature_job import (
 
 MAX_POSITIONS = 100_000
 LOG_FILE_ROWS = 1000
-FILES_PER_ROUND = 64
+FILES_PER_ROUND = 256
 
 
 @dataclass
