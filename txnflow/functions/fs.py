@@ -47,6 +47,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
 
 
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the paths matching a glob pattern (empty when nothing matches)."""
+    fs, p, _ = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(st.getPath().getName() for st in found) if found is not None else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst``; returns False (and moves nothing) when ``dst`` already exists."""
     fs, s, jvm = _fs(spark, src)

@@ -36,22 +36,33 @@ def write_commit(
     partition_by: list[str] | None = None,
     file_format: str = "parquet",
 ) -> bool:
-    """Write ``rows`` as commit ``name`` of ``table``; False when that commit already exists."""
-    marker = f"{table}/_commits/{name}"
-    if fs.exists(spark, marker):
+    """Write ``rows`` as commit ``name`` of ``table``; False when that commit already exists.
+
+    The data goes to ``commits/<name>-<attempt>``; the marker
+    ``_commits/<name>@<attempt>`` is written last, so a reader finds every
+    finished commit and its folder with one listing.
+    """
+    if "@" in name or "/" in name:
+        raise ValueError(f"commit name {name!r} may not contain '@' or '/'")
+    if fs.glob_names(spark, f"{table}/_commits/{name}@*"):
         return False
-    folder = f"{table}/commits/{name}-{uuid.uuid4().hex[:8]}"
+    attempt = uuid.uuid4().hex[:8]
+    folder = f"{table}/commits/{name}-{attempt}"
     writer = rows.write.mode("errorifexists").format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    return fs.write_text_once(spark, marker, folder)
+    return fs.write_text_once(spark, f"{table}/_commits/{name}@{attempt}", "committed")
 
 
 def committed_folders(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     """(commit name, folder) of every finished commit, in apply order."""
-    names = fs.list_names(spark, f"{table}/_commits")
-    return [(n, fs.read_text(spark, f"{table}/_commits/{n}").strip()) for n in names]
+    out = []
+    for marker in fs.list_names(spark, f"{table}/_commits"):
+        name, _, attempt = marker.rpartition("@")
+        if name:
+            out.append((name, f"{table}/commits/{name}-{attempt}"))
+    return sorted(out)
 
 
 def read_commits(

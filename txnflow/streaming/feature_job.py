@@ -178,7 +178,7 @@ def read_history(spark: SparkSession, history_path: str, history_format: str = "
     if history_format == "parquet":
         rows = tables.read_commits(spark, history_path, HISTORY_SCHEMA, partition_by=["bucket_date"])
         return rows.drop(tables.COMMIT_COLUMN)
-    if not fs.list_files(spark, history_path):
+    if not fs.exists(spark, history_path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.format(AVRO_FORMAT).schema(HISTORY_SCHEMA).load(history_path)
 
