@@ -8,7 +8,6 @@ import os
 
 import duckdb
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 import brute
