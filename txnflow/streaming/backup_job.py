@@ -43,8 +43,12 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def backup_streams(topic_stream: DataFrame, schemas: SubjectSchemas) -> tuple[DataFrame, DataFrame]:
-    """(good rows as the latest version with record keys, bad messages with reasons)."""
-    decoded = decode_messages(topic_stream, schemas, ("topic", "partition", "offset"), keep_value=True)
+    """(good rows as the latest version with record keys, bad messages with reasons).
+
+    The two run as separate queries; the quarantine side checks every body in
+    full but keeps no decoded fields, only the reason and the raw bytes.
+    """
+    decoded = decode_messages(topic_stream, schemas, ("topic", "partition", "offset"))
     good = decoded.filter(F.col("problem").isNull())
     rows = good.select(
         record_key("topic", "partition", "offset").alias("record_key"),
@@ -52,7 +56,8 @@ def backup_streams(topic_stream: DataFrame, schemas: SubjectSchemas) -> tuple[Da
         "offset",
         *read_as(good, schemas),
     ).select(*[f.name for f in BACKUP_SCHEMA.fields])
-    bad = decoded.filter(F.col("problem").isNotNull()).select("partition", "offset", "problem", "error", "value")
+    checked = decode_messages(topic_stream, schemas, ("partition", "offset"), keep_value=True, fields=())
+    bad = checked.filter(F.col("problem").isNotNull()).select("partition", "offset", "problem", "error", "value")
     return rows, bad
 
 
