@@ -16,6 +16,9 @@ from txnflow.operators.messages import decode_messages, encode_messages, good_me
 from txnflow.operators.registry import SubjectSchemas
 from txnflow.session import work_dir
 from txnflow.sources.tables import read_registry, read_table, read_topic
+from txnflow.sources.topic_log import TOPIC_SCHEMA, write_topic_log
+
+TOPIC_LOG_FILE_ROWS = 100_000
 
 BACKUP_COLUMNS = (
     "partition",
@@ -178,25 +181,54 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return reports.consumer_lag(topic, read_table(spark, folder, "resume_offsets"))
 
 
-def migrate_topic_to_v2(spark: SparkSession, folder: str, target_version: int = 2) -> DataFrame:
+def migrated_messages(topic: DataFrame, schemas: SubjectSchemas, target_version: int = 2) -> DataFrame:
     """Good messages re-encoded under ``target_version``; messages already in it keep their bytes.
 
-    One decode and one encode stage: rows already in the target version skip
-    the encoder and keep their original value.
+    Returns ``partition, offset, timestamp, value``.  One decode and one
+    encode stage: rows already in the target version skip the encoder and
+    keep their original value.
     """
-    schemas = subject_schemas(spark, folder)
     target = schemas.version(target_version)
-    decoded = decode_messages(read_topic(spark, folder), schemas, ("partition", "offset"), keep_value=True)
+    decoded = decode_messages(topic, schemas, ("partition", "offset", "timestamp"), keep_value=True)
     good = decoded.filter(F.col("problem").isNull())
     marked = good.select(
         "partition",
         "offset",
+        "timestamp",
         F.col("value").alias("_original"),
         (F.col("schema_id") == target.schema_id).alias("_keep"),
         "schema_id",
         *read_as(good, schemas, target),
     )
-    recoded = encode_messages(marked, target, ("partition", "offset", "_original", "_keep"), skip="_keep")
+    recoded = encode_messages(marked, target, ("partition", "offset", "timestamp", "_original", "_keep"), skip="_keep")
     return recoded.select(
-        "partition", "offset", F.when(F.col("_keep"), F.col("_original")).otherwise(F.col("value")).alias("value")
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(F.col("_keep"), F.col("_original")).otherwise(F.col("value")).alias("value"),
+    )
+
+
+def migrate_topic_to_v2(
+    spark: SparkSession, folder: str, target_version: int = 2, target_topic: str = "transactions_v2"
+) -> DataFrame:
+    """Append the migrated messages, keyless, to a new topic log and read back what was written.
+
+    Each message keeps its partition, offset and send time in the migrated copy.
+    """
+    migrated = migrated_messages(read_topic(spark, folder), subject_schemas(spark, folder), target_version)
+    log = work_dir(spark, "migrated-topic")
+    write_topic_log(
+        migrated.select(
+            F.lit(None).cast("binary").alias("key"),
+            "value",
+            F.lit(target_topic).alias("topic"),
+            "partition",
+            "offset",
+            "timestamp",
+            F.lit(0).alias("timestampType"),
+        ),
+        log,
+        max_records=TOPIC_LOG_FILE_ROWS,
     )
+    return spark.read.schema(TOPIC_SCHEMA).parquet(log).select("partition", "offset", "value")
