@@ -110,14 +110,16 @@ def mix_sources(
     shares = totals.withColumn("share", F.col("held") / F.lit(max(all_words, 1)))
     exponent, factor = find_exponent(shares, max_repeats, target_entropy, total)
     repeats = F.pow("share", F.lit(exponent - 1)) * factor
+    # The bisected exponent is a little off, so almost whole passes are whole.
+    full = F.floor(F.col("repeats") + 1e-6)
     budgets = shares.select(
         "_source",
         F.when(F.col("share") > 0, repeats).otherwise(1.0).alias("repeats"),
         "held",
     ).select(
         "_source",
-        F.floor(F.col("repeats") + 1e-9).alias("full"),
-        (F.greatest(F.col("repeats") - F.floor(F.col("repeats") + 1e-9), F.lit(0.0)) * F.col("held")).alias("rest"),
+        full.alias("full"),
+        (F.greatest(F.col("repeats") - full, F.lit(0.0)) * F.col("held")).alias("rest"),
     )
 
     # The last, partial pass takes whole blocks in its own order, then a part of one block.
