@@ -7,11 +7,12 @@ form components. No link between different sets is lost:
 1. Documents with equal sets become one node.
 2. Sets that link differ in at most ``d`` elements, with ``d`` bounded by their
    sizes. Dealing the elements into more than ``d`` groups leaves some group
-   equal in both, so nodes that share a hashed group are candidates, and the
-   others can't link.
-3. Connected candidates are indexed as points: the tokens fall into a fixed
-   number of groups, whose counts are the coordinates. Points are packed into
-   leaves with bounding boxes. The summed minima of two boxes' upper corners
+   equal in both, so only nodes that share a hashed group can link. The tokens
+   also fall into a fixed number of groups whose counts form a vector; the
+   summed minima of two vectors bound their sets' overlap, which drops most
+   nodes that share no more than a passage.
+3. Connected candidates are indexed as points by such counts and
+   packed into leaves with bounding boxes. The summed minima of two boxes' upper corners
    bound the overlap of any two sets in them, which drops leaf pairs.
 4. Each surviving pair of leaves is one task's work: the same bound on single
    points drops pairs, the rest are verified by exact overlap, and only links
@@ -35,13 +36,18 @@ from txnflow.llm.staging import staged
 from txnflow.llm.text_blocks import mix, shingles, text_blocks
 from txnflow.session import ensure_on_workers
 
-#: Coordinates of a point.
+#: Coordinates of a point in the tree, and of the finer vector that screens candidates.
 GROUPS = 32
+FINE_GROUPS = 128
+#: Candidates that share one hashed group are screened pair by pair up to this number, else all count as connected.
+SCREENED_NODES = 256
+#: Rows that one call screens, on average.
+SCREENED_ROWS = 20_000
 #: A leaf holds points until their sets and a fixed charge per point reach this many elements.
 LEAF_ELEMENTS = 2_000_000
 POINT_CHARGE = 4_000
 
-_POINT_SCHEMA = "node long, size long, counts array<int>, elements binary"
+_POINT_SCHEMA = "node long, part long, leaf long, size long, counts array<int>, elements binary"
 
 
 def _set_key(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -52,17 +58,26 @@ def _set_key(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes), np.uint64(0))
 
 
+def _group_counts(hashes: np.ndarray, offsets: np.ndarray, groups: int) -> np.ndarray:
+    """How many elements of each set fall into each of ``groups`` (a power of two)."""
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    places = rows * groups + (hashes & np.uint64(groups - 1)).astype(np.int64)
+    return np.bincount(places, minlength=(len(offsets) - 1) * groups).reshape(-1, groups)
+
+
 def _name_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             hashes, offsets = shingles(block, size)
+            fine = np.minimum(_group_counts(hashes, offsets, FINE_GROUPS), 65_535).astype("<u2")
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(block.first_row, block.rows),
                     pa.array(np.diff(offsets).astype(np.int64)),
                     pa.array(_set_key(hashes, offsets).view(np.int64)),
+                    pa.array([row.tobytes() for row in fine], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "node"],
+                names=["doc_id", "n_shingles", "node", "fine"],
             )
 
 
@@ -124,23 +139,61 @@ def _emit_keys(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -
 
 
 def _points(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """(node, part, leaf, text) to points with their elements."""
     for batch in batches:
-        for block in text_blocks(batch.column(1)):
+        for block in text_blocks(batch.column(3)):
             hashes, offsets = shingles(block, size)
-            rows = np.repeat(np.arange(block.rows), np.diff(offsets))
-            groups = (hashes & np.uint64(GROUPS - 1)).astype(np.int64)
-            counts = np.bincount(rows * GROUPS + groups, minlength=block.rows * GROUPS).astype(np.int32)
+            counts = _group_counts(hashes, offsets, GROUPS).astype(np.int32).ravel()
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(block.first_row, block.rows),
+                    *(batch.column(i).slice(block.first_row, block.rows) for i in range(3)),
                     pa.array(np.diff(offsets).astype(np.int64)),
                     pa.ListArray.from_arrays(np.arange(block.rows + 1, dtype=np.int32) * GROUPS, pa.array(counts)),
                     pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
                 ],
-                names=["node", "size", "counts", "elements"],
+                names=["node", "part", "leaf", "size", "counts", "elements"],
             )
 
 
+def _labels(linked: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches, given which pairs of rows link."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(linked))
+    while True:
+        lower = np.where(linked, label[None, :], len(linked)).min(axis=1)
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def _screen(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that connect the nodes of each key whose counts allow a link."""
+    members = members.sort_values("key", kind="stable")
+    keys, nodes, sizes = (members[c].to_numpy() for c in ("key", "node", "size"))
+    fine = np.frombuffer(b"".join(members["fine"]), dtype="<u2").reshape(-1, FINE_GROUPS)
+
+    def possible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        least = np.minimum(fine[left], fine[right])
+        bound = least.sum(axis=-1, dtype=np.int64)
+        # A count at its ceiling says nothing about what lies above it.
+        return (100 * bound >= percent * (sizes[left] + sizes[right] - bound)) | (least.max(axis=-1) == 65_535)
+
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    counts = np.diff(np.append(starts, len(keys)))
+    two = starts[counts == 2]
+    left = [two[possible(two, two + 1)]] if len(two) else []
+    right = [x + 1 for x in left]
+    for start, count in zip(starts[counts > 2], counts[counts > 2]):
+        rows = np.arange(start, start + count)
+        label = _labels(possible(rows[:, None], rows[None, :]))
+        at = np.flatnonzero(label != np.arange(count))
+        left.append(start + label[at])
+        right.append(start + at)
+    left, right = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (left, right))
+    return pd.DataFrame({"a": nodes[left], "b": nodes[right]}).drop_duplicates()
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Exact overlap of each pair of sets, by products of membership columns."""
     elements = np.concatenate(sets)
@@ -176,14 +229,7 @@ def _verify(points: pd.DataFrame, percent: int) -> pd.DataFrame:
         return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
     overlap = _overlaps([np.frombuffer(x, dtype=np.uint64) for x in points["elements"].iloc[alive]])
     linked = 100 * overlap >= percent * (totals[np.ix_(alive, alive)] - overlap)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(alive))
-    while True:
-        lower = np.where(linked, label[None, :], len(alive)).min(axis=1)
-        lower = lower[lower]
-        if (lower == label).all():
-            break
-        label = lower
+    label = _labels(linked)
     at = np.flatnonzero(label != np.arange(len(alive)))
     return pd.DataFrame({"a": nodes[alive[at]], "b": nodes[alive[label[at]]]})
 
@@ -210,6 +256,29 @@ def _leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _candidates(keys: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all nodes which may link: nodes of one key whose counts allow it."""
+    first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
+    shared = staged(keys.select("key", "node", first.alias("other")).where("node != other").distinct(), "shared-keys")
+    crowded = shared.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= SCREENED_NODES).select("key")
+    members = shared.join(crowded, "key", "left_anti")
+    members = members.select("key", "node").unionByName(members.select("key", F.col("other").alias("node"))).distinct()
+    vectors = named.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("fine").alias("fine"))
+    portions = math.ceil((shared.count() + 1) / SCREENED_ROWS)
+
+    def screen(group: pd.DataFrame) -> pd.DataFrame:
+        return _screen(group, percent)
+
+    screened = (
+        members.join(vectors, "node")
+        .groupBy(F.pmod("key", F.lit(portions)).alias("portion"))
+        .applyInPandas(screen, "a long, b long")
+    )
+    return screened.unionByName(
+        shared.join(crowded, "key", "left_semi").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    )
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The component of each document under Jaccard similarity of its word runs.
 
@@ -227,35 +296,27 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     threshold = percent / 100
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = staged(
-        narrow.mapInArrow(partial(_name_sets, size=size), "doc_id long, n_shingles long, node long"), "named-sets"
+        narrow.mapInArrow(partial(_name_sets, size=size), "doc_id long, n_shingles long, node long, fine binary"),
+        "named-sets",
     )
     keys = narrow.select("text").mapInArrow(
         partial(_emit_keys, size=size, threshold=threshold), "key long, node long"
     )
-    first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    candidates = keys.select("node", first.alias("other")).where("node != other").distinct()
-    parts = connected_components(candidates)
-    parts = staged(
-        parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct()), "candidate-groups"
-    )
+    parts = connected_components(_candidates(keys, named, percent))
+    parts = parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct())
 
     # One document stands for each node; its text gives the point.
+    packed = Window.partitionBy("part").orderBy("n_shingles", "node").rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.sum(F.col("n_shingles") + POINT_CHARGE).over(packed)
     holders = (
-        named.where("n_shingles > 0")
+        named.select("node", "doc_id", "n_shingles")
         .join(parts, "node")
-        .groupBy("node", "component")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    texts = narrow.join(holders, "doc_id").select("node", "text")
-    points = texts.mapInArrow(partial(_points, size=size), _POINT_SCHEMA).dropDuplicates(["node"])
-    packed = Window.partitionBy("part").orderBy("size", F.col("counts")[0], F.col("counts")[1], "node")
-    filled = F.sum(F.col("size") + POINT_CHARGE).over(packed.rowsBetween(Window.unboundedPreceding, 0))
-    points = staged(
-        points.join(parts.select("node", F.col("component").alias("part")), "node").withColumn(
-            "leaf", F.floor((filled - 1) / LEAF_ELEMENTS)
-        ),
-        "points",
+        .groupBy("node", F.col("component").alias("part"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        .withColumn("leaf", F.floor((filled - 1) / LEAF_ELEMENTS))
     )
+    texts = narrow.join(holders, "doc_id").select("node", "part", "leaf", "text")
+    points = staged(texts.mapInArrow(partial(_points, size=size), _POINT_SCHEMA), "points")
 
     pairs = _leaf_pairs(points, percent).withColumn(
         "leaf", F.explode(F.array_distinct(F.array("leaf_a", "leaf_b")))
@@ -271,7 +332,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .applyInPandas(verify_pair, "a long, b long")
     )
     classes = connected_components(links)
-    labelled = named.join(classes, "node", "left").withColumn(
+    labelled = named.drop("fine").join(classes, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     )
     labelled = staged(labelled, "labelled-sets")

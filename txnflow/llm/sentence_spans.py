@@ -52,45 +52,45 @@ def _sentences(block: TextBlock, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.append(first, words), np.searchsorted(first, block.row_words)
 
 
+def _span_ends(first: np.ndarray) -> np.ndarray:
+    """The sentence after the shortest long-enough span from each sentence (perhaps beyond its text)."""
+    return np.maximum(np.arange(len(first) - 1) + SPAN_SENTENCES, np.searchsorted(first, first[:-1] + SPAN_WORDS))
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(span, doc_id, place, sentences) for the shortest long-enough span from every sentence."""
+    """(span, doc_id, place): the hash of the span from every sentence that has one."""
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             words = block.word_hashes(LOWER)
             first, row_sentences = _sentences(block, words)
-            count = len(first) - 1
-            if not count:
-                continue
             rows = np.repeat(np.arange(block.rows), np.diff(row_sentences))
-            at = np.arange(count)
-            end = np.maximum(at + SPAN_SENTENCES, np.searchsorted(first, first[:-1] + SPAN_WORDS))
-            whole = end <= row_sentences[rows + 1]
-            at, end, rows = at[whole], end[whole], rows[whole]
-            hashes = range_hashes(words, first[at], first[end])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(hashes.view(np.int64)),
-                    batch.column(0).slice(block.first_row, block.rows).take(pa.array(rows)),
-                    pa.array((at - row_sentences[rows]).astype(np.int32)),
-                    pa.array((end - at).astype(np.int32)),
-                ],
-                names=["span", "doc_id", "place", "sentences"],
-            )
+            end = _span_ends(first)
+            at = np.flatnonzero(end <= row_sentences[rows + 1])
+            if len(at):
+                hashes = range_hashes(words, first[at], first[end[at]])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes.view(np.int64)),
+                        batch.column(0).slice(block.first_row, block.rows).take(pa.array(rows[at])),
+                        pa.array((at - row_sentences[rows[at]]).astype(np.int32)),
+                    ],
+                    names=["span", "doc_id", "place"],
+                )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, places, lengths) to the text without those spans, and the sentences and words removed."""
+    """(doc_id, text, places) to the text without the spans from there, and the sentences and words removed."""
     for batch in batches:
         texts = batch.column(1).to_pylist()
         gone_sentences, gone_words = [0] * len(texts), [0] * len(texts)
-        for i, (places, lengths) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+        for i, places in enumerate(batch.column(2).to_pylist()):
             if not places or not texts[i]:
                 continue
             block = next(text_blocks(pa.array([texts[i]]), 1 << 62))
             first, _ = _sentences(block, block.word_hashes(LOWER))
             edges = np.zeros(len(first), dtype=np.int64)
             np.add.at(edges, places, 1)
-            np.add.at(edges, np.add(places, lengths), -1)
+            np.add.at(edges, _span_ends(first)[places], -1)
             gone = np.cumsum(edges)[:-1] > 0
             # A removed sentence takes the white space after it along.
             starts = np.append(block.word_starts, len(block.data))[first]
@@ -120,25 +120,21 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     ensure_on_workers(docs.sparkSession)
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = staged(
-        narrow.where("doc_id is not null").mapInArrow(_spans, "span long, doc_id long, place int, sentences int"),
-        "sentence-spans",
+        narrow.where("doc_id is not null").mapInArrow(_spans, "span long, doc_id long, place int"), "sentence-spans"
     )
+    # Most spans occur once; their places never travel beyond this count.
+    repeated = spans.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span")
+    places = staged(spans.join(repeated, "span"), "repeated-spans")
     where = F.struct("doc_id", "place")
-    repeated = (
-        spans.groupBy("span")
-        .agg(F.min(where).alias("first"), F.max(where).alias("last"))
-        .where("first != last")
-        .select("span", "first")
-    )
+    first = places.groupBy("span").agg(F.min(where).alias("first"))
     later = (
-        spans.join(repeated, "span")
+        places.join(first, "span")
         .where(where != F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("place", "sentences")).alias("spans"))
-        .select(F.col("doc_id").alias("_doc"), F.col("spans.place").alias("places"), F.col("spans.sentences").alias("lengths"))
+        .groupBy(F.col("doc_id").alias("_doc"))
+        .agg(F.collect_set("place").alias("places"))
     )
     return (
         narrow.join(later, F.col("doc_id") == F.col("_doc"), "left")
-        .select("doc_id", "text", "places", "lengths")
+        .select("doc_id", "text", "places")
         .mapInArrow(_cut, "doc_id long, text string, sentences_removed long, words_removed long")
     )
