@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F, types as T
 
@@ -15,7 +16,7 @@ from txnflow.operators.messages import read_as
 from txnflow.operators.registry import SchemaVersion, SubjectSchemas
 from txnflow.operators.reports import utc_day, utc_day_of_millis
 from txnflow.session import work_dir
-from txnflow.streaming.feature_job import FeatureSinks, create_serving_table, read_history, read_serving
+from txnflow.streaming.feature_job import _print_rows, FeatureSinks, create_serving_table, read_history, read_serving
 
 SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("total_transactions_count", T.IntegerType())])
 
@@ -80,7 +81,7 @@ def test_feature_sinks_are_idempotent_per_round(spark):
     work = work_dir(spark, "sinks-test")
     history, serving = f"{work}/history", f"{work}/serving"
     create_serving_table(spark, serving, spark.createDataFrame([(1000, 9), (7, None)], SCHEMA))
-    sinks = FeatureSinks(history, serving, history_tasks=2, console_rows=3)
+    sinks = FeatureSinks(history, serving, history_tasks=2, console=False)
     # Two rounds of a changelog made up for the test; round 1 is delivered twice, as after a replay.
     round0 = spark.createDataFrame(
         [(1000, 1, "2026-03-01"), (1001, 1, "2026-03-01"), (1000, 2, "2026-03-01")],
@@ -106,7 +107,6 @@ def test_feature_sinks_are_idempotent_per_round(spark):
     assert fs.exists(spark, f"{history}/_rounds/r0-000000000001")
     served = {r.user_id: r.total_transactions_count for r in read_serving(spark, serving).collect()}
     assert served == {1000: 3, 1001: 1, 1002: 1, 7: None}
-    assert sinks.printed and sinks.printed[0].startswith("round 0")
 
 
 def test_json_payload_keeps_null_fields(spark):
@@ -117,3 +117,23 @@ def test_json_payload_keeps_null_fields(spark):
     df = spark.createDataFrame([(1, None, "é")], "a int, b string, c string")
     raw = bytes(df.select(json_payload("a", "b", "c").alias("p")).first().p)
     assert json.loads(raw.decode("utf-8")) == {"a": 1, "b": None, "c": "é"}
+
+
+def test_console_prints_every_row(capsys):
+    batch = pa.RecordBatch.from_pydict({"user_id": [7] * 300, "total_transactions_count": list(range(1, 301))})
+    assert [b.num_rows for b in _print_rows(iter([batch]))] == [0]
+    assert capsys.readouterr().out.splitlines() == [f"7 -> {i}" for i in range(1, 301)]
+
+
+def test_history_keeps_all_rows_when_files_are_limited(spark, tmp_path):
+    rows = spark.range(1_000).selectExpr(
+        "cast(id % 7 as int) as user_id", "id + 1 as total_transactions_count", "date'2026-03-01' as bucket_date"
+    )
+    sinks = FeatureSinks(str(tmp_path / "history"), None, history_tasks=2, console=False)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "20")
+    try:
+        sinks(rows, 0)
+        sinks(rows, 0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert read_history(spark, str(tmp_path / "history")).count() == 1_000

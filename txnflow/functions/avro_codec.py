@@ -306,7 +306,7 @@ def decode_into(
             if neg.any():
                 err[neg] = 3 * 1000 + field_no
                 active &= ~neg
-            short = active & (pos + length > end)
+            short = active & (length > end - pos)
             if short.any():
                 err[short] = 1 * 1000 + field_no
                 active &= ~short

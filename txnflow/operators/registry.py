@@ -1,8 +1,7 @@
-"""Schema registry contents as a small, checked driver-side lookup.
+"""Schema registry contents as a small lookup on the driver.
 
-The registry table holds one row per (subject, version).  It is bounded by the
-number of registered schemas, not by data volume, yet its size is still checked
-before it is brought to the driver.
+The registry table holds one row per (subject, version).  It grows with
+registered schemas, never with data volume.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame, functions as F
 from txnflow.functions.avro_codec import RecordSpec
 
 DEFAULT_SUBJECT = "transactions-value"
-MAX_SCHEMAS = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,11 +36,8 @@ class SubjectSchemas:
             registry.filter(F.col("subject") == subject)
             .select("version", "schema_id", "schema_json")
             .dropDuplicates(["version"])
-            .limit(MAX_SCHEMAS + 1)
             .collect()
         )
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"subject {subject} has more than {MAX_SCHEMAS} versions")
         if not rows:
             raise ValueError(f"subject {subject} has no registered schema")
         versions = tuple(

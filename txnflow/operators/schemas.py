@@ -58,7 +58,7 @@ def schema_compatibility(registry: DataFrame) -> DataFrame:
     versions = registry.select("subject", "version").distinct()
     w = Window.partitionBy("subject").orderBy("version")
     pairs = versions.select("subject", "version", F.lag("version").over(w).alias("previous")).filter(
-        (F.col("version") > 1) & F.col("previous").isNotNull()
+        F.col("version") > 1
     )
     cur = fields.alias("c")
     prev = fields.select(
@@ -85,5 +85,8 @@ def schema_compatibility(registry: DataFrame) -> DataFrame:
     )
     checked = per_field.groupBy("subject", "version").agg(F.bool_and(F.coalesce("ok", F.lit(False))).alias("compatible"))
     return pairs.join(checked, ["subject", "version"], "left").select(
-        "subject", F.col("version").cast("int").alias("version"), F.coalesce("compatible", F.lit(True)).alias("compatible")
+        "subject", F.col("version").cast("int").alias("version"), 
+        # A subject's first registered version has no earlier data to read.
+        (F.col("previous").isNull() | F.coalesce("compatible", F.lit(True))).alias("compatible"),
+    
     )

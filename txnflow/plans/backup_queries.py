@@ -11,11 +11,10 @@ from txnflow.plans.topic_queries import BACKUP_COLUMNS, good_rows, subject_schem
 from txnflow.session import work_dir
 from txnflow.sources.tables import read_table, read_topic
 from txnflow.sources.topic_log import before_positions, from_positions, read_topic_log, write_topic_log
-from txnflow.streaming.backup_job import BACKUP_SCHEMA, backup_writers, read_backup
+from txnflow.streaming.backup_job import BACKUP_SCHEMA, backup_writers, partition_text, read_backup
 from txnflow.streaming.runner import run_all_to_end, stop_after_rounds
 
 ROUND_LIMIT = 1000
-MAX_POSITIONS = 100_000
 
 
 def run_backup(
@@ -78,14 +77,12 @@ def register_backup_table(spark: SparkSession, folder: str, name: str | None = N
     tables.register_table(spark, name, f"{work}/backup", BACKUP_SCHEMA, ["ingestion_date"])
     run_backup(spark, read_topic(spark, folder), subject_schemas(spark, folder), work)
     spark.catalog.recoverPartitions(name)
-    return spark.table(name).groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("transactions"))
+    return spark.table(name).groupBy(partition_text("ingestion_date")).agg(F.count(F.lit(1)).alias("transactions"))
 
 
 def _base_and_delta(spark: SparkSession, folder: str) -> str:
     """Write the backup as a base commit (before the saved positions) and a delta commit (the rest)."""
     positions = read_table(spark, folder, "resume_offsets")
-    if positions.limit(MAX_POSITIONS + 1).count() > MAX_POSITIONS:
-        raise ValueError("too many saved positions to broadcast")
     rows = good_rows(spark, folder, ("topic", "partition", "offset")).select(
         tables.record_key("topic", "partition", "offset").alias("record_key"),
         *[c for c in BACKUP_SCHEMA.fieldNames() if c != "record_key"],
@@ -102,7 +99,7 @@ def _base_and_delta(spark: SparkSession, folder: str) -> str:
 def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
     table = _base_and_delta(spark, folder)
     rows = tables.read_commits(spark, table, BACKUP_SCHEMA, partition_by=["ingestion_date"])
-    return rows.select(*BACKUP_COLUMNS)
+    return rows.withColumn("ingestion_date", partition_text("ingestion_date")).select(*BACKUP_COLUMNS)
 
 
 def compact_backup(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,6 @@ from txnflow.streaming.feature_job import (
     start_feature_job,
 )
 
-MAX_POSITIONS = 100_000
 LOG_FILE_ROWS = 1000
 FILES_PER_ROUND = 256
 
@@ -61,10 +60,8 @@ def run_feature_job(
     run = FeatureRun(f"{work}/checkpoint", f"{work}/history", serving_path or f"{work}/serving", history_format)
     create_serving_table(spark, run.serving, serving_found)
     label = run_label(spark, run.checkpoint)
-    if positions is not None and positions.limit(MAX_POSITIONS + 1).count() > MAX_POSITIONS:
-        raise ValueError("too many saved positions to broadcast")
 
-    def start(seed):
+    def start():
         stream = read_topic_log(spark, log, files_per_round)
         if positions is not None:
             stream = from_positions(stream, positions)
@@ -75,17 +72,17 @@ def run_feature_job(
             history_format=history_format,
             fail_once_at_round=fail_once_at_round,
             fail_marker=f"{work}/failure-injected" if fail_once_at_round is not None else None,
-            console_rows=5,
         )
-        return start_feature_job(spark, stream, schemas, run.checkpoint, sinks, initial_counts=seed)
+        return start_feature_job(spark, stream, schemas, run.checkpoint, sinks, initial_counts=initial_counts)
 
-    q = start(initial_counts)
+    q = start()
     try:
         q.awaitTermination()
     except StreamingQueryException as e:
         if fail_once_at_round is None or "injected failure" not in str(e):
             raise
-        q = start(None)
+        # The saved counts seed the state only in the first round, which may not have been committed.
+        q = start()
         q.awaitTermination()
     return run
 

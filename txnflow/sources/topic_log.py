@@ -73,15 +73,14 @@ def _with_start(messages: DataFrame, positions: DataFrame, topic_name: str) -> D
     starts = positions.filter(F.col("topic") == topic_name).select(
         F.col("partition").cast("int").alias("partition"), F.col("next_offset").cast("bigint").alias("_start")
     )
-    joined = messages.join(F.broadcast(starts), "partition", "left")
+    joined = messages.join(starts, "partition", "left")
     return joined.withColumn("_start", F.coalesce(F.col("_start"), F.lit(0)))
 
 
 def from_positions(messages: DataFrame, positions: DataFrame, topic_name: str = "transactions") -> DataFrame:
     """Keep messages at or after their partition's saved next offset (from 0 without one).
 
-    ``positions`` has one row per topic partition, so it is broadcast; its
-    size is bounded by the partition count, checked by the caller.
+    ``positions`` has one row per topic partition; Spark picks the join by its size.
     """
     marked = _with_start(messages, positions, topic_name)
     return marked.filter(F.col("offset") >= F.col("_start")).drop("_start")

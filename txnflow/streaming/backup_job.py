@@ -11,7 +11,8 @@ round, and readers see only files of finished rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.operators.messages import decode_messages, read_as
 from txnflow.operators.registry import SubjectSchemas
@@ -84,9 +85,23 @@ def backup_writers(
     return table_writer, bad_writer
 
 
+def partition_text(name: str) -> Column:
+    """A text partition column that is never null: Spark reads the folder of empty text back as null."""
+    return F.coalesce(F.col(name), F.lit("")).alias(name)
+
+
+def start_continuous_backup(
+    topic_stream: DataFrame, schemas: SubjectSchemas, table: str, quarantine: str, checkpoint: str, interval: str = "300 seconds"
+) -> list[StreamingQuery]:
+    """Keep backing up new messages, in rounds that start at least ``interval`` apart, until stopped."""
+    writers = backup_writers(topic_stream, schemas, table, quarantine, checkpoint)
+    return [writer.trigger(processingTime=interval).start() for writer in writers]
+
+
 def read_backup(spark: SparkSession, table: str) -> DataFrame:
     """The backup table; ``ingestion_date`` stays text (partition values are not parsed)."""
-    return spark.read.schema(BACKUP_SCHEMA).parquet(table)
+    rows = spark.read.schema(BACKUP_SCHEMA).parquet(table)
+    return rows.withColumn("ingestion_date", partition_text("ingestion_date"))
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -17,8 +17,10 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from txnflow.functions import fs
@@ -46,6 +48,19 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose between two sinks to exercise recovery."""
 
 
+def _print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        print("\n".join(f"{user} -> {count}" for user, count in rows), flush=True)
+        yield batch.slice(0, 0)
+
+
+def print_changelog(batch: DataFrame) -> None:
+    """Print every changelog row to the console of the executor that holds it."""
+    rows = batch.select("user_id", "total_transactions_count")
+    rows.mapInArrow(_print_rows, rows.schema).write.format("noop").mode("overwrite").save()
+
+
 @dataclass
 class FeatureSinks:
     """``foreachBatch`` fan-out of the changelog to console, history and serving table."""
@@ -55,16 +70,16 @@ class FeatureSinks:
     run: str = "r0"
     history_format: str = "avro"
     history_tasks: int = 16
-    console_rows: int = 20
+    console: bool = True
     fail_once_at_round: int | None = None
     fail_marker: str | None = None
-    printed: list = field(default_factory=list)
 
     def __call__(self, batch: DataFrame, round_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            self._console(batch, round_id)
+            if self.console:
+                print_changelog(batch)
             if self.history_path:
                 self._history(spark, batch, round_id)
             if self.fail_once_at_round is not None and round_id >= self.fail_once_at_round and self.fail_marker:
@@ -84,15 +99,6 @@ class FeatureSinks:
         finally:
             batch.unpersist()
 
-    def _console(self, batch: DataFrame, round_id: int) -> None:
-        if self.console_rows <= 0:
-            return
-        preview = batch.select("user_id", "total_transactions_count").limit(self.console_rows).collect()
-        lines = [f"round {round_id}"] + [f"  {r.user_id} -> {r.total_transactions_count}" for r in preview]
-        text = "\n".join(lines)
-        self.printed.append(text)
-        print(text)
-
     def _history(self, spark: SparkSession, batch: DataFrame, round_id: int) -> None:
         # Rows are unique by (user, count): hashing both spreads a hot user over all writer
         # tasks and gives every task the same rows when a round is replayed.
@@ -101,6 +107,8 @@ class FeatureSinks:
             F.col("total_transactions_count").cast("int").alias("totalTransactionsCount"),
             "bucket_date",
         ).repartition(self.history_tasks, "userId", "totalTransactionsCount")
+        # In this order a replayed task cuts its files at the same rows.
+        rows = rows.sortWithinPartitions("bucket_date", "userId", "totalTransactionsCount")
         if self.history_format == "parquet":
             tables.write_commit(
                 spark, self.history_path, f"{self.run}-{round_id:012d}", rows, partition_by=["bucket_date"]
@@ -113,11 +121,14 @@ class FeatureSinks:
         rows.write.partitionBy("bucket_date").format(AVRO_FORMAT).save(staging)
         for path in fs.list_files(spark, staging):
             bucket = re.search(r"bucket_date=([^/]+)/", path)
-            task = re.search(r"part-(\d+)", path)
+            task = re.search(r"part-(\d+).*?[.]c(\d+)", path)
             if not bucket or not task:
-                continue
-            name = f"transactions-{self.run}-{round_id:012d}-{int(task.group(1)):05d}.avro"
-            fs.rename(spark, path, f"{self.history_path}/bucket_date={bucket.group(1)}/{name}")
+                raise RuntimeError(f"unexpected history file {path}")
+            # A task writes several files where Spark limits the rows of one.
+            part = f"{int(task.group(1)):05d}-{int(task.group(2)):05d}"
+            target = f"{self.history_path}/bucket_date={bucket.group(1)}/transactions-{self.run}-{round_id:012d}-{part}.avro"
+            if not fs.rename(spark, path, target) and not fs.exists(spark, target):
+                raise RuntimeError(f"could not move {path} to {target}")
         fs.delete_own(spark, staging)
         fs.write_text_once(spark, delivered, "delivered")
 

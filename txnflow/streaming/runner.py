@@ -48,17 +48,18 @@ def committed_rounds(q: StreamingQuery) -> int:
     return sum(1 for p in q.recentProgress if p.get("numInputRows", 0) >= 0 and "batchId" in p)
 
 
-def stop_after_rounds(q: StreamingQuery, rounds: int, timeout_s: float = 600) -> int:
-    """Let ``q`` commit at least ``rounds`` rounds, then stop it; returns the rounds seen."""
-    deadline = time.time() + timeout_s
-    while time.time() < deadline and q.isActive:
-        done = committed_rounds(q)
-        if done >= rounds:
-            break
+def stop_after_rounds(q: StreamingQuery, rounds: int) -> int:
+    """Let ``q`` commit at least ``rounds`` rounds, then stop it; returns the rounds seen.
+
+    Waits as long as the query runs. Raises if it ended without any round.
+    """
+    while q.isActive and committed_rounds(q) < rounds:
         time.sleep(0.2)
     done = committed_rounds(q)
     q.stop()
     exc = q.exception()
     if exc is not None:
         raise exc
+    if not done:
+        raise RuntimeError("the query stopped before it committed a round")
     return done

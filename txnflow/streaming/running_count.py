@@ -10,42 +10,42 @@ fit in memory at once.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 STATE_NAME = "transactions_count"
 STATE_SCHEMA = StructType([StructField("count", LongType())])
-OUTPUT_SCHEMA = StructType(
-    [StructField("user_id", IntegerType()), StructField("total_transactions_count", LongType())]
+RANGE_SCHEMA = StructType(
+    [StructField("user_id", IntegerType()), StructField("first", LongType()), StructField("last", LongType())]
 )
+#: A user's new counts leave the state in ranges of this length, which then spread over all tasks.
+RANGE_LENGTH = 10_000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class RunningCount(StatefulProcessor):
-    """Value state ``transactions_count`` per user; one output row per input row."""
+    """Value state ``transactions_count`` per user; takes event counts, gives the ranges of new running counts."""
 
     def init(self, handle) -> None:
         self.count = handle.getValueState(STATE_NAME, STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues):
-        user = key[0]
         stored = self.count.get()
         seen = int(stored[0]) if stored is not None else 0
-        for chunk in rows:
-            n = len(chunk)
-            if n == 0:
-                continue
-            yield pd.DataFrame(
-                {
-                    "user_id": np.full(n, user, dtype=np.int32),
-                    "total_transactions_count": np.arange(seen + 1, seen + n + 1, dtype=np.int64),
-                }
-            )
-            seen += n
-        self.count.update((seen,))
+        total = seen + sum(int(chunk["events"].sum()) for chunk in rows)
+        self.count.update((total,))
+        first = np.arange(seen + 1, total + 1, RANGE_LENGTH, dtype=np.int64)
+        last = np.minimum(first + RANGE_LENGTH - 1, total)
+        yield pd.DataFrame({"user_id": np.full(len(first), key[0], dtype=np.int32), "first": first, "last": last})
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         self.count.update((int(initialState["transactions_count"].sum()),))
@@ -54,23 +54,36 @@ class RunningCount(StatefulProcessor):
         pass
 
 
+def _events_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per user and batch, so a busy user's events never travel one by one."""
+    for batch in batches:
+        counted = pa.table([batch.column(0)], names=["user_id"]).group_by("user_id").aggregate([([], "count_all")])
+        yield from counted.select(["user_id", "count_all"]).rename_columns(["user_id", "events"]).to_batches()
+
+
 def running_count_stream(events: DataFrame, initial_counts: DataFrame | None = None) -> DataFrame:
     """Append-mode changelog ``user_id, total_transactions_count`` of a stream with ``user_id``.
 
     ``initial_counts`` (``user_id, transactions_count``) seeds the state, e.g.
     from a saved stop point or an export of an earlier job's state.
     """
-    grouped = events.select("user_id").groupBy("user_id")
+    # Workers that start beside the driver may not find this package, so it travels with the job.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    users = events.select(events["user_id"].cast("int").alias("user_id"))
+    grouped = users.mapInArrow(_events_per_user, "user_id int, events long").groupBy("user_id")
     init = None
     if initial_counts is not None:
         init = initial_counts.select(
             initial_counts["user_id"].cast("int").alias("user_id"),
             initial_counts["transactions_count"].cast("bigint").alias("transactions_count"),
         ).groupBy("user_id")
-    return grouped.transformWithStateInPandas(
+    ranges = grouped.transformWithStateInPandas(
         statefulProcessor=RunningCount(),
-        outputStructType=OUTPUT_SCHEMA,
+        outputStructType=RANGE_SCHEMA,
         outputMode="Append",
         timeMode="None",
         initialState=init,
     )
+    return ranges.repartition("user_id", "first").select(
+        "user_id", F.explode(F.sequence("first", "last")).alias("total_transactions_count")
+    )
