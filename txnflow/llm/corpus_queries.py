@@ -27,7 +27,7 @@ def byte_pair_vocabulary() -> str:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "source"])
-    return judge_documents(docs).drop("removed_lines")
+    return judge_documents(docs).drop("removed_lines", "key")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

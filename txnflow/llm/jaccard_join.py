@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.llm.components import connected_components
+from txnflow.llm.row_keys import content_key, same_row
 from txnflow.llm.staging import staged
 from txnflow.llm.text_blocks import mix, shingles, text_blocks
 from txnflow.session import ensure_on_workers
@@ -76,8 +77,9 @@ def _name_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                     pa.array(np.diff(offsets).astype(np.int64)),
                     pa.array(_set_key(hashes, offsets).view(np.int64)),
                     pa.array([row.tobytes() for row in fine], pa.binary()),
+                    batch.column(2).slice(block.first_row, block.rows),
                 ],
-                names=["doc_id", "n_shingles", "node", "fine"],
+                names=["doc_id", "n_shingles", "node", "fine", "key"],
             )
 
 
@@ -139,8 +141,11 @@ def _emit_keys(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -
 
 
 def _points(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """(node, part, leaf, text) to points with their elements."""
+    """(node, part, leaf, text) to points with their elements; repeated rows in a task give one point."""
+    known: set[int] = set()
     for batch in batches:
+        fresh = [not (x in known or known.add(x)) for x in batch.column(0).to_pylist()]
+        batch = batch.filter(pa.array(fresh, pa.bool_()))
         for block in text_blocks(batch.column(3)):
             hashes, offsets = shingles(block, size)
             counts = _group_counts(hashes, offsets, GROUPS).astype(np.int32).ravel()
@@ -279,24 +284,13 @@ def _candidates(keys: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The component of each document under Jaccard similarity of its word runs.
-
-    ``size`` is the length of a run in words, ``percent`` the least similarity.
-    Takes ``doc_id`` and ``text``; returns one row per input row with
-    ``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` (smallest
-    doc_id reachable by links, its own included).
-
-    Null texts and texts without words have empty sets and link with nothing.
-    Shorter texts have their whole word sequence as their only run. Equal sets
-    always link. A null doc_id keeps a null component unless it links with
-    other documents.
-    """
+def _labelled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per input row: ``doc_id``, ``key`` (hash of the text), ``n_shingles``, ``component`` (null without words)."""
     ensure_on_workers(docs.sparkSession)
     threshold = percent / 100
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", content_key("text").alias("key"))
     named = staged(
-        narrow.mapInArrow(partial(_name_sets, size=size), "doc_id long, n_shingles long, node long, fine binary"),
+        narrow.mapInArrow(partial(_name_sets, size=size), "doc_id long, n_shingles long, node long, fine binary, key long"),
         "named-sets",
     )
     keys = narrow.select("text").mapInArrow(
@@ -309,13 +303,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     packed = Window.partitionBy("part").orderBy("n_shingles", "node").rowsBetween(Window.unboundedPreceding, 0)
     filled = F.sum(F.col("n_shingles") + POINT_CHARGE).over(packed)
     holders = (
-        named.select("node", "doc_id", "n_shingles")
+        named.select("node", "doc_id", "key", "n_shingles")
         .join(parts, "node")
         .groupBy("node", F.col("component").alias("part"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        .agg(F.min(F.struct("doc_id", "key")).alias("holder"), F.first("n_shingles").alias("n_shingles"))
         .withColumn("leaf", F.floor((filled - 1) / LEAF_ELEMENTS))
+        .select("node", "part", "leaf", F.col("holder.doc_id").alias("_id"), F.col("holder.key").alias("_key"))
     )
-    texts = narrow.join(holders, "doc_id").select("node", "part", "leaf", "text")
+    texts = narrow.join(holders, same_row(narrow, holders, "text")).select("node", "part", "leaf", "text")
     points = staged(texts.mapInArrow(partial(_points, size=size), _POINT_SCHEMA), "points")
 
     pairs = _leaf_pairs(points, percent).withColumn(
@@ -332,10 +327,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .applyInPandas(verify_pair, "a long, b long")
     )
     classes = connected_components(links)
-    labelled = named.drop("fine").join(classes, "node", "left").withColumn(
+    labelled = named.select("doc_id", "key", "n_shingles", "node").join(classes, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     )
-    labelled = staged(labelled, "labelled-sets")
+    return staged(labelled.drop("node"), "labelled-sets")
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The component of each document under Jaccard similarity of its word runs.
+
+    ``size`` is the length of a run in words, ``percent`` the least similarity.
+    Takes ``doc_id`` and ``text``; returns one row per input row with
+    ``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` (smallest
+    doc_id reachable by links, its own included).
+
+    Null texts and texts without words have empty sets and link with nothing.
+    Shorter texts have their whole word sequence as their only run. Equal sets
+    always link. A null doc_id keeps a null component unless it links with
+    other documents.
+    """
+    labelled = _labelled_sets(docs, size, percent)
     smallest = (
         labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     )
@@ -345,11 +356,21 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each component, the one with the smallest doc_id stays."""
-    chosen = (
-        similar_documents(docs, size, percent)
-        .where("doc_id = component_id")
-        .select(F.col("doc_id").alias("_chosen"))
-        .distinct()
-    )
-    return docs.join(chosen, F.col("doc_id") == F.col("_chosen"), "left_semi").select(*docs.columns)
+    """The documents without near copies: of each component, the one with the smallest doc_id stays.
+
+    A row without doc_id stays only if its component has no row with one.
+    Repeated rows count as copies, so one of them stays. Texts without words
+    are nobody's copies and all stay.
+    """
+    grouped = _labelled_sets(docs, size, percent).where("component is not null")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    chosen = grouped.groupBy("component").agg(F.min(row).alias("chosen"))
+    rows = grouped.join(chosen, "component").groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
+    rows = rows.agg(F.first(row == F.col("chosen")).alias("stays"), F.count("*").alias("n"))
+    rows = staged(rows.where("not stays or n > 1"), "copied-rows")
+    copies, repeated = rows.where("not stays"), rows.where("stays")
+    kept = docs.join(copies, same_row(docs, copies, "text"), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, same_row(kept, repeated, "text"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same_row(kept, repeated, "text"), "left_anti").unionByName(once)

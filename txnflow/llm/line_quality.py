@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.llm.row_keys import content_key, same_row
 from txnflow.llm.staging import staged
 from txnflow.llm.text_blocks import LOWER, TextBlock, mix, range_hashes, shingles, text_blocks
 from txnflow.session import ensure_on_workers
@@ -40,7 +41,7 @@ _LINE_FOLD[48:58] = 48
 
 _SCAN_SCHEMA = (
     "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, signature long, lines array<struct<line: long, words: long>>"
+    "n_repeat_words long, signature long, key long, lines array<struct<line: long, words: long>>"
 )
 
 
@@ -120,11 +121,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(repeated.astype(np.int64)),
                     pa.array(_repeated_words(block)),
                     pa.array(signature.view(np.int64)),
+                    part.column(3),
                     pa.ListArray.from_arrays(pa.array(line_offsets), lines),
                 ],
                 names=[
                     "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", "signature", "lines",
+                    "n_repeat_words", "signature", "key", "lines",
                 ],
             )
 
@@ -134,18 +136,20 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
 
     Takes ``doc_id``, ``text`` and ``source`` (the host). Returns one row per
     input row: ``doc_id``, the text statistics, ``base_failed``, ``kept``,
-    ``words_removed`` and ``removed_lines`` (hashes for :func:`keep_clean`).
+    ``words_removed``, ``removed_lines`` (hashes for :func:`keep_clean`) and
+    ``key`` (a hash of source and text).
 
     A null or empty text has no words and fails. Documents with a null source
-    form one host. Repeated rows of a document are one document. A document
-    with a null id is judged, but loses no lines.
+    form one host. Repeated rows are one document; rows that share only their
+    id, or have none, are judged each by its own text.
     """
     ensure_on_workers(docs.sparkSession)
     narrow = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text"
-    )
+        F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text",
+        content_key("source", "text").alias("key"),
+    )
     scanned = staged(narrow.mapInArrow(_scan, _SCAN_SCHEMA), "document-lines")
-    lines = scanned.select("doc_id", "host", "signature", F.inline("lines"))
+    lines = scanned.select("doc_id", "key", "host", "signature", F.inline("lines"))
     shared = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("signature").alias("documents"))
@@ -154,11 +158,11 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
     )
     removed = (
         lines.join(shared, ["host", "line"])
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
         .agg(F.collect_set(F.struct("line", "words")).alias("removed"))
-        .where(F.col("doc_id").isNotNull())
         .select(
-            "doc_id",
+            "_id",
+            "_key",
             F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x.words).alias("words_removed"),
             F.col("removed.line").alias("removed_lines"),
         )
@@ -169,7 +173,7 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
     )
     return (
         scanned.drop("lines", "signature", "host")
-        .join(removed, "doc_id", "left")
+        .join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
         .withColumn("words_removed", F.coalesce("words_removed", F.lit(0).cast("long")))
         .withColumn("base_failed", failed)
         .withColumn(
@@ -180,7 +184,7 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
         )
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", "kept", "words_removed", "removed_lines",
+            "base_failed", "kept", "words_removed", "removed_lines", "key",
         )
     )
 
@@ -211,12 +215,14 @@ def keep_clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame
     verdicts = (
         judge_documents(docs, max_documents)
         .where("kept")
-        .groupBy(F.col("doc_id").alias("_judged"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
         .agg(F.first("removed_lines", ignorenulls=True).alias("_removed"))
     )
     names = docs.columns
     ordered = ["doc_id", "text", *(c for c in names if c not in ("doc_id", "text"))]
-    kept = docs.join(verdicts, F.col("doc_id") == F.col("_judged")).select(*ordered, "_removed")
+    kept = docs.join(verdicts, same_row(docs, verdicts, "source", "text")).select(
+        *[docs[c] for c in ordered], verdicts["_removed"]
+    )
     schema = docs.select(*ordered).schema
     cleaned = kept.mapInArrow(_drop_lines, schema)
     if "n_chars" in names:

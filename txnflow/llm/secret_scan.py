@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.llm.row_keys import content_key, same_row
 from txnflow.llm.staging import staged
 
 
@@ -95,8 +96,8 @@ def scan_secrets(
     Takes ``doc_id``, ``text`` and the columns named by ``repository`` and
     ``owner``. Returns one row per input row with ``doc_id``,
     ``base`` and ``added`` (spans found by :data:`KINDS`, and owner-specific
-    opaque strings) and ``live`` (all spans whose value at most ``max_owners``
-    owners hold). A span has ``start``, ``end`` (code points, end exclusive),
+    opaque strings), ``live`` (all spans whose value at most ``max_owners``
+    owners hold) and ``key`` (a hash of the text). A span has ``start``, ``end`` (code points, end exclusive),
     ``kind`` and ``value``.
 
     A null text counts as empty. A null owner or repository counts as one of
@@ -106,6 +107,7 @@ def scan_secrets(
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
+        content_key("text").alias("key"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.concat(*[_matches(text, kind, place) for place, kind in enumerate(KINDS)]).alias("base"),
@@ -137,7 +139,7 @@ def scan_secrets(
     return (
         scanned.join(specific, "row", "left")
         .withColumn("added", F.filter("opaque", lambda s: is_specific(s) & is_new(s)))
-        .select("doc_id", "base", "added", F.filter(F.concat("base", "added"), is_specific).alias("live"))
+        .select("doc_id", "base", "added", F.filter(F.concat("base", "added"), is_specific).alias("live"), "key")
     )
 
 
@@ -164,13 +166,13 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     live = (
         scan_secrets(docs)
         .where(F.size("live") > 0)
-        .groupBy(F.col("doc_id").alias("_masked"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
         .agg(F.first("live").alias("_live"))
     )
     ordered = F.array_sort(
-        F.transform("_live", lambda s: F.struct((s.end - F.char_length(s.value)).alias("start"), s.end.alias("end")))
+        F.transform(live["_live"], lambda s: F.struct((s.end - F.char_length(s.value)).alias("start"), s.end.alias("end")))
     )
-    text = F.col("text")
+    text = docs["text"]
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, state.at + 1, span.start - state.at)
@@ -188,9 +190,10 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         lambda state: F.concat(state.out, F.substring(text, state.at + 1, F.char_length(text))),
     )
     names = docs.columns
-    result = docs.join(live, F.col("doc_id") == F.col("_masked"), "left").withColumn(
-        "text", F.when(F.col("_live").isNull(), text).otherwise(masked)
+    masked = F.when(live["_live"].isNull(), text).otherwise(masked).alias("text")
+    result = docs.join(live, same_row(docs, live, "text"), "left").select(
+        *[masked if c == "text" else docs[c] for c in names]
     )
     if "n_chars" in names:
         result = result.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*names)
+    return result

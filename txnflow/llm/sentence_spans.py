@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.llm.row_keys import content_key, same_row
 from txnflow.llm.staging import staged
 from txnflow.llm.text_blocks import LOWER, TextBlock, range_hashes, text_blocks
 from txnflow.session import ensure_on_workers
@@ -58,7 +59,7 @@ def _span_ends(first: np.ndarray) -> np.ndarray:
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(span, doc_id, place): the hash of the span from every sentence that has one."""
+    """(span, doc_id, key, place): the hash of the span from every sentence that has one."""
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             words = block.word_hashes(LOWER)
@@ -68,13 +69,15 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(end <= row_sentences[rows + 1])
             if len(at):
                 hashes = range_hashes(words, first[at], first[end[at]])
+                part = batch.slice(block.first_row, block.rows)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hashes.view(np.int64)),
-                        batch.column(0).slice(block.first_row, block.rows).take(pa.array(rows[at])),
+                        part.column(0).take(pa.array(rows[at])),
+                        part.column(2).take(pa.array(rows[at])),
                         pa.array((at - row_sentences[rows[at]]).astype(np.int32)),
                     ],
-                    names=["span", "doc_id", "place"],
+                    names=["span", "doc_id", "key", "place"],
                 )
 
 
@@ -114,27 +117,31 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     (doc_id, position).
 
     Null texts stay null and empty ones empty. Texts shorter than a span are
-    never changed. Repeated rows of one doc_id count as one document and are
-    treated alike; rows without doc_id stay as they are.
+    never changed. Repeated rows (equal doc_id and text) count as one document
+    and are treated alike; a doc_id with several texts stands for several
+    documents. Rows without doc_id stay as they are.
     """
     ensure_on_workers(docs.sparkSession)
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = staged(
-        narrow.where("doc_id is not null").mapInArrow(_spans, "span long, doc_id long, place int"), "sentence-spans"
+        narrow.where("doc_id is not null")
+        .select("doc_id", "text", content_key("text").alias("key"))
+        .mapInArrow(_spans, "span long, doc_id long, key long, place int"),
+        "sentence-spans",
     )
     # Most spans occur once; their places never travel beyond this count.
     repeated = spans.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span")
     places = staged(spans.join(repeated, "span"), "repeated-spans")
-    where = F.struct("doc_id", "place")
+    where = F.struct("doc_id", "key", "place")
     first = places.groupBy("span").agg(F.min(where).alias("first"))
     later = (
         places.join(first, "span")
         .where(where != F.col("first"))
-        .groupBy(F.col("doc_id").alias("_doc"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
         .agg(F.collect_set("place").alias("places"))
     )
     return (
-        narrow.join(later, F.col("doc_id") == F.col("_doc"), "left")
+        narrow.join(later, same_row(narrow, later, "text"), "left")
         .select("doc_id", "text", "places")
         .mapInArrow(_cut, "doc_id long, text string, sentences_removed long, words_removed long")
     )

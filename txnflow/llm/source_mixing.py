@@ -80,25 +80,14 @@ def find_exponent(
     return found
 
 
-def mix_sources(
+def _mixture(
     docs: DataFrame,
     max_repeats: float = MAX_REPEATS,
     target_entropy: float | None = None,
     total: float | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The mixture as the input's rows with ``pass``, ``block``, ``place`` and ``n_words``.
-
-    Takes ``doc_id``, ``text`` and ``source``; for the limits see
-    :func:`find_exponent`. A row appears once for each pass that takes it; order by
-    ``pass``, ``place`` to read the mixture in its shuffled order.
-
-    A null source is a source of its own. Documents without words (null or
-    empty texts) cost nothing and appear in each full pass. Rows with equal
-    source and doc_id are always taken together. Sources whose documents have
-    no words at all appear once.
-    """
-    names = docs.columns
+    """The mixture with each row of ``docs`` whole in ``row``, see :func:`mix_sources`."""
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     draw = _draw(F.lit(seed), "doc_id", source)
@@ -152,24 +141,50 @@ def mix_sources(
         ).alias("_last"),
     )
 
-    placed = docs.withColumns({"_source": source, "_draw": draw, "_n_words": words}).select("*", block, inner)
+    placed = docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+        source.alias("_source"), draw.alias("_draw"), words.alias("n_words"),
+    ).select("row", "_source", "n_words", block, inner)
     passes = F.col("full") + F.when(F.col("_inner") <= F.col("_last"), 1).otherwise(0)
     return (
         placed.join(plan, ["_source", "_block"])
         .withColumn("_passes", passes)
         .where("_passes > 0")
         .select(
-            *[F.col(c) for c in names], "_source", "_block", "_inner", "_n_words",
+            "row", "_source", "_block", "_inner", "n_words",
             F.explode(F.sequence(F.lit(0).cast("long"), F.col("_passes") - 1)).alias("_pass"),
         )
         .select(
-            *[F.col(c) for c in names],
+            "row",
             F.col("_pass").alias("pass"),
             F.col("_block").alias("block"),
             F.struct(
                 _draw(F.lit(seed), "_source", "_block", "_pass").alias("block_order"),
                 _draw(F.lit(seed), "_inner", "_pass").alias("order"),
             ).alias("place"),
-            F.col("_n_words").alias("n_words"),
+            "n_words",
         )
     )
+
+
+def mix_sources(docs: DataFrame, **limits) -> DataFrame:
+    """The mixture as the input's rows with ``pass``, ``block``, ``place`` and ``n_words``.
+
+    Takes ``doc_id``, ``text`` and ``source``. ``limits`` are ``max_repeats``,
+    ``target_entropy`` and ``total``, see :func:`find_exponent`, and ``seed``. A
+    row appears once for each pass that takes it; order by ``pass``, ``place``
+    to read the mixture in its shuffled order.
+
+    A null source is a source of its own. Documents without words (null or
+    empty texts) cost nothing and appear in each full pass. Rows with equal
+    source and doc_id are always taken together. Sources whose documents have
+    no words at all appear once. Input columns named like an added one give way to it.
+    """
+    added = ("pass", "block", "place", "n_words")
+    mixed = _mixture(docs, **limits)
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
+def mixed_documents(docs: DataFrame, **limits) -> DataFrame:
+    """The rows of :func:`mix_sources` with exactly the columns of ``docs``."""
+    return _mixture(docs, **limits).select(*[F.col("row")[c].alias(c) for c in docs.columns])
