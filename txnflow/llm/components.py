@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions import fs
+from txnflow.llm.staging import write_once
 from txnflow.session import work_dir
 
 
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before, old_path = None, None
     while True:
         path = work_dir(spark, "component-links")
-        current.write.parquet(path)
+        write_once(current, path)
         current = spark.read.schema(current.schema).parquet(path)
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if old_path:
