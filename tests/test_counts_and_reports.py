@@ -218,3 +218,12 @@ def test_published_offsets_are_dense_per_partition(spark):
     assert sum(len(v) for v in per_partition.values()) == 3000
     for offsets in per_partition.values():
         assert sorted(offsets) == list(range(len(offsets)))
+
+
+def test_sent_messages_are_read_back_from_their_topics(spark, small):
+    version = producer_queries.writer_version(spark, small)
+    out = producer_queries.publish_drafts(producer_queries.read_drafts(spark, small), version)
+    held = producer_queries.sent(out).collect()
+    assert sorted(map(repr, held)) == sorted(map(repr, out.collect()))
+    assert {r.topic for r in held} == {"transactions", "transactions_fallback"}
+    assert all((r.reason is not None) == (r.topic == "transactions_fallback") for r in held)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from txnflow.operators.topics import as_topic_rows
 from txnflow.plans.backup_queries import run_backup
 from txnflow.plans.feature_queries import run_feature_job
-from txnflow.plans.producer_queries import MAIN_TOPIC, publish_drafts, writer_version
+from txnflow.plans.producer_queries import MAIN_TOPIC, publish_drafts, sent, writer_version
 from txnflow.plans.topic_queries import subject_schemas
 from txnflow.session import work_dir
 from txnflow.sources.tables import read_drafts
@@ -20,7 +20,7 @@ TOPIC_PARTITIONS = 8
 def published_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The valid drafts as messages of a new ``transactions`` topic."""
     out = publish_drafts(read_drafts(spark, folder), writer_version(spark, folder))
-    valid = out.filter(F.col("topic") == MAIN_TOPIC)
+    valid = sent(out).filter(F.col("topic") == MAIN_TOPIC)
     return as_topic_rows(valid, MAIN_TOPIC, "draft_id", "draft_id", TOPIC_PARTITIONS)
 
 
