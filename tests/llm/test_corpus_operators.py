@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from txnflow.llm import jaccard_join
 from txnflow.llm.components import connected_components
 from txnflow.llm.hilbert import hilbert_positions
 from txnflow.llm.jaccard_join import keep_one_of_each, similar_documents
@@ -148,3 +149,25 @@ def test_nearest_vectors_recall(spark):
     few = nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert [r.rank for r in few] == [1, 2]
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_linked_sets_share_as_many_groups_as_promised():
+    rng = np.random.default_rng(5)
+    for size in [1, 2, 5, 9, 40, 300, 3000]:
+        for _ in range(20):
+            pool = np.unique(rng.integers(0, 1 << 63, size * 2, dtype=np.uint64))
+            union = rng.permutation(pool)[:size]
+            cut = size // 5
+            left = rng.integers(0, cut + 1)
+            # At most a fifth of the union lies outside the overlap.
+            sets = [np.sort(union[left:]), np.sort(np.concatenate([union[:left], union[cut:]]))]
+            hashes, offsets = np.concatenate(sets), np.array([0, len(sets[0]), sum(map(len, sets))])
+            bands = jaccard_join._bands(np.diff(offsets), 0.8)
+            keys = {}
+            for up in (0, 1):
+                found, rows = jaccard_join._group_keys(hashes, offsets, 0.8, up)
+                for row in (0, 1):
+                    keys[row, bands[row] + up] = set(found[rows == row].tolist())
+            band = max(bands)
+            promised = jaccard_join._dealing(np.array([band]), 0.8)[1][0]
+            assert len(keys[0, band] & keys[1, band]) >= promised

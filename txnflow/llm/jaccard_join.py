@@ -7,10 +7,12 @@ form components. No link between different sets is lost:
 1. Documents with equal sets become one node.
 2. Sets that link differ in at most ``d`` elements, with ``d`` bounded by their
    sizes. Dealing the elements into more than ``d`` groups leaves some group
-   equal in both, so only nodes that share a hashed group can link. The tokens
-   also fall into a fixed number of groups whose counts form a vector; the
-   summed minima of two vectors bound their sets' overlap, which drops most
-   nodes that share no more than a passage.
+   equal in both, so only nodes that share a hashed group can link. A few groups
+   more than needed are made, so that linked sets share several, and each node
+   can do without its most common ones, which come from widespread passages.
+   The tokens also fall into groups whose counts form a vector; the summed
+   minima of two vectors bound their sets' overlap, which drops most nodes that
+   share no more than a passage.
 3. Connected candidates are indexed as points by such counts and
    packed into leaves with bounding boxes. The summed minima of two boxes' upper corners
    bound the overlap of any two sets in them, which drops leaf pairs.
@@ -37,17 +39,22 @@ from txnflow.llm.staging import staged
 from txnflow.llm.text_blocks import mix, shingles, text_blocks
 from txnflow.session import ensure_on_workers
 
-#: Coordinates of a point in the tree, and of the finer vector that screens candidates.
+#: Coordinates of a point in the tree.
 GROUPS = 32
+#: The finer vector that screens candidates has at least so many coordinates, and one for every 4 to 8 elements.
 FINE_GROUPS = 128
 #: Candidates that share one hashed group are screened pair by pair up to this number, else all count as connected.
 SCREENED_NODES = 256
-#: Rows that one call screens, on average.
+#: Rows that one call screens, on average, and the counts it holds at once.
 SCREENED_ROWS = 20_000
+SCREENED_COUNTS = 1 << 24
 #: A leaf holds points until their sets and a fixed charge per point reach this many elements.
 LEAF_ELEMENTS = 2_000_000
 POINT_CHARGE = 4_000
 
+_NAMED_SCHEMA = (
+    "doc_id long, n_shingles long, node long, fine binary, shared_even long, shared_odd long, key long"
+)
 _POINT_SCHEMA = "node long, part long, leaf long, size long, counts array<int>, elements binary"
 
 
@@ -66,20 +73,36 @@ def _group_counts(hashes: np.ndarray, offsets: np.ndarray, groups: int) -> np.nd
     return np.bincount(places, minlength=(len(offsets) - 1) * groups).reshape(-1, groups)
 
 
-def _name_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _fine_counts(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Group counts of each set in one byte each; longer sets have more groups, always a power of two."""
+    sizes = np.diff(offsets)
+    widths = 1 << np.floor(np.log2(np.maximum(sizes // 4, FINE_GROUPS))).astype(np.int64)
+    starts = np.append(0, np.cumsum(widths))
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    places = starts[rows] + (hashes & (widths[rows] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(places, minlength=starts[-1]), 255).astype(np.uint8).tobytes()
+    return [counts[a:b] for a, b in zip(starts[:-1], starts[1:])]
+
+
+def _name_sets(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             hashes, offsets = shingles(block, size)
-            fine = np.minimum(_group_counts(hashes, offsets, FINE_GROUPS), 65_535).astype("<u2")
+            sizes = np.diff(offsets)
+            bands = _bands(np.maximum(sizes, 1), threshold)
+            own, following = (_dealing(bands + up, threshold)[1] for up in (0, 1))
+            even = bands % 2 == 0
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(block.first_row, block.rows),
-                    pa.array(np.diff(offsets).astype(np.int64)),
+                    pa.array(sizes.astype(np.int64)),
                     pa.array(_set_key(hashes, offsets).view(np.int64)),
-                    pa.array([row.tobytes() for row in fine], pa.binary()),
+                    pa.array(_fine_counts(hashes, offsets), pa.binary()),
+                    pa.array(np.where(even, own, following)),
+                    pa.array(np.where(even, following, own)),
                     batch.column(2).slice(block.first_row, block.rows),
                 ],
-                names=["doc_id", "n_shingles", "node", "fine", "key"],
+                names=["doc_id", "n_shingles", "node", "fine", "shared_even", "shared_odd", "key"],
             )
 
 
@@ -88,19 +111,28 @@ def _bands(sizes: np.ndarray, threshold: float) -> np.ndarray:
     return np.floor(np.log(sizes) / -math.log(threshold) + 1e-9).astype(np.int64)
 
 
+def _dealing(bands: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each size class: its number of groups, how many of them linked sets share at least, and the room for empty ones."""
+    largest = np.floor(threshold ** -(bands + 1.0) + 1e-6)
+    differ = np.floor((1 - threshold) / (1 + threshold) * 2 * largest + 1e-6)
+    shared = 1 + np.ceil(differ / 12)
+    # Room for a few groups that are empty in both sets and so prove nothing.
+    spare = np.ceil(differ / 64) + 1
+    return tuple(x.astype(np.int64) for x in (differ + shared + spare, shared, spare))
+
+
 def _group_keys(
     hashes: np.ndarray, offsets: np.ndarray, threshold: float, up: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed element groups of each set for its own (0) or the next (1) size class, with their rows."""
+    """Hashed element groups of each set for its own (0) or the next (1) size class, with their rows.
+
+    The lowest bit of a key tells whether its class is odd.
+    """
     sizes = np.diff(offsets)
     held = np.flatnonzero(sizes)
     bands = _bands(sizes[held], threshold) + up
-    largest = np.floor(threshold ** -(bands + 1.0) + 1e-6)
-    differ = np.floor((1 - threshold) / (1 + threshold) * 2 * largest + 1e-6)
-    # Room for a few groups that are empty in both sets and so prove nothing.
-    spare = np.ceil(differ / 64) + 1
-    groups = np.zeros(len(sizes), dtype=np.int64)
-    groups[held] = differ + 1 + spare
+    groups, spare_of = np.zeros((2, len(sizes)), dtype=np.int64)
+    groups[held], _, spare_of[held] = _dealing(bands, threshold)
     rows = np.repeat(np.arange(len(sizes)), sizes)
     # Sorted hashes are dealt by value, so that the elements of a group are neighbours.
     group = ((hashes >> np.uint64(32)) * groups[rows].astype(np.uint64)) >> np.uint64(32)
@@ -113,14 +145,18 @@ def _group_keys(
     keys = mix(sums + mix((band_of[rows[at]] << np.uint64(40)) + group[at]))
     # A set with more empty groups than there is room for names them too.
     filled = np.bincount(rows[at], minlength=len(sizes))
-    spare_of = np.zeros(len(sizes), dtype=np.int64)
-    spare_of[held] = spare
-    extra_keys, extra_rows = [], []
-    for row in np.flatnonzero(groups - filled > spare_of):
-        mine = np.setdiff1d(np.arange(groups[row]), group[at[rows[at] == row]].astype(np.int64))
-        extra_keys.append(mix((band_of[row] << np.uint64(40)) + mine.astype(np.uint64) + np.uint64(1 << 60)))
-        extra_rows.append(np.full(len(mine), row))
-    return np.concatenate([keys, *extra_keys]), np.concatenate([rows[at], *extra_rows])
+    named = np.where(groups - filled > spare_of, groups, 0)
+    begins = np.cumsum(named) - named
+    empty = np.ones(named.sum(), dtype=bool)
+    met = at[named[rows[at]] > 0]
+    empty[begins[rows[met]] + group[met].astype(np.int64)] = False
+    places = np.flatnonzero(empty)
+    extra_rows = np.repeat(np.arange(len(sizes)), named)[places]
+    extra = (band_of[extra_rows] << np.uint64(40)) + (places - begins[extra_rows]).astype(np.uint64)
+    keys = np.concatenate([keys, mix(extra + np.uint64(1 << 60))])
+    rows = np.concatenate([rows[at], extra_rows])
+    odd = (band_of[rows] - np.uint64(1)) & np.uint64(1)
+    return keys & ~np.uint64(1) | odd, rows
 
 
 def _emit_keys(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -172,31 +208,51 @@ def _labels(linked: np.ndarray) -> np.ndarray:
         label = lower
 
 
+def _folded(fine: list[bytes], width: int) -> np.ndarray:
+    """Count vectors as rows of ``width`` groups; wider ones are added up."""
+    counts = np.empty((len(fine), width), dtype=np.uint16)
+    lengths = np.array([len(x) for x in fine])
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        rows = np.frombuffer(b"".join(fine[i] for i in at), dtype=np.uint8)
+        counts[at] = rows.reshape(len(at), -1, width).sum(axis=1, dtype=np.uint16)
+    return counts
+
+
 def _screen(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the nodes of each key whose counts allow a link."""
     members = members.sort_values("key", kind="stable")
-    keys, nodes, sizes = (members[c].to_numpy() for c in ("key", "node", "size"))
-    fine = np.frombuffer(b"".join(members["fine"]), dtype="<u2").reshape(-1, FINE_GROUPS)
-
-    def possible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        least = np.minimum(fine[left], fine[right])
-        bound = least.sum(axis=-1, dtype=np.int64)
-        # A count at its ceiling says nothing about what lies above it.
-        return (100 * bound >= percent * (sizes[left] + sizes[right] - bound)) | (least.max(axis=-1) == 65_535)
-
+    keys, nodes, sizes, fine = (members[c].to_numpy() for c in ("key", "node", "size", "fine"))
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     counts = np.diff(np.append(starts, len(keys)))
-    two = starts[counts == 2]
-    left = [two[possible(two, two + 1)]] if len(two) else []
-    right = [x + 1 for x in left]
-    for start, count in zip(starts[counts > 2], counts[counts > 2]):
-        rows = np.arange(start, start + count)
-        label = _labels(possible(rows[:, None], rows[None, :]))
-        at = np.flatnonzero(label != np.arange(count))
-        left.append(start + label[at])
-        right.append(start + at)
-    left, right = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (left, right))
-    return pd.DataFrame({"a": nodes[left], "b": nodes[right]}).drop_duplicates()
+    widths = np.minimum.reduceat([len(x) for x in fine], starts)
+    # A count at its ceiling says nothing about what lies above it.
+    unknown = np.array([b"\xff" in x for x in fine])
+    left, right = [nodes[:0]], [nodes[:0]]
+
+    def possible(a: np.ndarray, b: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        return (100 * bound >= percent * (sizes[a] + sizes[b] - bound)) | unknown[a] | unknown[b]
+
+    for width in np.unique(widths):
+        chosen = np.flatnonzero(widths == width)
+        portion = np.cumsum(counts[chosen]) * width // SCREENED_COUNTS
+        for part in np.split(chosen, np.flatnonzero(np.diff(portion)) + 1):
+            at = np.concatenate([np.arange(starts[k], starts[k] + counts[k]) for k in part])
+            vectors = _folded([fine[i] for i in at], int(width))
+            begins = np.cumsum(counts[part]) - counts[part]
+            two = begins[counts[part] == 2]
+            bound = np.minimum(vectors[two], vectors[two + 1]).sum(axis=1, dtype=np.int64)
+            fits = possible(at[two], at[two + 1], bound)
+            left.append(nodes[at[two[fits]]])
+            right.append(nodes[at[two[fits] + 1]])
+            for begin, count in zip(begins[counts[part] > 2], counts[part][counts[part] > 2]):
+                rows, own = at[begin : begin + count], vectors[begin : begin + count]
+                bound = np.stack([np.minimum(own, row).sum(axis=1, dtype=np.int64) for row in own])
+                label = _labels(possible(rows[:, None], rows[None, :], bound))
+                moved = np.flatnonzero(label != np.arange(count))
+                left.append(nodes[rows[label[moved]]])
+                right.append(nodes[rows[moved]])
+    return pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)}).drop_duplicates()
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -261,26 +317,57 @@ def _leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _candidates(keys: DataFrame, named: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect all nodes which may link: nodes of one key whose counts allow it."""
+def _shared_keys(keys: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(key, node) rows that still bring together all nodes which may link."""
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
     shared = staged(keys.select("key", "node", first.alias("other")).where("node != other").distinct(), "shared-keys")
-    crowded = shared.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= SCREENED_NODES).select("key")
-    members = shared.join(crowded, "key", "left_anti")
-    members = members.select("key", "node").unionByName(members.select("key", F.col("other").alias("node"))).distinct()
-    vectors = named.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("fine").alias("fine"))
-    portions = math.ceil((shared.count() + 1) / SCREENED_ROWS)
+    counts = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("other").alias("other"))
+    members = shared.join(counts.select("key", "n"), "key").select("key", "node", "n")
+    members = members.unionByName(counts.select("key", F.col("other").alias("node"), "n"))
+
+    # Linked nodes share several keys of one size class. The rarest of these stays if each node gives up
+    # one key less than that number, the most common first.
+    odd = F.col("key").bitwiseAND(F.lit(1))
+    rank = F.row_number().over(Window.partitionBy("node", odd).orderBy(F.desc("n"), "key"))
+    needed = F.when(odd == 1, F.col("shared_odd")).otherwise(F.col("shared_even"))
+    members = (
+        members.withColumn("rank", rank)
+        .join(vectors.select("node", "shared_even", "shared_odd"), "node")
+        .where(F.col("rank") >= needed)
+        .select("key", "node")
+    )
+    members = staged(members, "rarer-keys")
+
+    # Of the keys with the same nodes, one is enough.
+    held = members.groupBy("key").agg(
+        F.count("*").alias("n"),
+        F.min("node").alias("first"),
+        F.max("node").alias("last"),
+        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("all"),
+    )
+    chosen = held.where("n > 1").groupBy("n", "first", "last", "all").agg(F.min("key").alias("key"))
+    return staged(members.join(chosen.select("key", "n", "first"), "key"), "candidate-keys")
+
+
+def _candidates(keys: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all nodes which may link: nodes of one key whose counts allow it."""
+    vectors = named.groupBy("node").agg(
+        *[F.first(c).alias(c) for c in ("n_shingles", "fine", "shared_even", "shared_odd")]
+    )
+    shared = _shared_keys(keys, vectors)
+    members = shared.where(F.col("n") < SCREENED_NODES)
+    portions = math.ceil((members.count() + 1) / SCREENED_ROWS)
 
     def screen(group: pd.DataFrame) -> pd.DataFrame:
         return _screen(group, percent)
 
     screened = (
-        members.join(vectors, "node")
+        members.join(vectors.select("node", F.col("n_shingles").alias("size"), "fine"), "node")
         .groupBy(F.pmod("key", F.lit(portions)).alias("portion"))
         .applyInPandas(screen, "a long, b long")
     )
     return screened.unionByName(
-        shared.join(crowded, "key", "left_semi").select(F.col("node").alias("a"), F.col("other").alias("b"))
+        shared.where(F.col("n") >= SCREENED_NODES).select(F.col("node").alias("a"), F.col("first").alias("b"))
     )
 
 
@@ -290,7 +377,7 @@ def _labelled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     threshold = percent / 100
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", content_key("text").alias("key"))
     named = staged(
-        narrow.mapInArrow(partial(_name_sets, size=size), "doc_id long, n_shingles long, node long, fine binary, key long"),
+        narrow.mapInArrow(partial(_name_sets, size=size, threshold=threshold), _NAMED_SCHEMA),
         "named-sets",
     )
     keys = narrow.select("text").mapInArrow(
