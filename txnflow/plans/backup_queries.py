@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from txnflow.operators import tables
-from txnflow.plans.topic_queries import BACKUP_COLUMNS, good_rows, subject_schemas
+from txnflow.operators.messages import good_messages
+from txnflow.plans.topic_queries import BACKUP_COLUMNS, subject_schemas
 from txnflow.session import work_dir
 from txnflow.sources.tables import read_table, read_topic
 from txnflow.sources.topic_log import before_positions, from_positions, read_topic_log, write_topic_log
@@ -83,13 +84,16 @@ def register_backup_table(spark: SparkSession, folder: str, name: str | None = N
 def _base_and_delta(spark: SparkSession, folder: str) -> str:
     """Write the backup as a base commit (before the saved positions) and a delta commit (the rest)."""
     positions = read_table(spark, folder, "resume_offsets")
-    rows = good_rows(spark, folder, ("topic", "partition", "offset")).select(
-        tables.record_key("topic", "partition", "offset").alias("record_key"),
-        *[c for c in BACKUP_SCHEMA.fieldNames() if c != "record_key"],
-        "topic",
-    )
-    later = from_positions(rows, positions).drop("topic")
-    earlier = before_positions(rows, positions).drop("topic")
+    topic, schemas = read_topic(spark, folder), subject_schemas(spark, folder)
+
+    def rows(messages: DataFrame) -> DataFrame:
+        return good_messages(messages, schemas, ("topic", "partition", "offset")).select(
+            tables.record_key("topic", "partition", "offset").alias("record_key"),
+            *[c for c in BACKUP_SCHEMA.fieldNames() if c != "record_key"],
+        )
+
+    # Positions apply before decoding, so each message is decoded once.
+    earlier, later = rows(before_positions(topic, positions)), rows(from_positions(topic, positions))
     table = work_dir(spark, "commits")
     tables.write_commit(spark, table, "0000-base", earlier, partition_by=["ingestion_date"])
     tables.write_commit(spark, table, "0001-delta", later, partition_by=["ingestion_date"])

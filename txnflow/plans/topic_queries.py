@@ -230,5 +230,6 @@ def migrate_topic_to_v2(
         ),
         log,
         max_records=TOPIC_LOG_FILE_ROWS,
+        in_order=False,
     )
     return spark.read.schema(TOPIC_SCHEMA).parquet(log).select("partition", "offset", "value")

@@ -25,21 +25,20 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 
-def write_topic_log(messages: DataFrame, path: str, max_records: int = 1000, mode: str = "error") -> None:
+def write_topic_log(
+    messages: DataFrame, path: str, max_records: int = 1000, mode: str = "error", in_order: bool = True
+) -> None:
     """Lay ``messages`` out as a topic log: files of at most ``max_records`` rows in offset order.
 
     Range partitioning on (partition, offset) spreads the write over all
-    executors while keeping each file a contiguous offset range.
+    executors while keeping each file a contiguous offset range. Without
+    ``in_order`` messages are written as they lie, with no shuffle.
     """
     envelope = messages.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields])
-    parts = max(1, messages.sparkSession.sparkContext.defaultParallelism)
-    (
-        envelope.repartitionByRange(parts, "partition", "offset")
-        .sortWithinPartitions("partition", "offset")
-        .write.mode(mode)
-        .option("maxRecordsPerFile", max_records)
-        .parquet(path)
-    )
+    if in_order:
+        parts = max(1, messages.sparkSession.sparkContext.defaultParallelism)
+        envelope = envelope.repartitionByRange(parts, "partition", "offset").sortWithinPartitions("partition", "offset")
+    envelope.write.mode(mode).option("maxRecordsPerFile", max_records).parquet(path)
 
 
 def read_topic_log(spark: SparkSession, path: str, files_per_round: int | None = 1) -> DataFrame:
