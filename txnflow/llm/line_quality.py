@@ -6,8 +6,9 @@ per host, and lines above a limit are removed. A document that loses most of
 its words this way is rejected.
 
 Copies of one document must not make their own text look like boilerplate, so
-documents count as distinct only if their signatures (the smallest hashed
-four-word run) differ.
+documents count as distinct only if their whole texts differ, apart from case,
+white space and the values of digits. Pages that share most of their lines but
+not all still count one by one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.row_keys import content_key, same_row
 from txnflow.llm.staging import staged
-from txnflow.llm.text_blocks import LOWER, TextBlock, mix, range_hashes, shingles, text_blocks
+from txnflow.llm.text_blocks import LOWER, TextBlock, mix, range_hashes, text_blocks
 from txnflow.session import ensure_on_workers
 
 #: A line may stand in this many distinct documents of a host.
@@ -41,7 +42,7 @@ _LINE_FOLD[48:58] = 48
 
 _SCAN_SCHEMA = (
     "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, signature long, key long, lines array<struct<line: long, words: long>>"
+    "n_repeat_words long, whole long, key long, lines array<struct<line: long, words: long>>"
 )
 
 
@@ -94,7 +95,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeated = np.bincount(
                 rows[_later_equals(block.byte_hashes(starts, ends) + row_keys)], minlength=block.rows
             )
-            hashes = range_hashes(block.word_hashes(_LINE_FOLD), first, last)
+            folded = block.word_hashes(_LINE_FOLD)
+            whole = range_hashes(folded, block.row_words[:-1], block.row_words[1:])
+            hashes = range_hashes(folded, first, last)
             # One entry for each distinct normalised line of a text, with the words of all its occurrences.
             order = np.lexsort((hashes, rows))
             hashes, rows, words = hashes[order], rows[order], (last - first)[order]
@@ -106,10 +109,6 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(hashes[at].view(np.int64)), pa.array(words.astype(np.int64))], names=["line", "words"]
             )
             line_offsets = np.searchsorted(rows[at], np.arange(block.rows + 1)).astype(np.int32)
-            runs, run_offsets = shingles(block, 4)
-            signature = np.where(
-                np.diff(run_offsets) > 0, np.append(runs, np.uint64(0))[run_offsets[:-1]], np.uint64(0)
-            )
             part = batch.slice(block.first_row, block.rows)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -120,13 +119,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(block.counts_per_row(_SYMBOLS[block.data])),
                     pa.array(repeated.astype(np.int64)),
                     pa.array(_repeated_words(block)),
-                    pa.array(signature.view(np.int64)),
+                    pa.array(whole.view(np.int64)),
                     part.column(3),
                     pa.ListArray.from_arrays(pa.array(line_offsets), lines),
                 ],
                 names=[
                     "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", "signature", "key", "lines",
+                    "n_repeat_words", "whole", "key", "lines",
                 ],
             )
 
@@ -149,10 +148,10 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
         content_key("source", "text").alias("key"),
     )
     scanned = staged(narrow.mapInArrow(_scan, _SCAN_SCHEMA), "document-lines")
-    lines = scanned.select("doc_id", "key", "host", "signature", F.inline("lines"))
+    lines = scanned.select("doc_id", "key", "host", "whole", F.inline("lines"))
     shared = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("signature").alias("documents"))
+        .agg(F.count_distinct("whole").alias("documents"))
         .where(F.col("documents") > max_documents)
         .select("host", "line")
     )
@@ -172,7 +171,7 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     return (
-        scanned.drop("lines", "signature", "host")
+        scanned.drop("lines", "whole", "host")
         .join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
         .withColumn("words_removed", F.coalesce("words_removed", F.lit(0).cast("long")))
         .withColumn("base_failed", failed)
