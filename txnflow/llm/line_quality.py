@@ -2,8 +2,8 @@
 
 Menus, notices and licence lines repeat across the documents of a host. Each
 line is normalised and hashed, the distinct documents that hold it are counted
-per host, and lines above a limit are removed. A document that loses most of
-its words this way is rejected.
+per host, and lines that stand in more than a share of them are removed. A
+document that loses most of its words this way is rejected.
 
 Copies of one document must not make their own text look like boilerplate, so
 documents count as distinct only if their whole texts differ, apart from case,
@@ -25,8 +25,10 @@ from txnflow.llm.staging import staged
 from txnflow.llm.text_blocks import LOWER, TextBlock, mix, range_hashes, text_blocks
 from txnflow.session import ensure_on_workers
 
-#: A line may stand in this many distinct documents of a host.
-MAX_DOCUMENTS = 50
+#: A line may stand in this share of a host's distinct documents ...
+MAX_SHARE = 0.05
+#: ... and always in this many, since fewer say little about a small host.
+MAX_DOCUMENTS = 5
 #: A document is depleted when less than this share of its words is left ...
 MIN_SHARE_LEFT = 0.3
 #: ... or fewer words than this.
@@ -130,7 +132,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE
+) -> DataFrame:
     """Judge every document by its own statistics and by the shared lines it loses.
 
     Takes ``doc_id``, ``text`` and ``source`` (the host). Returns one row per
@@ -149,10 +153,17 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
     )
     scanned = staged(narrow.mapInArrow(_scan, _SCAN_SCHEMA), "document-lines")
     lines = scanned.select("doc_id", "key", "host", "whole", F.inline("lines"))
+    hosts = (
+        scanned.where("n_words > 0")
+        .groupBy("host")
+        .agg((F.count_distinct("whole") * F.lit(max_share)).alias("limit"))
+    )
     shared = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("whole").alias("documents"))
         .where(F.col("documents") > max_documents)
+        .join(hosts, "host")
+        .where(F.col("documents") > F.col("limit"))
         .select("host", "line")
     )
     removed = (
@@ -206,13 +217,13 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
 
-def keep_clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def keep_clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
     """The documents that pass :func:`judge_documents`, without their shared lines.
 
     Keeps the columns of ``docs``; ``n_chars``, where present, follows the text.
     """
     verdicts = (
-        judge_documents(docs, max_documents)
+        judge_documents(docs, max_documents, max_share)
         .where("kept")
         .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
         .agg(F.first("removed_lines", ignorenulls=True).alias("_removed"))
