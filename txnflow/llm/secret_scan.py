@@ -2,9 +2,10 @@
 
 Patterns find credentials in each text. Every candidate value is hashed and
 counted by the distinct repositories and owners that hold it. A value that many
-owners hold is a copied example from a manual or a template; a value that stays
-with one owner looks live. Long opaque strings that no pattern names become
-secrets only if they are owner-specific.
+repositories of many owners hold is a copied example from a manual, and one
+found throughout the repositories of an owner belongs to a template. Any other
+value may be live, also where a few owners hold copies of it. Long opaque strings
+that no pattern names become secrets only if they are owner-specific.
 """
 
 from __future__ import annotations
@@ -41,8 +42,16 @@ KINDS = (
 )
 #: Unnamed strings of so many characters that mix both cases and digits.
 OPAQUE = SecretKind("opaque", "[A-Za-z0-9+/_-]{24,}", 0, 24)
-#: A value that more owners than this hold is a copied example.
+#: An opaque string that more owners than this hold is not owner-specific.
 MAX_OWNERS = 2
+#: A copied example has so many owners and repositories, or half of all where there are few, ...
+EXAMPLE_OWNERS = 10
+EXAMPLE_REPOSITORIES = 20
+#: ... but never fewer of either than this.
+LEAST_HOLDERS = 4
+#: A template's value stands in this share of an owner's repositories, within these bounds.
+TEMPLATE_SHARE = 0.01
+TEMPLATE_REPOSITORIES = (20, 1_000)
 
 _SPAN = "struct<start: int, end: int, kind: string, place: int, value: string>"
 _REPLACEMENT = "<secret>"
@@ -88,6 +97,39 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def _holders(candidates: DataFrame, repositories: DataFrame, max_owners: int) -> DataFrame:
+    """Candidates that may be live, and whether each is owner-specific.
+
+    Takes distinct (candidate, owner, repository) and (owner, repository) rows.
+    """
+    owners = repositories.groupBy("owner").agg(F.count("*").alias("all"))
+    least, most = TEMPLATE_REPOSITORIES
+    template = F.greatest(F.lit(least), F.least(F.lit(most), F.col("all") * TEMPLATE_SHARE))
+
+    def enough(usual: int, total: Column) -> Column:
+        return F.greatest(F.lit(LEAST_HOLDERS), F.least(F.lit(usual), total / 2))
+
+    limits = owners.agg(
+        enough(EXAMPLE_OWNERS, F.count("*")).alias("many_owners"),
+        enough(EXAMPLE_REPOSITORIES, F.sum("all")).alias("many_repositories"),
+    )
+    copied = (F.col("owners") >= F.col("many_owners")) & (F.col("repositories") >= F.col("many_repositories"))
+    return (
+        candidates.groupBy("candidate", "owner")
+        .agg(F.count("*").alias("held"))
+        .join(owners, "owner")
+        .groupBy("candidate")
+        .agg(
+            F.count("*").alias("owners"),
+            F.sum("held").alias("repositories"),
+            F.bool_or(F.col("held") >= template).alias("in_template"),
+        )
+        .crossJoin(F.broadcast(limits))
+        .where(~F.col("in_template") & ~copied)
+        .select("candidate", (F.col("owners") <= max_owners).alias("specific"))
+    )
+
+
 def scan_secrets(
     docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS
 ) -> DataFrame:
@@ -96,9 +138,9 @@ def scan_secrets(
     Takes ``doc_id``, ``text`` and the columns named by ``repository`` and
     ``owner``. Returns one row per input row with ``doc_id``,
     ``base`` and ``added`` (spans found by :data:`KINDS`, and owner-specific
-    opaque strings), ``live`` (all spans whose value at most ``max_owners``
-    owners hold) and ``key`` (a hash of the text). A span has ``start``, ``end`` (code points, end exclusive),
-    ``kind`` and ``value``.
+    opaque strings, held by at most ``max_owners``), ``live`` (all of them but
+    copied examples and values of templates) and ``key`` (a hash of the text). A
+    span has ``start``, ``end`` (code points, end exclusive), ``kind`` and ``value``.
 
     A null text counts as empty. A null owner or repository counts as one of
     its own. Repeated rows add nothing to the counts; each keeps its result row.
@@ -116,30 +158,30 @@ def scan_secrets(
     scanned = staged(scanned, "secret-candidates")
     values = F.array_distinct(F.transform(F.concat("base", "opaque"), lambda s: F.xxhash64(s.value)))
     candidates = scanned.select("row", "repository", "owner", F.explode(values).alias("candidate"))
-    held = (
-        candidates.groupBy("candidate", "owner", "repository")
-        .agg(F.lit(1))
-        .groupBy("candidate", "owner")
-        .agg(F.count("*").alias("repositories"))
-        .groupBy("candidate")
-        .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    held = _holders(
+        candidates.select("candidate", "owner", "repository").distinct(),
+        scanned.select("owner", "repository").distinct(),
+        max_owners,
     )
-    specific = (
-        candidates.join(held.where(F.col("owners") <= max_owners), "candidate")
+    judged = (
+        candidates.join(held, "candidate")
         .groupBy("row")
-        .agg(F.collect_set("candidate").alias("specific"))
+        .agg(
+            F.collect_set("candidate").alias("possible"),
+            F.collect_set(F.when(F.col("specific"), F.col("candidate"))).alias("specific"),
+        )
     )
 
-    def is_specific(span: Column) -> Column:
-        return F.coalesce(F.array_contains("specific", F.xxhash64(span.value)), F.lit(False))
+    def is_in(values: str, span: Column) -> Column:
+        return F.coalesce(F.array_contains(values, F.xxhash64(span.value)), F.lit(False))
 
     def is_new(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b.start < span.end) & (span.start < b.end))
 
     return (
-        scanned.join(specific, "row", "left")
-        .withColumn("added", F.filter("opaque", lambda s: is_specific(s) & is_new(s)))
-        .select("doc_id", "base", "added", F.filter(F.concat("base", "added"), is_specific).alias("live"), "key")
+        scanned.join(judged, "row", "left")
+        .withColumn("added", F.filter("opaque", lambda s: is_in("specific", s) & is_new(s)))
+        .select("doc_id", "base", "added", F.filter(F.concat("base", "added"), lambda s: is_in("possible", s)).alias("live"), "key")
     )
 
 
@@ -159,7 +201,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every live-looking secret value replaced; copied examples stay.
+    """The documents with every secret value that may be live replaced; copied examples and templates stay.
 
     Keeps the columns of ``docs``; ``n_chars``, where present, follows the text.
     """
