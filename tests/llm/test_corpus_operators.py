@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from txnflow.llm import jaccard_join
+from txnflow.llm import jaccard_join, vector_search
 from txnflow.llm.components import connected_components
 from txnflow.llm.hilbert import hilbert_positions
 from txnflow.llm.jaccard_join import keep_one_of_each, similar_documents
@@ -151,6 +151,23 @@ def test_nearest_vectors_recall(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_windows_that_leave_most_rows_out_keep_the_recall(spark, monkeypatch):
+    # 100 ranges, as a table of 400,000 rows has; a query visits 13 of them on each curve.
+    monkeypatch.setattr(vector_search, "RANGE_ROWS", 100)
+    vectors = np.random.default_rng(3).normal(size=(10_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for row in nearest_vectors(table, F.col("vec_id") % 50 == 0).collect():
+        found[row.query_id].add(row.vec_id)
+    scores = vectors @ vectors[::50].T
+    hits = 0
+    for k, query in enumerate(range(0, 10_000, 50)):
+        scores[query, k] = -np.inf
+        hits += len(found[query] & set(np.argsort(-scores[:, k])[:20].tolist()))
+    assert 0.9 < hits / 20 / 200 < 1
+
+
 def test_linked_sets_share_as_many_groups_as_promised():
     rng = np.random.default_rng(5)
     for size in [1, 2, 5, 9, 40, 300, 3000]:
