@@ -5,12 +5,14 @@ They are the seeds: the words around them are contexts, for example "call me
 at _". Spark scores the graph of contexts and instances in rounds. A context is
 trusted if most of the distinct instances in it are known, an instance if
 trusted contexts hold it. Identifiers of unknown form in trusted contexts are
-added to the spans.
+added to the spans, also those written in groups, such as national phone and
+account numbers.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,8 +38,16 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CLUE = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^ \t-\r]+")
-#: An identifier has five digits or more, or an @ inside.
+#: A word is an identifier if it has five digits or more, or an @ inside.
 _IDENTIFIER = re.compile(r"(?:[^0-9]*[0-9]){5}|.+@.+")
+#: So is a run of short groups with digits; capitals may stand between them, or at either end behind a hyphen.
+_GROUP = r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]{1,6}(?![A-Za-z0-9])"
+_GROUPS = re.compile(
+    rf"(?<![^\s(\[{{<\"':#])\(?(?:[A-Z]{{1,4}}-)?{_GROUP}(?:[ ()-]{{1,3}}(?:[A-Z]{{1,4}}[ -])?{_GROUP})*(?:-[A-Z]{{1,4}})?"
+    r"(?=[.,;:!?()\[\]{}<>\"'*#$%&|]*(?:\s|$))"
+)
+#: Letters and digits that a run has at least.
+_LEAST_IN_GROUPS = 4
 _TRIM = ".,;:!?()[]{}<>\"'*#$%&|"
 
 _SCAN_SCHEMA = (
@@ -81,6 +91,31 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return found + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def _merged(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places in order, overlapping ones as one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(places):
+        if merged and start < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _grouped(text: str, covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of short groups outside the covered places, which are in order and apart."""
+    pieces, at = [], 0
+    for start, end in covered:
+        pieces += [text[at:start], "\0" * (end - start)]
+        at = end
+    runs = []
+    for match in _GROUPS.finditer("".join(pieces) + text[at:]):
+        if sum(map(str.isalnum, match[0])) >= _LEAST_IN_GROUPS:
+            # A bracket around the whole run isn't part of it.
+            runs.append((match.start() + (match[0][0] == "(" and ")" not in match[0]), match.end()))
+    return runs
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = None
     for batch in batches:
@@ -89,12 +124,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = seed_spans(text) if text else []
             mentions = [(True, start, end) for _, start, end in spans]
             if text and _CLUE.search(text):
-                covered = sorted((start, end) for _, start, end in spans)
+                covered = _merged([(start, end) for _, start, end in spans])
+                runs = _grouped(text, covered)
+                mentions += [(False, start, end) for start, end in runs]
+                covered = _merged(covered + runs)
+                ends = [end for _, end in covered]
                 for match in _WORD.finditer(text):
                     word = match[0].strip(_TRIM)
                     if _IDENTIFIER.match(word):
                         start = match.start() + match[0].index(word)
-                        if not any(a < start + len(word) and start < b for a, b in covered):
+                        after = bisect_right(ends, start)
+                        if after == len(covered) or covered[after][0] >= start + len(word):
                             mentions.append((False, start, start + len(word)))
             all_spans.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
             all_mentions.append(
