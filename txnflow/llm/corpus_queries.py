@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from txnflow.llm.byte_pair_encoding import encode_documents
 from txnflow.llm.jaccard_join import similar_documents
 from txnflow.llm.language_id import identify_languages, learn_languages
+from txnflow.llm.lexical_search import rank_documents
 from txnflow.llm.line_quality import judge_documents
 from txnflow.llm.personal_data import personal_data_report
 from txnflow.llm.secret_scan import secret_report
 from txnflow.llm.sentence_spans import remove_repeated_spans
+from txnflow.llm.sequence_packing import pack_documents
 from txnflow.llm.source_mixing import mix_sources
 from txnflow.llm.vector_search import nearest_vectors
 from txnflow.sources.tables import read_table
@@ -74,3 +76,15 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages that stand earlier in the corpus."""
     return remove_repeated_spans(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    items = read_table(spark, folder, "benchmark", ["item_id", "text"])
+    return rank_documents(read_table(spark, folder, "documents", ["doc_id", "text"]), items)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return pack_documents(docs, byte_pair_vocabulary(), with_ids=False)
