@@ -206,24 +206,25 @@ def test_generated_messages_decode_back(spark, small):
         assert bytes(r.value) == brute.encode_v1(g.asDict())
 
 
-def test_published_offsets_are_dense_per_partition(spark):
-    from txnflow.operators.topics import as_topic_rows
+def test_appended_messages_have_unique_rising_offsets(spark, tmp_path):
+    from txnflow.operators.topics import append_to_topics
 
-    # Messages made up for the test; one key value is repeated many times.
-    df = spark.createDataFrame([(i, bytes([i % 256])) for i in range(3000)], "draft_id bigint, value binary")
-    rows = as_topic_rows(df, "t", "draft_id", "draft_id", partitions=4).collect()
-    per_partition = collections.defaultdict(list)
-    for r in rows:
-        per_partition[r.partition].append(r.offset)
-    assert sum(len(v) for v in per_partition.values()) == 3000
-    for offsets in per_partition.values():
-        assert sorted(offsets) == list(range(len(offsets)))
+    root = str(tmp_path / "topics")
+    for part in range(2):
+        rows = spark.range(100 * part, 100 * part + 100, 1, 4).selectExpr(
+            "id as draft_id", "if(id % 10 = 0, 'rejects', 't') as topic", "encode(string(id), 'UTF-8') as value"
+        )
+        append_to_topics(rows, root)
+    stored = spark.read.parquet(root).collect()
+    assert len(stored) == 200 and len({(r.topic, r.offset) for r in stored}) == 200
+    assert all(r.key is None and int(bytes(r.value)) == r.draft_id for r in stored)
+    assert max(r.offset for r in stored if r.draft_id < 100) < min(r.offset for r in stored if r.draft_id >= 100)
 
 
 def test_sent_messages_are_read_back_from_their_topics(spark, small):
     version = producer_queries.writer_version(spark, small)
     out = producer_queries.publish_drafts(producer_queries.read_drafts(spark, small), version)
-    held = producer_queries.sent(out).collect()
+    held = producer_queries.sent(out).select(*out.columns).collect()
     assert sorted(map(repr, held)) == sorted(map(repr, out.collect()))
     assert {r.topic for r in held} == {"transactions", "transactions_fallback"}
     assert all((r.reason is not None) == (r.topic == "transactions_fallback") for r in held)

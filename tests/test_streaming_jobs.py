@@ -127,7 +127,7 @@ def test_backup_sets_bad_messages_aside(spark, odd):
     work = work_dir(spark, "backup-test")
     table = backup_queries.run_backup(spark, read_topic(spark, odd), topic_queries.subject_schemas(spark, odd), work, round_limit=5000)
     assert _rows(read_backup(spark, table).select(*BACKUP_COLS)) == _rows(topic_queries.backup_rows(spark, odd))
-    aside = read_quarantine(spark, f"{work}/quarantine")
+    aside = read_quarantine(spark, table)
     expected = topic_queries.quarantine_bad_frames(spark, odd)
     assert _rows(aside.select("partition", "offset", "problem", "value")) == _rows(expected)
     assert aside.filter("error IS NULL OR error = ''").count() == 0
@@ -191,7 +191,7 @@ def test_compaction_leaves_fewer_files_with_the_same_rows(spark, small):
     snapshot = tables.read_commits(spark, table, BACKUP_SCHEMA, partition_by=["ingestion_date"]).drop(tables.COMMIT_COLUMN)
     target = work_dir(spark, "compact-test")
     tables.compact(spark, snapshot, target, partition_by=["ingestion_date"])
-    after = glob.glob(target.replace("file:", "") + "/*/*.parquet")
+    after = glob.glob(target.replace("file:", "") + "/commits/*/*/*.parquet")
     assert 0 < len(after) < len(before)
     assert _rows(read_backup(spark, target).select(*BACKUP_COLS)) == _rows(topic_queries.backup_rows(spark, small))
 

@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
     """Paths of data files under ``path`` (names starting with ``_`` or ``.`` are skipped)."""
     fs, p, _ = _fs(spark, path)

@@ -66,6 +66,22 @@ def running_count(
     return rank_in_chunks(df, key, order, F.floor(time_millis / F.lit(chunk_millis)), out)
 
 
+def running_sums(df: DataFrame, keys: list[str], order: str, chunk: Column, columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` summed up to and including the row, in ``order`` within ``keys``.
+
+    Sums of a key are built per chunk and stitched, as in :func:`rank_in_chunks`;
+    ``chunk`` must not fall along the order. Rows of equal order get equal sums.
+    """
+    chunked = df.withColumn("_chunk", chunk.cast("bigint"))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    local = chunked.select("*", *[F.sum(c).over(inside).alias(f"_local_{c}") for c in columns])
+    totals = local.groupBy(*keys, "_chunk").agg(*[F.sum(c).alias(c) for c in columns])
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*keys, "_chunk", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_base_{c}") for c in columns])
+    joined = local.join(bases.hint("shuffle_hash"), [*keys, "_chunk"])
+    return joined.select(*df.columns, *[(F.col(f"_base_{c}") + F.col(f"_local_{c}")).alias(f"{c}_so_far") for c in columns])
+
+
 def top_keys(totals: DataFrame, k: int, key: str = "user_id", total: str = "total_transactions_count") -> DataFrame:
     """The ``k`` keys with the greatest totals, ties to the smaller key, ranked from 1."""
     top = totals.orderBy(F.col(total).desc(), F.col(key).asc()).limit(k)

@@ -19,6 +19,12 @@ def utc_day_of_millis(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int")).cast("string")
 
 
+def utc_date_of_millis(ms: Column) -> Column:
+    """UTC date of any epoch milliseconds; null outside the years 1 to 9999, which a date can't hold everywhere."""
+    days = F.floor(ms.cast("decimal(20,0)") / F.lit(86_400_000).cast("decimal(20,0)"))
+    return F.when(days.between(-719_162, 2_932_896), F.date_from_unix_date(days.cast("int")))
+
+
 def problem_counts(decoded: DataFrame) -> DataFrame:
     """Messages per failed check; every check gets a row, zero included."""
     counts = decoded.filter(F.col("problem").isNotNull()).groupBy("problem").agg(F.count(F.lit(1)).alias("messages"))
@@ -64,7 +70,8 @@ def lateness_by_date(good: DataFrame) -> DataFrame:
     event_ms = F.col("transaction_timestamp_millis")
     return good.groupBy("ingestion_date").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(send_ms - event_ms > WEEK_MILLIS, 1)).alias("late_messages"),
+        # Event times may be any long, so only the send time is moved.
+        F.count(F.when(event_ms < send_ms - WEEK_MILLIS, 1)).alias("late_messages"),
         F.count(F.when(event_ms > send_ms, 1)).alias("ahead_messages"),
     )
 

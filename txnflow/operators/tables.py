@@ -15,6 +15,7 @@ registration of a partitioned folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -28,31 +29,51 @@ def record_key(*cols: str) -> Column:
     return F.concat_ws("/", *[F.col(c).cast("string") for c in cols])
 
 
-def write_commit(
+def stage_commit(
     spark: SparkSession,
     table: str,
     name: str,
     rows: DataFrame,
     partition_by: list[str] | None = None,
     file_format: str = "parquet",
-) -> bool:
-    """Write ``rows`` as commit ``name`` of ``table``; False when that commit already exists.
+) -> str | None:
+    """Write the data of commit ``name``, which stays hidden until :func:`finish_commit`; None if it exists.
 
-    The data goes to ``commits/<name>-<attempt>``; the marker
-    ``_commits/<name>@<attempt>`` is written last, so a reader finds every
-    finished commit and its folder with one listing.
+    The data goes to ``commits/_commit=<name>-<attempt>``; returns the attempt.
     """
     if "@" in name or "/" in name:
         raise ValueError(f"commit name {name!r} may not contain '@' or '/'")
     if fs.glob_names(spark, f"{table}/_commits/{name}@*"):
-        return False
+        return None
     attempt = uuid.uuid4().hex[:8]
-    folder = f"{table}/commits/{name}-{attempt}"
     writer = rows.write.mode("errorifexists").format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
-    return fs.write_text_once(spark, f"{table}/_commits/{name}@{attempt}", "committed")
+    writer.save(f"{table}/commits/{COMMIT_COLUMN}={name}-{attempt}")
+    return attempt
+
+
+def finish_commit(spark: SparkSession, table: str, name: str, attempt: str, note: str = "committed") -> bool:
+    """Make a staged commit visible by its marker ``_commits/<name>@<attempt>``, which holds ``note``."""
+    return fs.write_text_once(spark, f"{table}/_commits/{name}@{attempt}", note)
+
+
+def write_commit(
+    spark: SparkSession,
+    table: str,
+    name: str,
+    rows: DataFrame,
+    partition_by: list[str] | None = None,
+    file_format: str = "parquet",
+    note: Callable[[], str] | None = None,
+) -> bool:
+    """Write ``rows`` as commit ``name`` of ``table``; False when that commit already exists.
+
+    The marker is written last, so a reader finds every finished commit and its
+    folder with one listing. ``note`` gives the marker's text once the data is written.
+    """
+    attempt = stage_commit(spark, table, name, rows, partition_by, file_format)
+    return attempt is not None and finish_commit(spark, table, name, attempt, note() if note else "committed")
 
 
 def committed_folders(spark: SparkSession, table: str) -> list[tuple[str, str]]:
@@ -61,7 +82,7 @@ def committed_folders(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     for marker in fs.list_names(spark, f"{table}/_commits"):
         name, _, attempt = marker.rpartition("@")
         if name:
-            out.append((name, f"{table}/commits/{name}-{attempt}"))
+            out.append((name, f"{table}/commits/{COMMIT_COLUMN}={name}-{attempt}"))
     return sorted(out)
 
 
@@ -71,28 +92,29 @@ def read_commits(
     schema: T.StructType,
     partition_by: list[str] | None = None,
     file_format: str = "parquet",
+    before: str | None = None,
 ) -> DataFrame:
-    """All rows of finished commits, with the commit name in ``_commit``.
+    """All rows of finished commits, with the commit name in ``_commit``; with ``before``, only of earlier commits.
 
-    Unpartitioned commits are read in one scan (the commit name comes from each
-    file's path); partitioned commits are read per commit, so compact tables
-    that have many commits.
+    All commits are read in one scan, in which the commit and the columns of
+    ``partition_by`` are folders, so filters on them skip files.
     """
-    folders = committed_folders(spark, table)
+    folders = [folder for name, folder in committed_folders(spark, table) if before is None or name < before]
     if not folders:
         return spark.createDataFrame([], schema).withColumn(COMMIT_COLUMN, F.lit(None).cast("string"))
-    if not partition_by:
-        df = spark.read.schema(schema).format(file_format).load([f for _, f in folders])
-        name_of = F.regexp_extract(F.col("_metadata.file_path"), r"/commits/([^/]+)-[0-9a-f]{8}/", 1)
-        return df.select(*schema.fieldNames(), name_of.alias(COMMIT_COLUMN))
-    out = None
-    for name, folder in folders:
-        part = (
-            spark.read.schema(schema).format(file_format).option("basePath", folder).load(folder)
-            .withColumn(COMMIT_COLUMN, F.lit(name))
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    columns = T.StructType([*schema.fields, T.StructField(COMMIT_COLUMN, T.StringType())])
+    rows = spark.read.schema(columns).format(file_format).option("basePath", f"{table}/commits").load(folders)
+    return rows.select(*schema.fieldNames(), F.regexp_replace(COMMIT_COLUMN, "-[0-9a-f]{8}$", "").alias(COMMIT_COLUMN))
+
+
+def read_newest_partitions(
+    spark: SparkSession, table: str, schema: T.StructType, partition: str, before: str | None = None
+) -> DataFrame:
+    """A table whose commits rewrite whole partitions: each partition's rows as its newest commit left them."""
+    rows = read_commits(spark, table, schema, [partition], before=before)
+    newest = rows.groupBy(partition).agg(F.max(COMMIT_COLUMN).alias("_newest"))
+    matched = (rows[partition] == newest[partition]) & (rows[COMMIT_COLUMN] == F.col("_newest"))
+    return rows.join(newest, matched, "left_semi").drop(COMMIT_COLUMN)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
@@ -108,17 +130,14 @@ def compact(
     target: str,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write ``source`` (a snapshot) into the new folder ``target`` with few, large files.
+    """Write ``source`` (a snapshot) as the base commit of the new table ``target``, in few, large files.
 
     ``rebalance`` lets AQE size the output partitions; with a partition column
     the rows of one value land together, so each date gets few files.
     """
     cols = partition_by or []
     shaped = source.hint("rebalance", *cols) if cols else source.hint("rebalance")
-    writer = shaped.write.mode("errorifexists")
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(target)
+    write_commit(spark, target, "base", shaped, partition_by)
 
 
 def register_table(

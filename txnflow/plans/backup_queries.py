@@ -3,19 +3,35 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from txnflow.operators import tables
 from txnflow.operators.messages import good_messages
+from txnflow.operators.restore import write_restored_topic
 from txnflow.plans.topic_queries import BACKUP_COLUMNS, subject_schemas
 from txnflow.session import work_dir
 from txnflow.sources.tables import read_table, read_topic
-from txnflow.sources.topic_log import before_positions, from_positions, read_topic_log, write_topic_log
-from txnflow.streaming.backup_job import BACKUP_SCHEMA, backup_writers, partition_text, read_backup
-from txnflow.streaming.runner import run_all_to_end, stop_after_rounds
-
-ROUND_LIMIT = 1000
+from txnflow.sources.topic_log import before_positions, from_positions
+from txnflow.streaming.backup_job import (
+    BACKUP_SCHEMA,
+    PARTITIONS,
+    ROUND_LIMIT,
+    STORED_SCHEMA,
+    BackupRounds,
+    WaitingClock,
+    back_up,
+    partition_text,
+    read_backup,
+    read_backup_log,
+)
+
+#: Round size of jobs whose result is the table, not how it was filled.
+LARGE_ROUND = 10_000_000
+
+#: Replays of a stored topic start here, on a clock that moves only while the job waits.
+REPLAY_START = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 
 def run_backup(
@@ -29,23 +45,12 @@ def run_backup(
     """Back up ``topic`` from its earliest message in rounds of at most ``round_limit``; returns the table path.
 
     With ``stop_after`` the job is stopped once that many rounds are committed
-    and then started again on the same checkpoint, as after a planned stop.
+    and then started again, as after a planned stop.
     """
-    log = f"{work}/topic-log"
-    write_topic_log(topic, log, max_records=round_limit)
-    table, quarantine, checkpoint = f"{work}/backup", f"{work}/quarantine", f"{work}/checkpoint"
-
-    def writers():
-        return backup_writers(read_topic_log(spark, log, files_per_round=1), schemas, table, quarantine, checkpoint)
-
+    table = f"{work}/backup"
     if stop_after:
-        t, b = writers()
-        q_table = t.trigger(processingTime="0 seconds").start()
-        q_bad = b.trigger(processingTime="0 seconds").start()
-        stop_after_rounds(q_table, stop_after)
-        stop_after_rounds(q_bad, stop_after)
-    t, b = writers()
-    run_all_to_end([t, b])
+        back_up(BackupRounds(table, schemas, clock=WaitingClock(REPLAY_START)), topic, round_limit, stop_after)
+    back_up(BackupRounds(table, schemas, clock=WaitingClock(REPLAY_START)), topic, round_limit)
     return table
 
 
@@ -61,9 +66,14 @@ def resume_backup(spark: SparkSession, folder: str) -> DataFrame:
     return read_backup(spark, _backup(spark, folder, stop_after=2)).select(*BACKUP_COLUMNS)
 
 
+def backup_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of the backup's rounds: when each started and what became of its messages."""
+    return read_backup_log(spark, _backup(spark, folder)).drop("next_offsets")
+
+
 def backup_date_slice(spark: SparkSession, folder: str, date: str = "2026-03-15") -> DataFrame:
     """One ingestion date of the backup; the filter prunes to that date's folder."""
-    table = read_backup(spark, _backup(spark, folder))
+    table = read_backup(spark, _backup(spark, folder, round_limit=LARGE_ROUND))
     return table.filter(F.col("ingestion_date") == date).select(*BACKUP_COLUMNS)
 
 
@@ -75,10 +85,22 @@ def register_backup_table(spark: SparkSession, folder: str, name: str | None = N
     """
     work = work_dir(spark, "backup")
     name = name or f"txn_backup_{uuid.uuid4().hex[:8]}"
-    tables.register_table(spark, name, f"{work}/backup", BACKUP_SCHEMA, ["ingestion_date"])
-    run_backup(spark, read_topic(spark, folder), subject_schemas(spark, folder), work)
+    columns = T.StructType([*STORED_SCHEMA.fields, T.StructField(tables.COMMIT_COLUMN, T.StringType())])
+    tables.register_table(spark, name, f"{work}/backup/commits", columns, [tables.COMMIT_COLUMN, *PARTITIONS])
+    run_backup(spark, read_topic(spark, folder), subject_schemas(spark, folder), work, round_limit=LARGE_ROUND)
     spark.catalog.recoverPartitions(name)
-    return spark.table(name).groupBy(partition_text("ingestion_date")).agg(F.count(F.lit(1)).alias("transactions"))
+    rows = spark.table(name).where("not set_aside")
+    return rows.groupBy(partition_text("ingestion_date")).agg(F.count(F.lit(1)).alias("transactions"))
+
+
+def restore_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the lost topic from its backup, and move the feature job's saved positions along."""
+    table = _backup(spark, folder, round_limit=LARGE_ROUND)
+    latest = subject_schemas(spark, folder).latest
+    work = work_dir(spark, "restored-topic")
+    positions = read_table(spark, folder, "resume_offsets")
+    write_restored_topic(read_backup(spark, table), latest, positions, work)
+    return spark.read.parquet(f"{work}/messages").select("partition", "old_offset", F.col("offset").alias("new_offset"), "value", "consumed")
 
 
 def _base_and_delta(spark: SparkSession, folder: str) -> str:

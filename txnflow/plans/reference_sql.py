@@ -620,3 +620,46 @@ SELECT d."partition", d."offset", d.schema_id, d.user_id, d.transaction_timestam
        d.counterpart_id, d.ingestion_date, d.channel, r.error
 FROM decoded d JOIN reasons r ON r."partition" = d."partition" AND r."offset" = d."offset"
 """
+
+# Copies of the same bytes are one transaction.
+DAILY_SPEND = GOOD_MESSAGES + """,
+once AS (
+  SELECT DISTINCT t.value, g.user_id, g.transaction_timestamp_millis AS ms, g.currency, g.amount
+  FROM good g JOIN txn_topic t ON t."partition" = g."partition" AND t."offset" = g."offset"
+)
+SELECT user_id, DATE '1970-01-01' + floor(ms / 86400000.0)::INTEGER AS event_date, currency, count(*)::BIGINT AS transactions,
+       coalesce(sum(amount) FILTER (WHERE amount > 0 AND NOT isnan(amount)), 0) AS paid,
+       coalesce(-sum(amount) FILTER (WHERE amount < 0), 0) AS refunded
+FROM once GROUP BY ALL
+"""
+
+FEATURES_AT_EVENT_TIME = GOOD_MESSAGES + """
+SELECT "partition", "offset", user_id, transaction_timestamp_millis,
+       count(*) OVER (PARTITION BY user_id ORDER BY transaction_timestamp_millis
+                      RANGE BETWEEN 604800000 PRECEDING AND CURRENT ROW)::BIGINT AS transactions_7d,
+       sum(CASE WHEN amount > 0 AND NOT isnan(amount) THEN amount ELSE 0 END)
+         OVER (PARTITION BY user_id, currency ORDER BY transaction_timestamp_millis
+               RANGE BETWEEN 604800000 PRECEDING AND CURRENT ROW) AS spent_7d,
+       min(transaction_timestamp_millis) OVER (PARTITION BY user_id, counterpart_id) = transaction_timestamp_millis AS new_counterpart
+FROM good
+"""
+
+AMOUNT_DRIFT = GOOD_MESSAGES + """,
+sent AS (
+  SELECT epoch_us("timestamp") // 86400000000 AS day, currency, amount::FLOAT AS amount FROM good WHERE NOT isnan(amount)
+),
+compared AS (
+  SELECT d.day, d.currency, s.amount, (s.day = d.day)::INTEGER AS own
+  FROM (SELECT DISTINCT day, currency FROM sent) d JOIN sent s ON s.currency = d.currency AND s.day BETWEEN d.day - 7 AND d.day
+),
+shares AS (
+  SELECT day, currency, sum(own) OVER up_to AS own, sum(1 - own) OVER up_to AS earlier,
+         sum(own) OVER whole AS amounts, sum(1 - own) OVER whole AS earlier_amounts
+  FROM compared
+  WINDOW up_to AS (PARTITION BY day, currency ORDER BY amount RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         whole AS (PARTITION BY day, currency)
+)
+SELECT strftime(DATE '1970-01-01' + day::INTEGER, '%Y-%m-%d') AS send_day, currency, amounts::BIGINT AS amounts,
+       earlier_amounts::BIGINT AS earlier_amounts, max(abs(own / amounts - earlier / earlier_amounts)) AS drift
+FROM shares WHERE earlier_amounts > 0 GROUP BY ALL
+"""

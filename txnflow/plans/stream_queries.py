@@ -12,8 +12,8 @@ from txnflow.operators.validate import validate_json
 from txnflow.plans.producer_queries import DEAD_LETTER_TOPIC, MAIN_TOPIC, route_checked, writer_version
 from txnflow.plans.topic_queries import subject_schemas
 from txnflow.session import work_dir
-from txnflow.sources.tables import read_drafts, read_topic
-from txnflow.sources.topic_log import read_topic_log, write_topic_log
+from txnflow.sources.tables import read_drafts, table_path
+from txnflow.sources.topic_log import stream_stored_topic
 from txnflow.streaming.feature_job import run_label
 from txnflow.streaming.runner import run_to_end, stop_after_rounds
 
@@ -52,18 +52,15 @@ class TotalsSink:
         tables.write_commit(batch.sparkSession, self.table, f"{self.run}-{round_id:012d}", batch)
 
 
-def stream_transactions_per_user(spark: SparkSession, folder: str, files_per_round: int = 64) -> DataFrame:
+def stream_transactions_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user totals kept by a streaming aggregation in update mode.
 
     Each round emits only the users whose total changed; the keyed table keeps
     the last emitted total per user.
     """
     work = work_dir(spark, "totals")
-    log = f"{work}/topic-log"
-    write_topic_log(read_topic(spark, folder), log)
-    decoded = decode_messages(
-        read_topic_log(spark, log, files_per_round), subject_schemas(spark, folder), ("partition",), fields=("user_id",)
-    )
+    stream = stream_stored_topic(spark, table_path(folder, "txn_topic"))
+    decoded = decode_messages(stream, subject_schemas(spark, folder), ("partition",), fields=("user_id",))
     totals = (
         decoded.filter(F.col("problem").isNull())
         .groupBy(F.col("user_id").cast("int").alias("user_id"))
@@ -101,7 +98,9 @@ def publish_stream(drafts_stream: DataFrame, version) -> DataFrame:
     return route_checked(checked, version, MAIN_TOPIC, DEAD_LETTER_TOPIC)
 
 
-def stream_publish_drafts(spark: SparkSession, folder: str, first_run_rounds: int = 1) -> DataFrame:
+def stream_publish_drafts(
+    spark: SparkSession, folder: str, first_run_rounds: int = 1, files_per_round: int = 16
+) -> DataFrame:
     """Publish drafts arriving as a stream; stop after some rounds, restart, read what was sent.
 
     The topic here is a folder written by Spark's file sink, which commits each
@@ -114,7 +113,7 @@ def stream_publish_drafts(spark: SparkSession, folder: str, first_run_rounds: in
     out, checkpoint = f"{work}/published", f"{work}/checkpoint"
 
     def writer():
-        stream = spark.readStream.schema(DRAFTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(log)
+        stream = spark.readStream.schema(DRAFTS_SCHEMA).option("maxFilesPerTrigger", files_per_round).parquet(log)
         return (
             publish_stream(stream, version)
             .writeStream.format("parquet")

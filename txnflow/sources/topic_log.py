@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from txnflow.functions import fs
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -49,6 +51,28 @@ def read_topic_log(spark: SparkSession, path: str, files_per_round: int | None =
     return reader.parquet(path)
 
 
+def stream_stored_topic(
+    spark: SparkSession, path: str, topic_name: str = "transactions", files_per_round: int | None = None
+) -> DataFrame:
+    """Stream the messages of a topic from the file or folder where they are stored, without a copy.
+
+    Messages that are appended to the folder later arrive as well.
+    """
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if files_per_round:
+        reader = reader.option("maxFilesPerTrigger", files_per_round)
+    if fs.is_file(spark, path):
+        # Only folders can be streamed, so a single file is picked from its folder.
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path).where(F.col("topic") == topic_name)
+
+
+def next_offsets(messages: DataFrame) -> DataFrame:
+    """(partition, next): the offset behind the last message of every partition."""
+    return messages.groupBy("partition").agg((F.max("offset") + 1).alias("next"))
+
+
 def read_kafka(
     spark: SparkSession,
     servers: str,

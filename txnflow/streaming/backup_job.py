@@ -1,22 +1,36 @@
-"""The streaming backup job: every good message into a table partitioned by ingestion date.
+"""The backup job: every good message into a table partitioned by ingestion date.
 
-    topic (earliest) -> rounds of at most N messages -> decode by writer schema
+    topic (earliest) -> rounds of at most N messages, at least T apart -> decode by writer schema
         -> read as the latest version -> record key -> Parquet, ingestion_date=YYYY-MM-DD/
-        -> bad messages -> quarantine folder with partition, offset and reason
+        -> bad messages beside them, with partition, offset and reason
 
-Both outputs use Spark's file sink, which records every finished round in its
-own log under the checkpoint: a restart continues after the last finished
-round, and readers see only files of finished rounds.
+A round decodes its messages once and is one commit: good rows, bad messages and
+the log entry become visible together. The log also holds the positions that each
+round took, so a restart goes on behind the last finished round, also if the topic
+has grown meanwhile. A stored topic is read where it lies, by position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+import json
+import time
+from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from txnflow.functions import fs
+from txnflow.operators import tables
+from txnflow.operators.counts import rank_in_chunks
 from txnflow.operators.messages import decode_messages, read_as
 from txnflow.operators.registry import SubjectSchemas
 from txnflow.operators.tables import record_key
+from txnflow.sources.topic_log import next_offsets
+
+ROUND_LIMIT = 1_000
+INTERVAL_SECONDS = 300
 
 BACKUP_SCHEMA = T.StructType(
     [
@@ -32,77 +46,178 @@ BACKUP_SCHEMA = T.StructType(
         T.StructField("ingestion_date", T.StringType()),
     ]
 )
-QUARANTINE_SCHEMA = T.StructType(
+QUARANTINE_COLUMNS = ("partition", "offset", "problem", "error", "value")
+#: What a commit holds: backup rows, and messages set aside with their reason and bytes.
+STORED_SCHEMA = T.StructType(
     [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
+        *BACKUP_SCHEMA.fields,
         T.StructField("problem", T.StringType()),
         T.StructField("error", T.StringType()),
         T.StructField("value", T.BinaryType()),
+        T.StructField("set_aside", T.BooleanType()),
     ]
 )
+PARTITIONS = ["set_aside", "ingestion_date"]
+LOG_SCHEMA = "round long, started_at timestamp, messages long, saved long, set_aside long, next_offsets map<string, long>"
 
 
-def backup_streams(topic_stream: DataFrame, schemas: SubjectSchemas) -> tuple[DataFrame, DataFrame]:
-    """(good rows as the latest version with record keys, bad messages with reasons).
+class SystemClock:
+    """The real time; waiting takes it."""
 
-    The two run as separate queries; the quarantine side checks every body in
-    full but keeps no decoded fields, only the reason and the raw bytes.
-    """
-    decoded = decode_messages(topic_stream, schemas, ("topic", "partition", "offset"))
-    good = decoded.filter(F.col("problem").isNull())
-    rows = good.select(
-        record_key("topic", "partition", "offset").alias("record_key"),
+    def now(self) -> datetime:
+        return datetime.now(timezone.utc)
+
+    def wait_until(self, moment: datetime) -> None:
+        time.sleep(max(0.0, (moment - self.now()).total_seconds()))
+
+
+class WaitingClock:
+    """A clock that moves only while somebody waits, for replays that need not take real time."""
+
+    def __init__(self, start: datetime):
+        self._now = start
+
+    def now(self) -> datetime:
+        return self._now
+
+    def wait_until(self, moment: datetime) -> None:
+        self._now = max(self._now, moment)
+
+
+def decoded_for_backup(messages: DataFrame, schemas: SubjectSchemas) -> DataFrame:
+    """All messages as stored: good ones as the latest version with a record key, others with reason and bytes."""
+    decoded = decode_messages(messages, schemas, ("topic", "partition", "offset"), keep_value=True)
+    bad = F.col("problem").isNotNull()
+    rows = decoded.select(
+        F.when(~bad, record_key("topic", "partition", "offset")).alias("record_key"),
         "partition",
         "offset",
-        *read_as(good, schemas),
-    ).select(*[f.name for f in BACKUP_SCHEMA.fields])
-    checked = decode_messages(topic_stream, schemas, ("partition", "offset"), keep_value=True, fields=())
-    bad = checked.filter(F.col("problem").isNotNull()).select("partition", "offset", "problem", "error", "value")
-    return rows, bad
-
-
-def backup_writers(
-    topic_stream: DataFrame,
-    schemas: SubjectSchemas,
-    table: str,
-    quarantine: str,
-    checkpoint: str,
-):
-    """Stream writers for the table and the quarantine (triggers are set by the caller)."""
-    rows, bad = backup_streams(topic_stream, schemas)
-    table_writer = (
-        rows.writeStream.format("parquet")
-        .partitionBy("ingestion_date")
-        .option("checkpointLocation", f"{checkpoint}/table")
-        .option("path", table)
+        *read_as(decoded, schemas),
+        "problem",
+        "error",
+        F.when(bad, F.col("value")).alias("value"),
+        bad.alias("set_aside"),
     )
-    bad_writer = (
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .option("path", quarantine)
+    return rows.select(*STORED_SCHEMA.names)
+
+
+def positions_in_rounds(topic: DataFrame, limit: int) -> Iterator[list[tuple[int, int, int]]]:
+    """The positions of each round as (partition, first offset, last offset), in order.
+
+    Every round has ``limit`` messages, the last one what is left. Offsets may have gaps.
+    """
+    placed = topic.select("partition", "offset")
+    ranked = rank_in_chunks(placed, "partition", ["offset"], F.shiftright("offset", 16), out="place")
+    sizes = placed.groupBy("partition").agg(F.count("*").alias("size"))
+    # One row per topic partition.
+    before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("partition", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    number = F.floor((F.col("base") + F.col("place") - 1) / F.lit(limit))
+    ranges = (
+        ranked.join(F.broadcast(bases), "partition")
+        .groupBy(number.alias("round"), "partition")
+        .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+        .groupBy("round")
+        .agg(F.sort_array(F.collect_list(F.struct("partition", "first", "last"))).alias("ranges"))
+        .orderBy("round")
     )
-    return table_writer, bad_writer
+    for row in ranges.toLocalIterator():
+        yield [(r["partition"], r["first"], r["last"]) for r in row["ranges"]]
 
 
-def partition_text(name: str) -> Column:
-    """A text partition column that is never null: Spark reads the folder of empty text back as null."""
-    return F.coalesce(F.col(name), F.lit("")).alias(name)
+def _within(ranges: list[tuple[int, int, int]]) -> Column:
+    parts = [(F.col("partition") == p) & F.col("offset").between(first, last) for p, first, last in ranges]
+    return reduce(lambda a, b: a | b, parts)
+
+
+class BackupRounds:
+    """Commits rounds of messages to ``table``, no sooner than ``interval`` seconds after each other.
+
+    Also a ``foreachBatch`` function, for topics that Spark streams itself.
+    """
+
+    def __init__(self, table: str, schemas: SubjectSchemas, interval: float = INTERVAL_SECONDS, clock=None):
+        self.table, self.schemas = table, schemas
+        self.interval, self.clock = timedelta(seconds=interval), clock or SystemClock()
+        self._last_start: datetime | None = None
+
+    def __call__(self, messages: DataFrame, batch_id: int | None = None, ends: dict[int, int] | None = None) -> None:
+        """Commit one round; ``ends`` are the next offsets behind it, if the caller knows them."""
+        spark = messages.sparkSession
+        done = tables.committed_folders(spark, self.table)
+        number = len(done) + 1 if batch_id is None else batch_id + 1
+        name = f"{number:012d}"
+        if any(name == known for known, _ in done):
+            return
+        if self._last_start is None and done:
+            self._last_start = read_backup_log(spark, self.table).agg(F.max(F.unix_micros("started_at"))).first()[0]
+            self._last_start = datetime.fromtimestamp(self._last_start / 1e6, timezone.utc)
+        if self._last_start is not None:
+            self.clock.wait_until(self._last_start + self.interval)
+        started = self._last_start = self.clock.now()
+        seen = Observation()
+        if ends is None:
+            ends = {r["partition"]: r["next"] for r in next_offsets(messages).collect()}
+        if not ends:
+            return
+        rows = decoded_for_backup(messages, self.schemas).observe(
+            seen, F.count(F.lit(1)).alias("messages"), F.count_if("set_aside").alias("set_aside")
+        )
+
+        def entry() -> str:
+            counts = seen.get
+            return json.dumps(
+                {
+                    "round": number,
+                    "started_at": started.isoformat(),
+                    "messages": counts["messages"],
+                    "saved": counts["messages"] - counts["set_aside"],
+                    "set_aside": counts["set_aside"],
+                    "next_offsets": {str(p): offset for p, offset in sorted(ends.items())},
+                }
+            )
+
+        tables.write_commit(spark, self.table, name, rows, partition_by=PARTITIONS, note=entry)
+
+
+def back_up(rounds: BackupRounds, topic: DataFrame, limit: int = ROUND_LIMIT, stop_after: int | None = None) -> None:
+    """Back up all messages of a stored topic that no earlier round took; with ``stop_after`` only so many rounds."""
+    log = read_backup_log(topic.sparkSession, rounds.table).select(F.explode("next_offsets").alias("partition", "next"))
+    taken = log.groupBy(F.col("partition").cast("int").alias("partition")).agg(F.max("next").alias("next"))
+    rest = topic.join(F.broadcast(taken), "partition", "left").where("next is null or offset >= next")
+    for number, ranges in enumerate(positions_in_rounds(rest, limit)):
+        if number == stop_after:
+            return
+        rounds(topic.where(_within(ranges)), ends={partition: last + 1 for partition, _, last in ranges})
 
 
 def start_continuous_backup(
-    topic_stream: DataFrame, schemas: SubjectSchemas, table: str, quarantine: str, checkpoint: str, interval: str = "300 seconds"
-) -> list[StreamingQuery]:
-    """Keep backing up new messages, in rounds that start at least ``interval`` apart, until stopped."""
-    writers = backup_writers(topic_stream, schemas, table, quarantine, checkpoint)
-    return [writer.trigger(processingTime=interval).start() for writer in writers]
+    topic_stream: DataFrame, rounds: BackupRounds, checkpoint: str, interval: str = f"{INTERVAL_SECONDS} seconds"
+) -> StreamingQuery:
+    """Keep backing up the messages of a stream until stopped; the source limits the size of a round."""
+    writer = topic_stream.writeStream.foreachBatch(rounds).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=interval).start()
+
+
+def read_backup_log(spark: SparkSession, table: str) -> DataFrame:
+    """One row per committed round: when it started, what it took, saved and set aside, and where it ended."""
+    if not fs.exists(spark, f"{table}/_commits"):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).json(f"{table}/_commits")
+
+
+def partition_text(name: str) -> Column:
+    """A text partition column that is never null: Spark reads the folder of empty text back as null."""
+    return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
 def read_backup(spark: SparkSession, table: str) -> DataFrame:
     """The backup table; ``ingestion_date`` stays text (partition values are not parsed)."""
-    rows = spark.read.schema(BACKUP_SCHEMA).parquet(table)
+    stored = tables.read_commits(spark, table, STORED_SCHEMA, PARTITIONS)
+    rows = stored.where("set_aside is null or not set_aside").select(*BACKUP_SCHEMA.names)
     return rows.withColumn("ingestion_date", partition_text("ingestion_date"))
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Messages that the backup set aside, with the reason."""
+    return tables.read_commits(spark, table, STORED_SCHEMA, PARTITIONS).where("set_aside").select(*QUARANTINE_COLUMNS)

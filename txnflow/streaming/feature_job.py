@@ -4,7 +4,9 @@
         -> foreachBatch: console preview, history files by UTC processing day,
            serving table (upsert by user, last write wins)
 
-Every sink is idempotent per round so a round replayed after a failure changes
+Each round is audited before it counts: the sinks first stage what they received,
+and if one of them received fewer rows than the changelog has, the round fails and
+is repeated. Every sink is idempotent per round, so a round replayed after a failure changes
 nothing: history files get names fixed by (run, round, task), a file that
 exists is never written again and a delivered round is marked and skipped;
 serving changes are one commit per round.  The processing day
@@ -17,17 +19,18 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from txnflow.functions import fs
 from txnflow.operators import tables
 from txnflow.operators.messages import decode_messages
 from txnflow.operators.registry import SubjectSchemas
 from txnflow.operators.reports import utc_day
+from txnflow.sources.topic_log import TOPIC_SCHEMA, from_positions, next_offsets, stream_stored_topic
 from txnflow.streaming.running_count import ROCKSDB_PROVIDER, running_count_stream
 from txnflow.streaming.runner import with_conf
 
@@ -48,6 +51,14 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose between two sinks to exercise recovery."""
 
 
+class LostRows(RuntimeError):
+    """A sink received fewer rows than the round's changelog has."""
+
+    def __init__(self, round_id: int, lost: dict[str, int]):
+        self.round_id, self.lost = round_id, lost
+        super().__init__(f"round {round_id} lost rows: " + ", ".join(f"{n} in {sink}" for sink, n in lost.items()))
+
+
 def _print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
@@ -63,7 +74,12 @@ def print_changelog(batch: DataFrame) -> None:
 
 @dataclass
 class FeatureSinks:
-    """``foreachBatch`` fan-out of the changelog to console, history and serving table."""
+    """``foreachBatch`` fan-out of the changelog to console, history and serving table.
+
+    ``progress_path`` adds a table of how many messages each label brought per
+    round. ``on_the_way`` may change what a sink gets (sink, round, rows), which
+    shows that the audit works.
+    """
 
     history_path: str | None
     serving_path: str | None
@@ -73,33 +89,55 @@ class FeatureSinks:
     console: bool = True
     fail_once_at_round: int | None = None
     fail_marker: str | None = None
+    progress_path: str | None = None
+    on_the_way: Callable[[str, int, DataFrame], DataFrame] | None = None
 
     def __call__(self, batch: DataFrame, round_id: int) -> None:
         spark = batch.sparkSession
+        name = f"{self.run}-{round_id:012d}"
         batch.persist()
         try:
+            received: dict[str, Observation] = {}
+
+            def sent_to(sink: str) -> DataFrame:
+                rows = self.on_the_way(sink, round_id, batch) if self.on_the_way else batch
+                received[sink] = Observation()
+                return rows.observe(received[sink], F.count(F.lit(1)).alias("rows"))
+
+            changes = batch.count()
             if self.console:
-                print_changelog(batch)
-            if self.history_path:
-                self._history(spark, batch, round_id)
+                print_changelog(sent_to("console"))
+            history = self._staged_history(spark, sent_to("history"), name) if self.history_path else None
+            serving = self._staged_serving(spark, sent_to("serving"), name) if self.serving_path else None
+            # A sink that holds the round already, from before a failure, received nothing now.
+            skipped = {sink for sink, staged in (("history", history), ("serving", serving)) if staged is None}
+            lost = {sink: changes - seen.get.get("rows", 0) for sink, seen in received.items() if sink not in skipped}
+            lost = {sink: rows for sink, rows in lost.items() if rows}
+            if lost:
+                raise LostRows(round_id, lost)
+            if history:
+                self._publish_history(spark, history, name)
             if self.fail_once_at_round is not None and round_id >= self.fail_once_at_round and self.fail_marker:
                 if fs.write_text_once(spark, self.fail_marker, f"failed at round {round_id}"):
                     raise InjectedFailure(f"injected failure after the history write of round {round_id}")
-            if self.serving_path:
-                latest = batch.groupBy("user_id").agg(F.max("total_transactions_count").alias("total_transactions_count"))
-                tables.write_commit(
-                    spark,
-                    self.serving_path,
-                    f"{self.run}-{round_id:012d}",
-                    latest.select(
-                        F.col("user_id").cast("bigint").alias("user_id"),
-                        F.col("total_transactions_count").cast("int").alias("total_transactions_count"),
-                    ),
-                )
+            if serving:
+                tables.finish_commit(spark, self.serving_path, name, serving)
+            if self.progress_path:
+                per_label = batch.groupBy("label").agg(F.count("*").alias("messages"))
+                tables.write_commit(spark, self.progress_path, name, per_label)
         finally:
             batch.unpersist()
 
-    def _history(self, spark: SparkSession, batch: DataFrame, round_id: int) -> None:
+    def _staged_serving(self, spark: SparkSession, batch: DataFrame, name: str) -> str | None:
+        latest = batch.groupBy("user_id").agg(F.max("total_transactions_count").alias("total_transactions_count"))
+        rows = latest.select(
+            F.col("user_id").cast("bigint").alias("user_id"),
+            F.col("total_transactions_count").cast("int").alias("total_transactions_count"),
+        )
+        return tables.stage_commit(spark, self.serving_path, name, rows)
+
+    def _staged_history(self, spark: SparkSession, batch: DataFrame, name: str) -> str | None:
+        """Write the round's history out of readers' sight; None if it was delivered before."""
         # Rows are unique by (user, count): hashing both spreads a hot user over all writer
         # tasks and gives every task the same rows when a round is replayed.
         rows = batch.select(
@@ -110,27 +148,29 @@ class FeatureSinks:
         # In this order a replayed task cuts its files at the same rows.
         rows = rows.sortWithinPartitions("bucket_date", "userId", "totalTransactionsCount")
         if self.history_format == "parquet":
-            tables.write_commit(
-                spark, self.history_path, f"{self.run}-{round_id:012d}", rows, partition_by=["bucket_date"]
-            )
-            return
-        delivered = f"{self.history_path}/_rounds/{self.run}-{round_id:012d}"
-        if fs.exists(spark, delivered):
-            return
-        staging = f"{self.history_path}/_staging/{self.run}-{round_id}-{uuid.uuid4().hex[:8]}"
+            return tables.stage_commit(spark, self.history_path, name, rows, partition_by=["bucket_date"])
+        if fs.exists(spark, f"{self.history_path}/_rounds/{name}"):
+            return None
+        staging = f"{self.history_path}/_staging/{name}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy("bucket_date").format(AVRO_FORMAT).save(staging)
-        for path in fs.list_files(spark, staging):
+        return staging
+
+    def _publish_history(self, spark: SparkSession, staged: str, name: str) -> None:
+        if self.history_format == "parquet":
+            tables.finish_commit(spark, self.history_path, name, staged)
+            return
+        for path in fs.list_files(spark, staged):
             bucket = re.search(r"bucket_date=([^/]+)/", path)
             task = re.search(r"part-(\d+).*?[.]c(\d+)", path)
             if not bucket or not task:
                 raise RuntimeError(f"unexpected history file {path}")
             # A task writes several files where Spark limits the rows of one.
             part = f"{int(task.group(1)):05d}-{int(task.group(2)):05d}"
-            target = f"{self.history_path}/bucket_date={bucket.group(1)}/transactions-{self.run}-{round_id:012d}-{part}.avro"
+            target = f"{self.history_path}/bucket_date={bucket.group(1)}/transactions-{name}-{part}.avro"
             if not fs.rename(spark, path, target) and not fs.exists(spark, target):
                 raise RuntimeError(f"could not move {path} to {target}")
-        fs.delete_own(spark, staging)
-        fs.write_text_once(spark, delivered, "delivered")
+        fs.delete_own(spark, staged)
+        fs.write_text_once(spark, f"{self.history_path}/_rounds/{name}", "delivered")
 
 
 def run_label(spark: SparkSession, checkpoint: str) -> str:
@@ -146,16 +186,38 @@ def run_label(spark: SparkSession, checkpoint: str) -> str:
     return fs.read_text(spark, path).strip()
 
 
+def start_positions(spark: SparkSession, stored_topic: str, checkpoint: str, topic_name: str = "transactions") -> DataFrame:
+    """Where the job that owns ``checkpoint`` begins: behind the last message that the topic held at its first start.
+
+    The positions are found once and kept beside the checkpoint, so a restart
+    misses nothing that arrived meanwhile.
+    """
+    kept = f"{checkpoint}-start"
+    schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("next_offset", T.LongType())])
+    if not tables.committed_folders(spark, kept):
+        held = spark.read.schema(TOPIC_SCHEMA).parquet(stored_topic).where(F.col("topic") == topic_name)
+        tables.write_commit(spark, kept, "start", next_offsets(held).select("partition", F.col("next").alias("next_offset")))
+    return tables.read_commits(spark, kept, schema).select(F.lit(topic_name).alias("topic"), "partition", "next_offset")
+
+
 def changelog(
     topic_stream: DataFrame,
     schemas: SubjectSchemas,
     initial_counts: DataFrame | None = None,
+    message_clock: bool = False,
 ) -> DataFrame:
-    """Streaming changelog with the processing day: ``user_id, total_transactions_count, bucket_date``."""
-    decoded = decode_messages(topic_stream, schemas, ("partition",), fields=("user_id",))
-    good = decoded.filter(F.col("problem").isNull()).select(F.col("user_id").cast("int").alias("user_id"))
+    """Streaming changelog with the processing day: ``user_id, total_transactions_count, label, bucket_date``.
+
+    The label is the message's partition. With ``message_clock`` every message
+    is processed at its own timestamp: the label is that day, and so is the
+    processing day. A user's counts then rise from day to day, given that each
+    round holds whole days.
+    """
+    decoded = decode_messages(topic_stream, schemas, ("partition", "timestamp"), fields=("user_id",))
+    label = utc_day(F.col("timestamp")) if message_clock else F.col("partition").cast("string")
+    good = decoded.filter(F.col("problem").isNull()).select(F.col("user_id").cast("int").alias("user_id"), label.alias("label"))
     counted = running_count_stream(good, initial_counts)
-    return counted.withColumn("bucket_date", utc_day(F.current_timestamp()))
+    return counted.withColumn("bucket_date", F.col("label") if message_clock else utc_day(F.current_timestamp()))
 
 
 def start_feature_job(
@@ -168,6 +230,7 @@ def start_feature_job(
     available_now: bool = True,
     interval: str = "60 seconds",
     state_partitions: int | None = None,
+    message_clock: bool = False,
 ):
     """Start the job; ``checkpoint`` holds offsets and per-user state (RocksDB).
 
@@ -175,7 +238,7 @@ def start_feature_job(
     session's shuffle partitions).  The number is fixed by the checkpoint's
     first start, so size it for the largest expected number of users then.
     """
-    stream = changelog(topic_stream, schemas, initial_counts)
+    stream = changelog(topic_stream, schemas, initial_counts, message_clock)
     writer = stream.writeStream.foreachBatch(sinks).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
@@ -184,6 +247,36 @@ def start_feature_job(
     return with_conf(spark, settings, writer.start)
 
 
+def start_on_live_topic(spark: SparkSession, stored_topic: str, schemas: SubjectSchemas, work: str, available_now: bool = True):
+    """Start the job, or start it again, on a topic that still grows; all it keeps lies under ``work``.
+
+    It takes every message that arrives behind the topic's end at the first start.
+    """
+    checkpoint = f"{work}/checkpoint"
+    positions = start_positions(spark, stored_topic, checkpoint)
+    create_serving_table(spark, f"{work}/serving", None)
+    sinks = FeatureSinks(
+        f"{work}/history", f"{work}/serving", run=run_label(spark, checkpoint), progress_path=f"{work}/progress"
+    )
+    stream = from_positions(stream_stored_topic(spark, stored_topic), positions)
+    return start_feature_job(spark, stream, schemas, checkpoint, sinks, available_now=available_now, interval="0 seconds")
+
+
+def first_start_report(spark: SparkSession, stored_topic: str, work: str) -> DataFrame:
+    """Per topic partition: where the job of :func:`start_on_live_topic` began, where the topic ends, and what was counted."""
+    schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("messages", T.LongType())])
+    progress = tables.read_commits(spark, f"{work}/progress", schema)
+    counted = progress.groupBy(F.col("label").cast("int").alias("partition")).agg(F.sum("messages").alias("counted"))
+    ends = next_offsets(spark.read.parquet(stored_topic))
+    starts = start_positions(spark, stored_topic, f"{work}/checkpoint").drop("topic")
+    return ends.join(starts, "partition", "left").join(counted, "partition", "left").select(
+        "partition",
+        F.coalesce("next_offset", F.lit(0)).cast("long").alias("start_offset"),
+        F.col("next").alias("end_offset"),
+        F.coalesce("counted", F.lit(0)).cast("long").alias("counted"),
+    )
+
+
 def read_history(spark: SparkSession, history_path: str, history_format: str = "avro") -> DataFrame:
     """The changelog history written by the job, with ``bucket_date`` from the folder names."""
     if history_format == "parquet":

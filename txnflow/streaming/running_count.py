@@ -2,7 +2,9 @@
 
 For every event the user's stored count goes up by one and the new count is
 emitted, so a user with n events gets rows 1..n (or c+1..c+n when restarted
-from a saved count c).  State never expires and no watermark is used: events
+from a saved count c).  Events may carry a label, such as the day on which they
+were sent; within a round a user's counts rise in the order of the labels.
+State never expires and no watermark is used: events
 count however late they are.  Input rows of one user arrive as a sequence of
 Arrow chunks and are handled one chunk at a time, so a hot user never has to
 fit in memory at once.
@@ -20,12 +22,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 STATE_NAME = "transactions_count"
 STATE_SCHEMA = StructType([StructField("count", LongType())])
 RANGE_SCHEMA = StructType(
-    [StructField("user_id", IntegerType()), StructField("first", LongType()), StructField("last", LongType())]
+    [
+        StructField("user_id", IntegerType()),
+        StructField("label", StringType()),
+        StructField("first", LongType()),
+        StructField("last", LongType()),
+    ]
 )
 #: A user's new counts leave the state in ranges of this length, which then spread over all tasks.
 RANGE_LENGTH = 10_000
@@ -41,11 +48,18 @@ class RunningCount(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues):
         stored = self.count.get()
         seen = int(stored[0]) if stored is not None else 0
-        total = seen + sum(int(chunk["events"].sum()) for chunk in rows)
-        self.count.update((total,))
-        first = np.arange(seen + 1, total + 1, RANGE_LENGTH, dtype=np.int64)
-        last = np.minimum(first + RANGE_LENGTH - 1, total)
-        yield pd.DataFrame({"user_id": np.full(len(first), key[0], dtype=np.int32), "first": first, "last": last})
+        events: dict[str, int] = {}
+        for chunk in rows:
+            for label, count in chunk.groupby("label")["events"].sum().items():
+                events[label] = events.get(label, 0) + int(count)
+        self.count.update((seen + sum(events.values()),))
+        for label in sorted(events):
+            total = seen + events[label]
+            first = np.arange(seen + 1, total + 1, RANGE_LENGTH, dtype=np.int64)
+            last = np.minimum(first + RANGE_LENGTH - 1, total)
+            user = np.full(len(first), key[0], dtype=np.int32)
+            yield pd.DataFrame({"user_id": user, "label": label, "first": first, "last": last})
+            seen = total
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         self.count.update((int(initialState["transactions_count"].sum()),))
@@ -55,22 +69,22 @@ class RunningCount(StatefulProcessor):
 
 
 def _events_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per user and batch, so a busy user's events never travel one by one."""
+    """One row per user, label and batch, so a busy user's events never travel one by one."""
     for batch in batches:
-        counted = pa.table([batch.column(0)], names=["user_id"]).group_by("user_id").aggregate([([], "count_all")])
-        yield from counted.select(["user_id", "count_all"]).rename_columns(["user_id", "events"]).to_batches()
+        counted = pa.Table.from_batches([batch]).group_by(["user_id", "label"]).aggregate([([], "count_all")])
+        yield from counted.select(["user_id", "label", "count_all"]).rename_columns(["user_id", "label", "events"]).to_batches()
 
 
 def running_count_stream(events: DataFrame, initial_counts: DataFrame | None = None) -> DataFrame:
-    """Append-mode changelog ``user_id, total_transactions_count`` of a stream with ``user_id``.
+    """Append-mode changelog ``user_id, total_transactions_count, label`` of a stream with ``user_id`` and ``label``.
 
     ``initial_counts`` (``user_id, transactions_count``) seeds the state, e.g.
     from a saved stop point or an export of an earlier job's state.
     """
     # Workers that start beside the driver may not find this package, so it travels with the job.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    users = events.select(events["user_id"].cast("int").alias("user_id"))
-    grouped = users.mapInArrow(_events_per_user, "user_id int, events long").groupBy("user_id")
+    users = events.select(events["user_id"].cast("int").alias("user_id"), events["label"].cast("string").alias("label"))
+    grouped = users.mapInArrow(_events_per_user, "user_id int, label string, events long").groupBy("user_id")
     init = None
     if initial_counts is not None:
         init = initial_counts.select(
@@ -85,5 +99,5 @@ def running_count_stream(events: DataFrame, initial_counts: DataFrame | None = N
         initialState=init,
     )
     return ranges.repartition("user_id", "first").select(
-        "user_id", F.explode(F.sequence("first", "last")).alias("total_transactions_count")
+        "user_id", F.explode(F.sequence("first", "last")).alias("total_transactions_count"), "label"
     )
