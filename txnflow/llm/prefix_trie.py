@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.staging import staged
-from txnflow.operators.counts import rank_in_chunks
+from txnflow.operators.counts import rank_in_chunks, running_sums
 from txnflow.session import ensure_on_workers
 
 #: Depths in a band: a node is copied to at most so many nodes above it.
@@ -60,19 +60,9 @@ def _paths(turns: DataFrame) -> DataFrame:
     for name in ("first", "second"):
         placed = F.xxhash64(name, "depth")
         halves += [placed.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(placed, 32)]
-    marked = numbered.select(
-        "conv_id", "depth", "words", F.shiftright("depth", _CHUNK_BITS).alias("chunk"), *[h.alias(s) for h, s in zip(halves, _SUMS)]
-    )
-    inside = Window.partitionBy("conv_id", "chunk").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
-    running = marked.select("*", *[F.sum(s).over(inside).alias(f"run_{s}") for s in _SUMS])
-    earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # Sums never fall along the turns, so a chunk's total is its greatest one.
-    totals = running.groupBy("conv_id", "chunk").agg(*[F.max(f"run_{s}").alias(f"all_{s}") for s in _SUMS])
-    before = totals.select(
-        "conv_id", "chunk", *[F.coalesce(F.sum(f"all_{s}").over(earlier), F.lit(0)).alias(f"before_{s}") for s in _SUMS]
-    )
-    summed = running.join(before.hint("shuffle_hash"), ["conv_id", "chunk"])
-    here = [F.col(f"before_{s}") + F.col(f"run_{s}") for s in _SUMS]
+    marked = numbered.select("conv_id", "depth", "words", *[h.alias(s) for h, s in zip(halves, _SUMS)])
+    summed = running_sums(marked, ["conv_id"], "depth", F.shiftright("depth", _CHUNK_BITS), list(_SUMS))
+    here = [F.col(f"{s}_so_far") for s in _SUMS]
     above = [h - F.col(s) for h, s in zip(here, _SUMS)]
     depth = F.col("depth")
     return summed.select(
