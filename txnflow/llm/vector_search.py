@@ -33,6 +33,8 @@ WINDOW = 0.12
 #: Rows of a key range, and queries that one task compares with it.
 RANGE_ROWS = 4_096
 TASK_QUERIES = 4_096
+#: A curve has so many ranges at most; beyond, the rows of a range are split, which bounds the list of range borders.
+MAX_RANGES = 1_024
 
 _AXES = 6
 _BITS = 7
@@ -86,28 +88,33 @@ def _keys(batches: Iterator[pa.RecordBatch], dimensions: int, longest: float, sp
 
 def _nearest(group: pd.DataFrame, count: int) -> pd.DataFrame:
     """For each query of one key range, its nearest rows there."""
-    found_ids, found_scores = [], []
     queries, rows = group[group["is_query"]], group[~group["is_query"]].sort_values("vec_id")
-    if not len(queries) or not len(rows):
-        return pd.DataFrame({"query_id": [], "curve": [], "ids": [], "scores": []})
+    found_queries, found_ids, found_scores = [], [], []
     ids = rows["vec_id"].to_numpy()
-    matrix = np.stack(rows["vector"].to_numpy()).astype(np.float64)
-    for start in range(0, len(queries), 512):
+    matrix = np.stack(rows["vector"].to_numpy()).astype(np.float64) if len(rows) else None
+    for start in range(0, len(queries) if len(rows) else 0, 512):
         part = queries.iloc[start : start + 512]
-        scores = np.stack(part["vector"].to_numpy()).astype(np.float64) @ matrix.T
+        asked = np.stack(part["vector"].to_numpy()).astype(np.float64)
+        scores = asked @ matrix.T
         scores[part["vec_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
-        # Rows are sorted by id, so a stable order gives ties to the smaller id.
         if len(ids) > 4 * count:
             least = -np.partition(-scores, count - 1, axis=1)[:, count - 1]
         else:
             least = np.full(len(part), -np.inf)
-        for own, limit in zip(scores, least):
+        # The last bits of a matrix product depend on its shape, so rows near the limit stay in and ...
+        least = least - 1e-12 * np.abs(asked).sum(axis=1) * np.abs(matrix).max()
+        for query, vector, own, limit in zip(part["vec_id"], asked, scores, least):
             at = np.flatnonzero((own >= limit) & (own > -np.inf))
-            at = at[np.argsort(-own[at], kind="stable")][:count]
-            found_ids.append(ids[at])
-            found_scores.append(own[at])
-    return pd.DataFrame(
-        {"query_id": queries["vec_id"].to_numpy(), "curve": group["curve"].iloc[0], "ids": found_ids, "scores": found_scores}
+            # ... scores are computed again in an order that is the same wherever two vectors meet.
+            exact = (matrix[at] * vector).sum(axis=1)
+            # Rows are sorted by id, so a stable order gives ties to the smaller id.
+            best = np.argsort(-exact, kind="stable")[:count]
+            found_queries.append(query)
+            found_ids.append(ids[at][best])
+            found_scores.append(exact[best])
+    found = {"query_id": np.array(found_queries, dtype=np.int64), "curve": np.int32(group["curve"].iloc[0])}
+    return pd.DataFrame(found).assign(
+        ids=pd.Series(found_ids, dtype=object), scores=pd.Series(found_scores, dtype=object)
     )
 
 
@@ -151,7 +158,9 @@ def nearest_vectors(
     if not queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     spread = longest / math.sqrt(dimensions)
-    ranges = math.ceil(rows / RANGE_ROWS)
+    ranges = min(math.ceil(rows / RANGE_ROWS), MAX_RANGES)
+    # A query meets every part of the ranges that it visits.
+    parts = math.ceil(rows / ranges / RANGE_ROWS)
     reach = math.ceil(window * ranges / 2)
     slices = math.ceil(queries * min(1.0, (2 * reach + 1) / ranges) / TASK_QUERIES)
 
@@ -177,13 +186,20 @@ def nearest_vectors(
                 # Windows keep their width at the ends of the order.
                 first = np.clip(near - reach, 0, max(0, ranges - 2 * reach - 1))
                 visited = min(2 * reach + 1, ranges)
+                own_part = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+                visits = (first[:, None] + np.arange(visited)).ravel()
                 for flag, who, where, part in (
-                    (False, np.repeat(np.arange(len(ids)), slices), np.repeat(at, slices), np.tile(np.arange(slices), len(ids))),
+                    (
+                        False,
+                        np.repeat(np.arange(len(ids)), slices),
+                        np.repeat(at * parts + own_part, slices),
+                        np.tile(np.arange(slices), len(ids)),
+                    ),
                     (
                         True,
-                        np.repeat(asks, visited),
-                        (first[:, None] + np.arange(visited)).ravel(),
-                        np.repeat(mix(ids[asks].astype(np.uint64)) % np.uint64(slices), visited),
+                        np.repeat(asks, visited * parts),
+                        (visits[:, None] * parts + np.arange(parts)).ravel(),
+                        np.repeat(mix(ids[asks].astype(np.uint64)) % np.uint64(slices), visited * parts),
                     ),
                 ):
                     yield pa.RecordBatch.from_arrays(
