@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.text_blocks import mix
@@ -200,21 +200,27 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels:
+def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels | None:
     """Models from ``doc_id``, ``text`` and ``lang``; rows with a null text or lang teach nothing.
 
     Each language gives about ``sample_chars`` characters at most, in whole
     texts picked by a hash of their id, so the model's size is bounded however
-    large the table is.
+    large the table is. The text of smallest hash always adds counts, so no
+    language is lost. Without any labelled text there are no models (None).
     """
     ensure_on_workers(labelled.sparkSession)
+
+    def draw(*salt: Column) -> Column:
+        """Evenly spread from 0 to 1."""
+        return F.shiftrightunsigned(F.xxhash64("doc_id", *salt), 11) / F.lit(float(1 << 53))
+
     usable = labelled.where("text is not null and lang is not null").select(
-        F.col("lang").cast("string"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)).alias("draw")
+        F.col("lang").cast("string"), "text", draw().alias("draw"), draw(F.lit("calibrate")).alias("second_draw")
     )
-    sizes = usable.groupBy("lang").agg(F.sum(F.char_length("text")).alias("chars"))
-    shares = sizes.select("lang", (F.lit(1e6 * sample_chars) / F.greatest("chars", F.lit(1))).alias("share"))
-    sample = usable.join(F.broadcast(shares), "lang").where("draw < share")
-    calibrates = F.pmod("draw", F.lit(CALIBRATE_EVERY)) == 0
+    sizes = usable.groupBy("lang").agg(F.sum(F.char_length("text")).alias("chars"), F.min("draw").alias("first"))
+    shares = sizes.select("lang", "first", (F.lit(float(sample_chars)) / F.greatest("chars", F.lit(1))).alias("share"))
+    sample = usable.join(F.broadcast(shares), "lang").where("draw < share or draw = first")
+    calibrates = (F.col("second_draw") < 1 / CALIBRATE_EVERY) & (F.col("draw") > F.col("first"))
     counted = (
         sample.where(~calibrates)
         .select("lang", "text")
@@ -224,7 +230,7 @@ def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> La
         .toArrow()
     )
     if not counted.num_rows:
-        raise ValueError("no labelled text to learn a language from")
+        return None
     names = counted.column("lang").to_pylist()
     languages = sorted(set(names))
     number = {name: i for i, name in enumerate(languages)}
@@ -270,7 +276,7 @@ def _steadied(entropy: np.ndarray, count: np.ndarray, mean: np.ndarray) -> np.nd
     return (entropy * count + mean * PRIOR_CHARS) / (count + PRIOR_CHARS)
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """The most likely language of every whole text.
 
     Takes ``doc_id`` and ``text``; returns one row per input row with
@@ -278,8 +284,17 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     character) and ``accepted`` (false where the text fits no learned language).
 
     A null text, or one without letters, gives ``und`` with score 0. Ties go to
-    the language that sorts first. Repeated rows get equal results.
+    the language that sorts first. Repeated rows get equal results. Without
+    models every text gives ``und``.
     """
+    if models is None:
+        return docs.select(
+            F.col("doc_id").cast("long"),
+            F.lit(UNKNOWN).alias("lang_pred"),
+            F.lit(0.0).alias("score"),
+            F.lit(None).cast("double").alias("cross_entropy"),
+            F.lit(False).alias("accepted"),
+        )
     ensure_on_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
