@@ -17,6 +17,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,7 @@ class Layout:
     Either ``each`` names a list whose items hold one turn (``role`` and
     ``text`` are fields of an item), or ``turns`` lists roles with the fields
     whose texts make up the turn, joined by an empty line. ``roles`` renames.
+    Records may also have fields of ``optional``, which are not read.
     """
 
     name: str
@@ -43,6 +45,14 @@ class Layout:
     text: str = ""
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
     roles: dict[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
+
+    def fingerprints(self) -> set[str]:
+        """Fingerprints of all records of this layout."""
+        # A record whose only list is empty has no leaves below it.
+        plain = [self.paths] + ([(self.each + ": no items",)] if self.each else [])
+        extras = [c for n in range(len(self.optional) + 1) for c in combinations(self.optional, n)]
+        return {fingerprint([*paths, *extra]) for paths in plain for extra in extras}
 
     def read(self, record: dict) -> list[Turn]:
         if self.each:
@@ -57,7 +67,7 @@ class Layout:
 
 
 LAYOUTS = (
-    Layout("messages", ("messages[].content", "messages[].role"), "messages", "role", "content"),
+    Layout("messages", ("messages[].content", "messages[].role"), "messages", "role", "content", optional=("id", "messages[].name")),
     Layout(
         "dialogue",
         ("conversations[].from", "conversations[].value"),
@@ -65,6 +75,7 @@ LAYOUTS = (
         "from",
         "value",
         roles={"human": "user", "gpt": "assistant"},
+        optional=("id",),
     ),
     Layout("prompt", ("prompt", "response"), turns=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout(
@@ -81,16 +92,16 @@ LAYOUTS = (
 
 
 def field_paths(value: object, prefix: str = "") -> set[str]:
-    """Paths of all leaves; ``[]`` stands for any item of a list."""
+    """Paths of all leaves; ``[]`` stands for any item of a list. Leaves other than texts and nulls name their type."""
     if isinstance(value, dict):
         return {p for key, item in value.items() for p in field_paths(item, f"{prefix}.{key}" if prefix else key)}
-    if isinstance(value, list) and value:
-        return {p for item in value for p in field_paths(item, prefix + "[]")}
-    return {prefix}
+    if isinstance(value, list):
+        return {p for item in value for p in field_paths(item, prefix + "[]")} or {prefix + ": no items"}
+    return {prefix if value is None or isinstance(value, str) else f"{prefix}: {type(value).__name__}"}
 
 
 def fingerprint(paths: Sequence[str] | set[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8")).hexdigest()
+    return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8", "surrogatepass")).hexdigest()
 
 
 _MARKS = re.compile(r"\\|(?<=<)/(?=turn>)|(?<=#)#(?=#)")
@@ -151,19 +162,20 @@ def format_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
     ``layout``, ``formatted`` and ``loss``. Repeated rows get equal results.
     """
     ensure_on_workers(records.sparkSession)
-    known = {fingerprint(layout.paths): layout for layout in layouts}
-    # A record whose only list is empty has no leaves below it.
-    known |= {fingerprint([layout.each]): layout for layout in layouts if layout.each}
+    known = {mark: layout for layout in layouts for mark in layout.fingerprints()}
+
+    def read(raw: str | None) -> tuple[Layout | None, object]:
+        try:
+            record = json.loads(raw) if raw is not None else None
+            return known.get(fingerprint(field_paths(record))) if isinstance(record, dict) else None, record
+        except (ValueError, RecursionError):
+            return None, None
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, texts, masks = [], [], []
             for raw in batch.column(1).to_pylist():
-                try:
-                    record = json.loads(raw) if raw is not None else None
-                except ValueError:
-                    record = None
-                layout = known.get(fingerprint(field_paths(record))) if isinstance(record, dict) else None
+                layout, record = read(raw)
                 text, loss = format_turns(layout.read(record)) if layout else (None, None)
                 names.append(layout.name if layout else None)
                 texts.append(text)
