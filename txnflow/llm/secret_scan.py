@@ -2,17 +2,19 @@
 
 Patterns find credentials in each text. Every candidate value is hashed and
 counted by the distinct repositories and owners that hold it. A value that many
-repositories of many owners hold is a copied example from a manual, and one
-found throughout the repositories of an owner belongs to a template. Any other
-value may be live, also where a few owners hold copies of it. Long opaque strings
-that no pattern names become secrets only if they are owner-specific.
+repositories of many owners hold is a copied example from a manual. Any other
+value may be live, also where a few owners hold copies of it or one owner holds
+it everywhere. Long opaque strings that no pattern names become secrets only if
+they are owner-specific and don't stand throughout the owner's repositories, as
+the strings of a template do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.llm.row_keys import content_key, same_row
@@ -49,12 +51,24 @@ EXAMPLE_OWNERS = 10
 EXAMPLE_REPOSITORIES = 20
 #: ... but never fewer of either than this.
 LEAST_HOLDERS = 4
-#: A template's value stands in this share of an owner's repositories, within these bounds.
+#: An opaque string of a template stands in this share of an owner's repositories, and in so many at least.
 TEMPLATE_SHARE = 0.01
-TEMPLATE_REPOSITORIES = (20, 1_000)
+TEMPLATE_REPOSITORIES = 20
 
 _SPAN = "struct<start: int, end: int, kind: string, place: int, value: string>"
 _REPLACEMENT = "<secret>"
+#: Spans of a text are added up and replaced in portions of so many, so that work doesn't grow with their square.
+_PORTION_SPANS = 128
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _portions(items: Column, size: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda start: F.slice(items, start, F.lit(size)))
 
 
 def _matches(text: Column, kind: SecretKind, place: int) -> Column:
@@ -83,8 +97,24 @@ def _matches(text: Column, kind: SecretKind, place: int) -> Column:
             .alias("spans"),
         )
 
-    spans = F.aggregate(found, empty, step, lambda state: state.spans)
-    return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    def placed(portions: Column) -> Column:
+        """Spans of all portions, moved by what lies before each."""
+        lengths = F.transform(portions, lambda p: p.at)
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+
+        def moved(portion: Column, before: Column) -> Column:
+            return F.transform(
+                portion.spans,
+                lambda s: F.struct(
+                    (s.start + before).alias("start"), (s.end + before).alias("end"), s.kind.alias("kind"), s.place.alias("place"), s.value.alias("value")
+                ),
+            )
+
+        pairs = F.arrays_zip(portions.alias("portion"), F.slice(starts, F.lit(1), F.size(portions)).alias("before"))
+        return F.flatten(F.transform(pairs, lambda p: moved(p.portion, p.before)))
+
+    portions = _bound(found, lambda all: F.transform(_portions(all, _PORTION_SPANS), lambda part: F.aggregate(part, empty, step)))
+    return F.when(text.rlike(kind.pattern), _bound(portions, placed)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _is_mixed(span: Column) -> Column:
@@ -103,8 +133,7 @@ def _holders(candidates: DataFrame, repositories: DataFrame, max_owners: int) ->
     Takes distinct (candidate, owner, repository) and (owner, repository) rows.
     """
     owners = repositories.groupBy("owner").agg(F.count("*").alias("all"))
-    least, most = TEMPLATE_REPOSITORIES
-    template = F.greatest(F.lit(least), F.least(F.lit(most), F.col("all") * TEMPLATE_SHARE))
+    template = F.greatest(F.lit(TEMPLATE_REPOSITORIES), F.col("all") * TEMPLATE_SHARE)
 
     def enough(usual: int, total: Column) -> Column:
         return F.greatest(F.lit(LEAST_HOLDERS), F.least(F.lit(usual), total / 2))
@@ -125,8 +154,8 @@ def _holders(candidates: DataFrame, repositories: DataFrame, max_owners: int) ->
             F.bool_or(F.col("held") >= template).alias("in_template"),
         )
         .crossJoin(F.broadcast(limits))
-        .where(~F.col("in_template") & ~copied)
-        .select("candidate", (F.col("owners") <= max_owners).alias("specific"))
+        .where(~copied)
+        .select("candidate", ((F.col("owners") <= max_owners) & ~F.col("in_template")).alias("specific"))
     )
 
 
@@ -139,7 +168,7 @@ def scan_secrets(
     ``owner``. Returns one row per input row with ``doc_id``,
     ``base`` and ``added`` (spans found by :data:`KINDS`, and owner-specific
     opaque strings, held by at most ``max_owners``), ``live`` (all of them but
-    copied examples and values of templates) and ``key`` (a hash of the text). A
+    copied examples) and ``key`` (a hash of the text). A
     span has ``start``, ``end`` (code points, end exclusive), ``kind`` and ``value``.
 
     A null text counts as empty. A null owner or repository counts as one of
@@ -156,32 +185,34 @@ def scan_secrets(
         F.filter(_matches(text, OPAQUE, len(KINDS)), _is_mixed).alias("opaque"),
     )
     scanned = staged(scanned, "secret-candidates")
-    values = F.array_distinct(F.transform(F.concat("base", "opaque"), lambda s: F.xxhash64(s.value)))
-    candidates = scanned.select("row", "repository", "owner", F.explode(values).alias("candidate"))
+    spans = scanned.select("row", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
+    spans = spans.withColumn("candidate", F.xxhash64("span.value"))
     held = _holders(
-        candidates.select("candidate", "owner", "repository").distinct(),
+        spans.select("candidate", "owner", "repository").distinct(),
         scanned.select("owner", "repository").distinct(),
         max_owners,
     )
+    start, end, is_base = F.col("span.start"), F.col("span.end"), F.col("span.kind") != OPAQUE.name
+    # Two orders, since a frame that reaches to the end is computed anew for every row.
+    forwards, backwards = (
+        Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, 0) for order in ("start", F.desc("start"))
+    )
+    base_before, base_after = F.max(F.when(is_base, end)).over(forwards), F.min(F.when(is_base, start)).over(backwards)
+    # An opaque string counts only where no other span lies.
+    is_added = ~is_base & F.col("specific") & (F.coalesce(base_before, start) <= start) & (F.coalesce(base_after, end) >= end)
     judged = (
-        candidates.join(held, "candidate")
+        spans.join(held, "candidate", "left")
+        .select("row", "span", "specific", start.alias("start"))
+        .withColumn("is_added", F.coalesce(is_added, F.lit(False)))
         .groupBy("row")
         .agg(
-            F.collect_set("candidate").alias("possible"),
-            F.collect_set(F.when(F.col("specific"), F.col("candidate"))).alias("specific"),
+            F.sort_array(F.collect_list(F.when(F.col("is_added"), F.col("span")))).alias("added"),
+            F.sort_array(F.collect_list(F.when(F.col("specific").isNotNull() & (is_base | F.col("is_added")), F.col("span")))).alias("live"),
         )
     )
-
-    def is_in(values: str, span: Column) -> Column:
-        return F.coalesce(F.array_contains(values, F.xxhash64(span.value)), F.lit(False))
-
-    def is_new(span: Column) -> Column:
-        return ~F.exists("base", lambda b: (b.start < span.end) & (span.start < b.end))
-
-    return (
-        scanned.join(judged, "row", "left")
-        .withColumn("added", F.filter("opaque", lambda s: is_in("specific", s) & is_new(s)))
-        .select("doc_id", "base", "added", F.filter(F.concat("base", "added"), lambda s: is_in("possible", s)).alias("live"), "key")
+    none = F.array().cast(f"array<{_SPAN}>")
+    return scanned.join(judged, "row", "left").select(
+        "doc_id", "base", F.coalesce("added", none).alias("added"), F.coalesce("live", none).alias("live"), "key"
     )
 
 
@@ -200,8 +231,39 @@ def secret_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with all spans replaced, overlapping ones as one; spans are in order."""
+
+    def joined(groups: Column) -> Column:
+        ends = F.transform(groups, lambda g: F.array_max(F.transform(g, lambda s: s.end)))
+        # How far the spans of earlier groups reach.
+        reach = F.aggregate(ends, F.array(F.lit(0)), lambda done, end: F.concat(done, F.array(F.greatest(F.element_at(done, -1), end))))
+
+        def mask(group: Column, index: Column) -> Column:
+            begin = F.when(index == 0, 0).otherwise(group[0].start)
+            following = F.try_element_at(groups, index + 2)
+            length = F.coalesce(following[0].start, F.char_length(text)) - begin
+            return _bound(F.substring(text, begin + 1, length), lambda part: replaced(part, group, begin, reach[index] - begin))
+
+        return F.array_join(F.transform(groups, mask), "")
+
+    def replaced(part: Column, group: Column, begin: Column, covered: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            start = span.start - begin
+            before = F.substring(part, state.at + 1, start - state.at)
+            return F.struct(
+                F.greatest(state.at, span.end - begin).alias("at"),
+                F.when(start >= state.at, F.concat(state.out, before, F.lit(_REPLACEMENT))).otherwise(state.out).alias("out"),
+            )
+
+        nothing = F.struct(F.greatest(covered, F.lit(0)).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(group, nothing, step, lambda state: F.concat(state.out, F.substring(part, state.at + 1, F.char_length(part))))
+
+    return _bound(_portions(spans, _PORTION_SPANS), joined)
+
+
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every secret value that may be live replaced; copied examples and templates stay.
+    """The documents with every secret value that may be live replaced; copied examples stay.
 
     Keeps the columns of ``docs``; ``n_chars``, where present, follows the text.
     """
@@ -215,22 +277,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         F.transform(live["_live"], lambda s: F.struct((s.end - F.char_length(s.value)).alias("start"), s.end.alias("end")))
     )
     text = docs["text"]
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state.at + 1, span.start - state.at)
-        return F.struct(
-            F.greatest(state.at, span.end).alias("at"),
-            F.when(span.start >= state.at, F.concat(state.out, before, F.lit(_REPLACEMENT)))
-            .otherwise(state.out)
-            .alias("out"),
-        )
-
-    masked = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        step,
-        lambda state: F.concat(state.out, F.substring(text, state.at + 1, F.char_length(text))),
-    )
+    masked = _bound(ordered, lambda spans: _masked(text, spans))
     names = docs.columns
     masked = F.when(live["_live"].isNull(), text).otherwise(masked).alias("text")
     result = docs.join(live, same_row(docs, live, "text"), "left").select(
