@@ -31,8 +31,10 @@ MIN_KNOWN = 5
 MIN_CONTEXT_SCORE = 0.6
 MIN_INSTANCE_SCORE = 0.6
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_MAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# An address can only begin where its run of digits does.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _IP_START = re.compile(r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -41,7 +43,7 @@ _WORD = re.compile(r"[^ \t-\r]+")
 #: A word is an identifier if it has five digits or more, or an @ inside.
 _IDENTIFIER = re.compile(r"(?:[^0-9]*[0-9]){5}|.+@.+")
 #: So is a run of short groups with digits; capitals may stand between them, or at either end behind a hyphen.
-_GROUP = r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]{1,6}(?![A-Za-z0-9])"
+_GROUP = r"(?=[A-Za-z]{0,5}[0-9])[A-Za-z0-9]{1,6}(?![A-Za-z0-9])"
 _GROUPS = re.compile(
     rf"(?<![^\s(\[{{<\"':#])\(?(?:[A-Z]{{1,4}}-)?{_GROUP}(?:[ ()-]{{1,3}}(?:[A-Z]{{1,4}}[ -])?{_GROUP})*(?:-[A-Z]{{1,4}})?"
     r"(?=[.,;:!?()\[\]{}<>\"'*#$%&|]*(?:\s|$))"
@@ -63,14 +65,26 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of e-mail addresses, found from each @ outwards, so that long runs are read once."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        before = text[done:at]
+        start = done + len(before.rstrip(_MAILBOX))
+        domain = _MAIL_DOMAIN.match(text, at + 1) if start < at else None
+        done = at + 1
+        if domain:
+            yield start, domain.end()
+            done = domain.end()
+        at = text.find("@", done)
+
+
 def seed_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind number, start, end) of all pattern matches, by kind and then start; offsets in code points."""
     if not _CLUE.search(text):
         return []
     spans = []
-    # An e-mail address can't start before the run of allowed characters that ends at its @.
-    if "@" in text:
-        spans += [(0, m.start(), m.end()) for m in _EMAIL.finditer(text)]
+    spans += [(0, start, end) for start, end in _emails(text)]
     if _IP_START.search(text):
         spans += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(int(p[-4:]) <= 255 and len(p.lstrip("0")) <= 3 for p in m[0].split("."))]
     for match in _CARD.finditer(text):
