@@ -5,9 +5,10 @@ sentences with enough words to make a chance repeat unlikely. Spans are hashed
 and joined over the whole corpus. The first place of a span keeps it; sentences
 covered by any later place are removed.
 
-Sentences end after ``.``, ``!`` or ``?`` and at line breaks. A sentence over
-twelve words is cut at words chosen by their hash, so it counts as several and
-copies of it align even where they start at different words.
+Sentences end at the marks of many scripts and at line breaks. In scripts without
+spaces every character counts as a word. A sentence over twelve words is cut where
+a word's hash is the lowest among its neighbours, so it counts as several, and
+copies of it are cut alike even where they start at different words.
 """
 
 from __future__ import annotations
@@ -25,15 +26,55 @@ from txnflow.llm.text_blocks import LOWER, TextBlock, range_hashes, text_blocks
 from txnflow.session import ensure_on_workers
 
 #: A span has at least this many sentences ...
-SPAN_SENTENCES = 3
+SPAN_SENTENCES = 2
 #: ... and at least this many words.
 SPAN_WORDS = 20
 LONG_SENTENCE = 12
-#: One in so many words of a long sentence opens a new part.
-CUT_EVERY = 6
-
-_ENDS_SENTENCE = np.zeros(256, dtype=bool)
-_ENDS_SENTENCE[list(b".!?")] = True
+#: Among so many neighbouring words of a long sentence, the one of lowest hash opens a new part.
+CUT_WINDOW = 8
+#: A part without such a word, as in one word said many times, has this many.
+LONGEST_PART = 24
+
+_END_MARKS = np.array([int.from_bytes(mark.encode(), "big") for mark in ".!?؟۔।。！？．"], dtype=np.uint32)
+
+
+def _split_unspaced(block: TextBlock) -> None:
+    """Make every character of a script without spaces a word of its own."""
+    data = block.data
+    following = np.append(data[1:], np.uint8(0))[: len(data)]
+    # Chinese and Japanese, Thai and Lao, Burmese and Khmer, full-width forms; then rare Chinese characters.
+    three = ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (following >= 0xB8) & (following <= 0xBB))
+    three |= (data == 0xE1) & np.isin(following, (0x80, 0x81, 0x82, 0x9E, 0x9F)) | (data == 0xEF) & np.isin(following, (0xBC, 0xBD))
+    four = (data == 0xF0) & (following >= 0xA0)
+    starts = np.flatnonzero(three | four)
+    if not len(starts):
+        return
+    ends = starts + np.where(four[starts], 4, 3)
+    solid = np.append(block.solid, False)
+    block.word_starts = np.unique(np.concatenate([block.word_starts, starts, ends[solid[ends]]]))
+    block.word_ends = np.unique(np.concatenate([block.word_ends, ends, starts[solid[starts - 1]]]))
+    block.row_words = np.searchsorted(block.word_starts, block.offsets)
+
+
+def _ends_sentence(block: TextBlock) -> np.ndarray:
+    """Whether a word's last character is an end mark."""
+    last = [np.where(block.word_ends > i, block.data[block.word_ends - 1 - i], 0).astype(np.uint32) for i in range(3)]
+    sums = np.zeros(len(block.word_ends), dtype=np.uint32)
+    found = np.zeros(len(block.word_ends), dtype=bool)
+    for i, byte in enumerate(last):
+        sums |= byte << np.uint32(8 * i)
+        found |= np.isin(sums, _END_MARKS[(_END_MARKS >> np.uint32(8 * i) > 0) & (_END_MARKS >> np.uint32(8 * i) < 256)])
+    return found
+
+
+def _lowest_among_neighbours(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Words that have the lowest hash in some window of their text; every window has one, unless words repeat."""
+    chosen = np.zeros(len(hashes), dtype=bool)
+    if len(hashes) >= CUT_WINDOW:
+        lowest = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WINDOW).argmin(axis=1) + np.arange(len(hashes) - CUT_WINDOW + 1)
+        chosen[lowest[rows[: len(lowest)] == rows[CUT_WINDOW - 1 :]]] = True
+        chosen[1:] &= hashes[1:] != hashes[:-1]
+    return chosen
 
 
 def _sentences(block: TextBlock, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,15 +82,14 @@ def _sentences(block: TextBlock, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     words = len(block.word_starts)
     opens = np.zeros(words + 1, dtype=bool)
     opens[block.row_words] = True
-    opens[1:] |= _ENDS_SENTENCE[block.data[block.word_ends - 1]]
+    opens[1:] |= _ends_sentence(block)
     opens[np.searchsorted(block.word_starts, np.flatnonzero(block.data == 10))] = True
     first = np.flatnonzero(opens[:words])
     lengths = np.diff(np.append(first, words))
-    opens[:words] |= np.repeat(lengths > LONG_SENTENCE, lengths) & (hashes % np.uint64(CUT_EVERY) == 0)
-    # Where no hash cuts, as in one word said many times, a fixed length does.
+    opens[:words] |= np.repeat(lengths > LONG_SENTENCE, lengths) & _lowest_among_neighbours(hashes, block.word_rows())
     first = np.flatnonzero(opens[:words])
     place = np.arange(words) - np.repeat(first, np.diff(np.append(first, words)))
-    first = np.flatnonzero(place % (4 * CUT_EVERY) == 0)
+    first = np.flatnonzero(place % LONGEST_PART == 0)
     return np.append(first, words), np.searchsorted(first, block.row_words)
 
 
@@ -62,6 +102,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(span, doc_id, key, place): the hash of the span from every sentence that has one."""
     for batch in batches:
         for block in text_blocks(batch.column(1)):
+            _split_unspaced(block)
             words = block.word_hashes(LOWER)
             first, row_sentences = _sentences(block, words)
             rows = np.repeat(np.arange(block.rows), np.diff(row_sentences))
@@ -90,6 +131,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not places or not texts[i]:
                 continue
             block = next(text_blocks(pa.array([texts[i]]), 1 << 62))
+            _split_unspaced(block)
             first, _ = _sentences(block, block.word_hashes(LOWER))
             edges = np.zeros(len(first), dtype=np.int64)
             np.add.at(edges, places, 1)
