@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.row_keys import content_key, same_row
@@ -192,27 +192,24 @@ def scan_secrets(
         scanned.select("owner", "repository").distinct(),
         max_owners,
     )
-    start, end, is_base = F.col("span.start"), F.col("span.end"), F.col("span.kind") != OPAQUE.name
-    # Two orders, since a frame that reaches to the end is computed anew for every row.
-    forwards, backwards = (
-        Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, 0) for order in ("start", F.desc("start"))
-    )
-    base_before, base_after = F.max(F.when(is_base, end)).over(forwards), F.min(F.when(is_base, start)).over(backwards)
-    # An opaque string counts only where no other span lies.
-    is_added = ~is_base & F.col("specific") & (F.coalesce(base_before, start) <= start) & (F.coalesce(base_after, end) >= end)
+    is_base = F.col("span.kind") != OPAQUE.name
     judged = (
-        spans.join(held, "candidate", "left")
-        .select("row", "span", "specific", start.alias("start"))
-        .withColumn("is_added", F.coalesce(is_added, F.lit(False)))
+        spans.join(held, "candidate")
         .groupBy("row")
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("is_added"), F.col("span")))).alias("added"),
-            F.sort_array(F.collect_list(F.when(F.col("specific").isNotNull() & (is_base | F.col("is_added")), F.col("span")))).alias("live"),
+            F.collect_list(F.when(is_base, F.col("span"))).alias("live"),
+            F.sort_array(F.collect_list(F.when(~is_base & F.col("specific"), F.col("span")))).alias("specific"),
         )
     )
+
+    def is_new(span: Column) -> Column:
+        return ~F.exists("base", lambda b: (b.start < span.end) & (span.start < b.end))
+
     none = F.array().cast(f"array<{_SPAN}>")
-    return scanned.join(judged, "row", "left").select(
-        "doc_id", "base", F.coalesce("added", none).alias("added"), F.coalesce("live", none).alias("live"), "key"
+    return (
+        scanned.join(judged, "row", "left")
+        .withColumn("added", F.coalesce(F.filter("specific", is_new), none))
+        .select("doc_id", "base", "added", F.sort_array(F.concat(F.coalesce("live", none), "added")).alias("live"), "key")
     )
 
 
