@@ -33,17 +33,6 @@ def run_to_end(writer: DataStreamWriter, path: str | None = None) -> StreamingQu
     return q
 
 
-def run_all_to_end(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
-    """Run several queries side by side until each has processed everything available now."""
-    queries = [w.trigger(availableNow=True).start() for w in writers]
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
-    return queries
-
-
 def committed_rounds(q: StreamingQuery) -> int:
     return sum(1 for p in q.recentProgress if p.get("numInputRows", 0) >= 0 and "batchId" in p)
 
