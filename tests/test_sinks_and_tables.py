@@ -43,6 +43,68 @@ def test_commits_apply_once_and_unfinished_ones_stay_hidden(spark):
     assert sorted(tuple(r) for r in latest.collect()) == [(1, 5), (2, 8)]
 
 
+def _files_by_date(spark, table):
+    found = {}
+    for _, folder in tables.all_commits(spark, table):
+        for path in fs.list_files(spark, folder):
+            found.setdefault(path.split("ingestion_date=")[1].split("/")[0], set()).add(path)
+    return found
+
+
+def _merge_test_rows(spark, date, first, last):
+    days = F.when(F.lit(date) == "", F.lit(None)).otherwise(F.lit(date)).cast("string")
+    return spark.range(first, last, 1, 1).select("id", days.alias("ingestion_date"))
+
+
+def test_only_dates_with_small_files_are_merged(spark):
+    table = work_dir(spark, "merge-test")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("ingestion_date", T.StringType())])
+    tables.write_commit(spark, table, "0000", _merge_test_rows(spark, "2026-03-01", 0, 50), ["ingestion_date"])
+    for n in range(1, 5):
+        rows = _merge_test_rows(spark, "2026-03-02", 100 * n, 100 * n + 9).union(_merge_test_rows(spark, "", 1000 * n, 1000 * n + 3))
+        tables.write_commit(spark, table, f"{n:04d}", rows, ["ingestion_date"])
+
+    def stored():
+        rows = tables.read_commits(spark, table, schema, ["ingestion_date"])
+        return sorted((r.id, r.ingestion_date) for r in rows.collect())
+
+    def read_files(date):
+        rows = tables.read_commits(spark, table, schema, ["ingestion_date"])
+        return len(rows.where(F.coalesce("ingestion_date", F.lit("")) == date).select(F.input_file_name()).distinct().collect())
+
+    before, files = stored(), _files_by_date(spark, table)
+    assert tables.merge_small_files(spark, table, schema, "ingestion_date") == ["", "2026-03-02"]
+    assert stored() == before
+    assert _files_by_date(spark, table)["2026-03-01"] == files["2026-03-01"]
+    assert [read_files(date) for date in ("2026-03-01", "2026-03-02", "")] == [1, 1, 1]
+    # Nothing is left to merge until more small files arrive; the earlier merge then stays in force.
+    assert tables.merge_small_files(spark, table, schema, "ingestion_date") == []
+    for n in range(5, 8):
+        tables.write_commit(spark, table, f"{n:04d}", _merge_test_rows(spark, "2026-03-01", 100 * n, 100 * n + 5), ["ingestion_date"])
+    before = stored()
+    assert tables.merge_small_files(spark, table, schema, "ingestion_date") == ["2026-03-01"]
+    assert stored() == before and [read_files(date) for date in ("2026-03-01", "2026-03-02", "")] == [1, 1, 1]
+    assert tables.fold_commits(spark, table, tables.read_commits(spark, table, schema).drop(tables.COMMIT_COLUMN), ["ingestion_date"])
+    assert stored() == before and len(tables.committed_folders(spark, table)) == 1
+    assert tables.merge_small_files(spark, work_dir(spark, "no-table"), schema, "ingestion_date") == []
+
+
+def test_folded_serving_table_reads_few_commits(spark):
+    serving = f"{work_dir(spark, 'fold-test')}/serving"
+    create_serving_table(spark, serving, spark.createDataFrame([(1000, 9), (7, None)], SCHEMA))
+    sinks = FeatureSinks(None, serving, console=False, fold_every=3)
+    for n in range(7):
+        changes = [(1000, n + 1, "2026-03-01"), (2000 + n, 1, "2026-03-01")]
+        changes = spark.createDataFrame(changes, "user_id int, total_transactions_count bigint, bucket_date string")
+        sinks(changes, n)
+        sinks(changes, n)
+    names = [name for name, _ in tables.committed_folders(spark, serving)]
+    assert names == ["r0-000000000005.fold", "r0-000000000006"]
+    assert len(tables.replaced_folders(spark, serving)) == 8
+    served = {r.user_id: r.total_transactions_count for r in read_serving(spark, serving).collect()}
+    assert served == {1000: 7, 7: None} | {2000 + n: 1 for n in range(7)}
+
+
 def _subject(*schemas: str) -> SubjectSchemas:
     return SubjectSchemas(
         "s", tuple(SchemaVersion(i + 1, i + 1, js, RecordSpec.parse(js)) for i, js in enumerate(schemas))

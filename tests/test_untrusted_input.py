@@ -31,6 +31,10 @@ def test_only_whole_json_objects_are_valid(spark):
         good + "}": False,
         good + ',"a":1': False,
         good + " junk": False,
+        good + ', "': False,
+        f"{good}, {good}": False,
+        "": False,
+        "1": False,
     }
     drafts = spark.createDataFrame([(t,) for t in texts], "payload string")
     found = validate_json(drafts, "payload", RecordSpec.parse(SCHEMA), ["payload"]).collect()

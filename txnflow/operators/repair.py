@@ -105,7 +105,7 @@ def letters_without_entry(spark: SparkSession, root: str, topic: str, ledger: st
 
 def record_outcomes(spark: SparkSession, ledger: str, outcomes: DataFrame) -> None:
     """Add what became of further letters to the ledger."""
-    number = len(tables.committed_folders(spark, ledger)) + 1
+    number = len(tables.all_commits(spark, ledger)) + 1
     tables.write_commit(spark, ledger, f"{number:06d}", outcomes.select(*LEDGER_SCHEMA.names))
 
 

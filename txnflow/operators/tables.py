@@ -7,6 +7,12 @@ retried after a failure writes a fresh folder and finds its marker already
 there, so it is applied once.  Commit names sort in apply order.  One writer
 per table is assumed.
 
+Tables that grow by many small commits are kept readable in two ways: a fold
+holds all rows that matter so far, so readers start there; a dense commit holds
+anew the partitions that had many small files.  Both sort right behind the
+newest commit they cover.  Neither removes anything: :func:`replaced_folders`
+names the folders that no reader needs any more.
+
 On top of that: record keys for backup rows, the keyed snapshot (latest row
 per key across commits), compaction into a new folder, and catalog
 registration of a partitioned folder.
@@ -14,6 +20,7 @@ registration of a partitioned folder.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -22,6 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from txnflow.functions import fs
 
 COMMIT_COLUMN = "_commit"
+FOLD = ".fold"
+DENSE = ".dense"
+FILE_BYTES = 256 * 1024**2
 
 
 def record_key(*cols: str) -> Column:
@@ -76,8 +86,8 @@ def write_commit(
     return attempt is not None and finish_commit(spark, table, name, attempt, note() if note else "committed")
 
 
-def committed_folders(spark: SparkSession, table: str) -> list[tuple[str, str]]:
-    """(commit name, folder) of every finished commit, in apply order."""
+def all_commits(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """(commit name, folder) of every finished commit, folds and dense commits included, in apply order."""
     out = []
     for marker in fs.list_names(spark, f"{table}/_commits"):
         name, _, attempt = marker.rpartition("@")
@@ -86,6 +96,16 @@ def committed_folders(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     return sorted(out)
 
 
+def committed_folders(spark: SparkSession, table: str, before: str | None = None) -> list[tuple[str, str]]:
+    """(commit name, folder) of the finished commits to read, in apply order: the newest fold and all behind it.
+
+    With ``before``, as the table was before that commit.
+    """
+    found = [(name, folder) for name, folder in all_commits(spark, table) if before is None or name < before]
+    folds = [i for i, (name, _) in enumerate(found) if name.endswith(FOLD)]
+    return found[folds[-1] :] if folds else found
+
+
 def read_commits(
     spark: SparkSession,
     table: str,
@@ -99,14 +119,106 @@ def read_commits(
     All commits are read in one scan, in which the commit and the columns of
     ``partition_by`` are folders, so filters on them skip files.
     """
-    folders = [folder for name, folder in committed_folders(spark, table) if before is None or name < before]
-    if not folders:
+    rows = _stored_rows(spark, table, schema, file_format, before)
+    if rows is None:
         return spark.createDataFrame([], schema).withColumn(COMMIT_COLUMN, F.lit(None).cast("string"))
-    columns = T.StructType([*schema.fields, T.StructField(COMMIT_COLUMN, T.StringType())])
-    rows = spark.read.schema(columns).format(file_format).option("basePath", f"{table}/commits").load(folders)
     return rows.select(*schema.fieldNames(), F.regexp_replace(COMMIT_COLUMN, "-[0-9a-f]{8}$", "").alias(COMMIT_COLUMN))
 
 
+def _stored_rows(
+    spark: SparkSession, table: str, schema: T.StructType, file_format: str = "parquet", before: str | None = None
+) -> DataFrame | None:
+    """The scan behind :func:`read_commits`, with Spark's file metadata; None for a table without commits."""
+    commits = committed_folders(spark, table, before)
+    if not commits:
+        return None
+    columns = T.StructType([*schema.fields, T.StructField(COMMIT_COLUMN, T.StringType())])
+    scan = spark.read.schema(columns).format(file_format).option("basePath", f"{table}/commits")
+    rows = scan.load([folder for _, folder in commits])
+    dense = _dense_partitions(spark, table, commits)
+    for name in sorted(set(dense["held_by"].values())):
+        values = [value for value, holder in dense["held_by"].items() if holder == name]
+        replaced = _partition_value(dense["partition"]).isin(values) & (F.col(COMMIT_COLUMN) < name)
+        rows = rows.where(~replaced)
+    return rows
+
+
+def _partition_value(column: str) -> Column:
+    """A partition as text; Spark keeps null and empty text in one folder."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def _dense_partitions(spark: SparkSession, table: str, commits: list[tuple[str, str]]) -> dict:
+    """Which dense commit holds which partitions anew: the note of the newest one, which covers the older ones."""
+    newest = [(name, folder) for name, folder in commits if name.endswith(DENSE)][-1:]
+    for name, folder in newest:
+        return json.loads(fs.read_text(spark, f"{table}/_commits/{name}@{folder[-8:]}"))
+    return {"partition": None, "held_by": {}}
+
+
+def fold_commits(spark: SparkSession, table: str, snapshot: DataFrame, partition_by: list[str] | None = None) -> bool:
+    """Commit ``snapshot``, all rows that matter of the table as it is, as the place where readers start.
+
+    False if nothing was committed since the last fold.
+    """
+    commits = committed_folders(spark, table)
+    if not commits or commits[-1][0].endswith(FOLD):
+        return False
+    shaped = snapshot.hint("rebalance", *(partition_by or []))
+    return write_commit(spark, table, _behind(commits, FOLD), shaped, partition_by)
+
+
+def _behind(commits: list[tuple[str, str]], kind: str) -> str:
+    """A name that sorts behind the newest commit and before any later one."""
+    return commits[-1][0] + kind
+
+
+def merge_small_files(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    partition: str,
+    partition_by: list[str] | None = None,
+    file_bytes: int = FILE_BYTES,
+) -> list[str]:
+    """Write anew, in few files, those values of ``partition`` whose new files are over twice as many as they need be.
+
+    ``file_bytes`` is the size that a file should have; files of an earlier merge
+    or fold are not new. Returns the values; all others keep their files. Tables that are also read through the catalog
+    (:func:`register_table`) should be rewritten by :func:`compact` instead, as
+    the catalog knows no replaced folders.
+    """
+    rows = _stored_rows(spark, table, schema)
+    if rows is None:
+        return []
+    merged_before = F.col(COMMIT_COLUMN).contains(f"{DENSE}-") | F.col(COMMIT_COLUMN).contains(f"{FOLD}-")
+    # Reads no stored column: the sizes come with the file listing.
+    files = rows.where(~merged_before).groupBy(_partition_value(partition).alias("value"), "_metadata.file_path").agg(
+        F.max("_metadata.file_size").alias("bytes")
+    )
+    sizes = files.groupBy("value").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    scattered = sizes.where(F.col("files") > 2 * F.ceil(F.col("bytes") / F.lit(file_bytes)))
+    values = sorted(row["value"] for row in scattered.select("value").collect())
+    if not values:
+        return []
+    commits = committed_folders(spark, table)
+    name = _behind(commits, DENSE)
+    known = _dense_partitions(spark, table, commits)
+    if known["partition"] not in (None, partition):
+        raise ValueError(f"{table} is already merged by {known['partition']}")
+    note = json.dumps({"partition": partition, "held_by": known["held_by"] | dict.fromkeys(values, name)})
+    folders = partition_by or [partition]
+    merged = rows.where(_partition_value(partition).isin(values)).select(*schema.fieldNames())
+    write_commit(spark, table, name, merged.hint("rebalance", *folders), folders, note=lambda: note)
+    return values
+
+
+def replaced_folders(spark: SparkSession, table: str) -> list[str]:
+    """Commit folders that the newest fold has replaced: they can go once no running job reads them."""
+    needed = {folder for _, folder in committed_folders(spark, table)}
+    return [folder for _, folder in all_commits(spark, table) if folder not in needed]
+
+
 def read_newest_partitions(
     spark: SparkSession, table: str, schema: T.StructType, partition: str, before: str | None = None
 ) -> DataFrame:

@@ -144,10 +144,10 @@ class BackupRounds:
     def __call__(self, messages: DataFrame, batch_id: int | None = None, ends: dict[int, int] | None = None) -> None:
         """Commit one round; ``ends`` are the next offsets behind it, if the caller knows them."""
         spark = messages.sparkSession
-        done = tables.committed_folders(spark, self.table)
+        done = [name for name, _ in tables.all_commits(spark, self.table) if not name.endswith((tables.DENSE, tables.FOLD))]
         number = len(done) + 1 if batch_id is None else batch_id + 1
         name = f"{number:012d}"
-        if any(name == known for known, _ in done):
+        if name in done:
             return
         if self._last_start is None and done:
             self._last_start = read_backup_log(spark, self.table).agg(F.max(F.unix_micros("started_at"))).first()[0]
@@ -203,7 +203,8 @@ def read_backup_log(spark: SparkSession, table: str) -> DataFrame:
     """One row per committed round: when it started, what it took, saved and set aside, and where it ended."""
     if not fs.exists(spark, f"{table}/_commits"):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).json(f"{table}/_commits")
+    # Merges of small files leave markers there too; they are no rounds.
+    return spark.read.schema(LOG_SCHEMA).json(f"{table}/_commits").where("round is not null")
 
 
 def partition_text(name: str) -> Column:
@@ -218,6 +219,11 @@ def read_backup(spark: SparkSession, table: str) -> DataFrame:
     return rows.withColumn("ingestion_date", partition_text("ingestion_date"))
 
 
+def merge_small_dates(spark: SparkSession, table: str, file_bytes: int = tables.FILE_BYTES) -> list[str]:
+    """Write anew the ingestion dates that many rounds left in small files; returns them. The other dates stay as they are."""
+    return tables.merge_small_files(spark, table, STORED_SCHEMA, "ingestion_date", PARTITIONS, file_bytes)
+
+
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     """Messages that the backup set aside, with the reason."""
     return tables.read_commits(spark, table, STORED_SCHEMA, PARTITIONS).where("set_aside").select(*QUARANTINE_COLUMNS)

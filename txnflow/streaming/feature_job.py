@@ -78,7 +78,8 @@ class FeatureSinks:
 
     ``progress_path`` adds a table of how many messages each label brought per
     round. ``on_the_way`` may change what a sink gets (sink, round, rows), which
-    shows that the audit works.
+    shows that the audit works. After every ``fold_every`` rounds the serving
+    table is folded, so that a read never meets more commits than that.
     """
 
     history_path: str | None
@@ -91,6 +92,7 @@ class FeatureSinks:
     fail_marker: str | None = None
     progress_path: str | None = None
     on_the_way: Callable[[str, int, DataFrame], DataFrame] | None = None
+    fold_every: int = 100
 
     def __call__(self, batch: DataFrame, round_id: int) -> None:
         spark = batch.sparkSession
@@ -122,6 +124,8 @@ class FeatureSinks:
                     raise InjectedFailure(f"injected failure after the history write of round {round_id}")
             if serving:
                 tables.finish_commit(spark, self.serving_path, name, serving)
+                if (round_id + 1) % self.fold_every == 0:
+                    tables.fold_commits(spark, self.serving_path, read_serving(spark, self.serving_path))
             if self.progress_path:
                 per_label = batch.groupBy("label").agg(F.count("*").alias("messages"))
                 tables.write_commit(spark, self.progress_path, name, per_label)
