@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import collections
 import datetime
+import math
 import os
+import struct
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pyarrow.parquet as pq
@@ -120,8 +123,24 @@ def test_lateness_version_mix_currency_and_days(spark, small):
 def test_round_amount_two_decimals(spark, small):
     got = {(r.partition, r.offset): r.amount for r in topic_queries.round_amount(spark, small).collect()}
     for r in _good(small):
-        expected = round(r["amount"], 2)
-        assert abs(got[(r["partition"], r["offset"])] - expected) <= abs(expected) * 1e-6 + 0.0051
+        amount = r["amount"]
+        if math.isfinite(amount):
+            amount = float(Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        single = struct.unpack("<f", struct.pack("<f", amount))[0]
+        assert got[(r["partition"], r["offset"])] == single or math.isnan(single)
+
+
+def test_latest_transaction_per_user(spark, small):
+    best = {}
+    for r in _good(small):
+        rank = (r["transaction_timestamp_millis"], r["timestamp"], r["partition"], r["offset"])
+        if r["user_id"] not in best or rank > best[r["user_id"]][0]:
+            best[r["user_id"]] = (rank, r)
+    found = {r.user_id: r for r in topic_queries.latest_transaction_per_user(spark, small).collect()}
+    assert found.keys() == best.keys()
+    for user, (_, r) in best.items():
+        for column in ("partition", "offset", "transaction_timestamp_millis", "currency", "counterpart_id", "ingestion_date"):
+            assert found[user][column] == r[column], (user, column)
 
 
 def test_consumer_lag(spark, odd):

@@ -21,8 +21,10 @@ from txnflow.streaming.backup_job import (
     BackupRounds,
     WaitingClock,
     back_up,
+    merge_small_dates,
     read_backup,
     read_backup_log,
+    read_quarantine,
     start_continuous_backup,
 )
 from txnflow.streaming.feature_job import FeatureSinks, LostRows, create_serving_table, read_history, read_serving
@@ -56,6 +58,18 @@ def test_restarted_backup_takes_what_arrived_meanwhile(spark, small):
     assert _keys(read_backup(spark, table)) == _keys(expected)
 
 
+def test_backup_goes_on_after_small_files_are_merged(spark, small):
+    topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
+    table = f"{work_dir(spark, 'merged')}/backup"
+    back_up(BackupRounds(table, schemas, clock=WaitingClock(START)), topic, 300, stop_after=5)
+    kept, aside = _keys(read_backup(spark, table)), _keys(read_quarantine(spark, table))
+    assert merge_small_dates(spark, table)
+    assert (_keys(read_backup(spark, table)), _keys(read_quarantine(spark, table))) == (kept, aside)
+    back_up(BackupRounds(table, schemas, clock=WaitingClock(START)), topic, 100_000)
+    assert [r["round"] for r in read_backup_log(spark, table).orderBy("round").collect()] == [1, 2, 3, 4, 5, 6]
+    assert _keys(read_backup(spark, table)) == _keys(topic_queries.backup_rows(spark, small))
+
+
 def test_rounds_of_a_stream_wait_for_the_clock(spark, small):
     topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
     work = work_dir(spark, "stream-backup")

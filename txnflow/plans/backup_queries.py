@@ -22,6 +22,7 @@ from txnflow.streaming.backup_job import (
     BackupRounds,
     WaitingClock,
     back_up,
+    merge_small_dates,
     partition_text,
     read_backup,
     read_backup_log,
@@ -30,6 +31,9 @@ from txnflow.streaming.backup_job import (
 #: Round size of jobs whose result is the table, not how it was filled.
 LARGE_ROUND = 10_000_000
 
+#: Rounds small enough to leave several files for each date.
+MERGED_ROUND = 20_000
+
 #: Replays of a stored topic start here, on a clock that moves only while the job waits.
 REPLAY_START = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
@@ -93,6 +97,13 @@ def register_backup_table(spark: SparkSession, folder: str, name: str | None = N
     return rows.groupBy(partition_text("ingestion_date")).agg(F.count(F.lit(1)).alias("transactions"))
 
 
+def merge_backup_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The backup after the dates that its rounds left in many small files were written anew."""
+    table = _backup(spark, folder, round_limit=MERGED_ROUND)
+    merge_small_dates(spark, table)
+    return read_backup(spark, table).select(*BACKUP_COLUMNS)
+
+
 def restore_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the lost topic from its backup, and move the feature job's saved positions along."""
     table = _backup(spark, folder, round_limit=LARGE_ROUND)
