@@ -77,6 +77,44 @@ def test_similar_documents_equal_brute_force(spark, small):
     assert similar_documents(made.limit(0)).count() == 0
 
 
+def test_copies_spread_over_many_leaves_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LEAF_ELEMENTS", 2_500)
+    monkeypatch.setattr(jaccard_join, "POINT_CHARGE", 10)
+    pairs_of_leaves = []
+
+    def counted(points, percent, pairs=jaccard_join._leaf_pairs):
+        found = pairs(points, percent)
+        pairs_of_leaves.append((points.select("part", "leaf").distinct().count(), found.count()))
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_leaf_pairs", counted)
+    draw = random.Random(11)
+    page = [f"v{draw.randrange(10_000)}" for _ in range(200)]
+
+    def edited(words, edits):
+        words = list(words)
+        for _ in range(edits):
+            words[draw.randrange(len(words))] = f"n{draw.randrange(10_000)}"
+        return words
+
+    close = {i: " ".join(edited(page, 1 + i % 2)) for i in range(300)}
+    found = similar_documents(spark.createDataFrame(list(close.items()), "doc_id long, text string"), 4, 85).collect()
+    assert {r.component_id for r in found} == {0}
+    # All copies came together in the first round: many leaves, and none is compared with another.
+    assert pairs_of_leaves[0][0] > 10 and pairs_of_leaves[0][1] == 0
+
+    # A chain of drifting copies, copies too far apart to link, and sizes that differ.
+    texts, words = {}, page
+    for i in range(60):
+        words = edited(words, 3)
+        texts[i] = " ".join(words)
+    for i in range(60, 260):
+        texts[i] = " ".join(edited(page, draw.randrange(12))[: draw.randrange(150, 201)])
+    found = similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 4, 85)
+    assert pairs_of_leaves[1][1] > 0
+
+
 def test_repeated_passages_stay_only_where_they_come_first(spark):
     draw = random.Random(11)
 

@@ -13,12 +13,15 @@ form components. No link between different sets is lost:
    The tokens also fall into groups whose counts form a vector; the summed
    minima of two vectors bound their sets' overlap, which drops most nodes that
    share no more than a passage.
-3. Connected candidates are indexed as points by such counts and
-   packed into leaves with bounding boxes. The summed minima of two boxes' upper corners
-   bound the overlap of any two sets in them, which drops leaf pairs.
-4. Each surviving pair of leaves is one task's work: the same bound on single
-   points drops pairs, the rest are verified by exact overlap, and only links
-   that connect something new leave the task.
+3. Connected candidates are indexed as points by such counts and packed into
+   leaves by size. Each leaf is one task's work: the same bound on single points
+   drops pairs, the rest are verified by exact overlap, and only links that
+   connect something new leave the task. A few representatives visit all leaves
+   of their size, so that the copies of one page come together in one round.
+4. What that left apart is packed anew, each large class for itself, and leaves
+   are compared pairwise, but never two of the same class. Leaves have bounding
+   boxes: the summed minima of two boxes' upper corners bound the overlap of any
+   two sets in them, which drops pairs.
 """
 
 from __future__ import annotations
@@ -55,7 +58,9 @@ POINT_CHARGE = 4_000
 _NAMED_SCHEMA = (
     "doc_id long, n_shingles long, node long, fine binary, shared_even long, shared_odd long, key long"
 )
-_POINT_SCHEMA = "node long, part long, leaf long, size long, counts array<int>, elements binary"
+_POINT_SCHEMA = "node long, part long, leaf string, size long, counts array<int>, elements binary"
+#: The leaf of a candidate group that needs no other.
+_ONLY_LEAF = "all"
 
 
 def _set_key(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -296,20 +301,21 @@ def _verify(points: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
-    """Pairs of leaves of one candidate group whose boxes allow a link (each leaf also with itself)."""
+    """Pairs of leaves of one candidate group whose boxes allow a new link (each leaf of several classes also with itself)."""
     boxes = points.groupBy("part", "leaf").agg(
         F.min("size").alias("low"),
         F.max("size").alias("high"),
         F.array(*[F.max(F.col("counts")[i]) for i in range(GROUPS)]).alias("corner"),
+        F.first("class").alias("class"),
     )
-    left = boxes.select("part", *[F.col(c).alias(f"{c}_a") for c in ("leaf", "low", "high", "corner")])
-    right = boxes.select("part", *[F.col(c).alias(f"{c}_b") for c in ("leaf", "low", "high", "corner")])
+    left = boxes.select("part", *[F.col(c).alias(f"{c}_a") for c in ("leaf", "low", "high", "corner", "class")])
+    right = boxes.select("part", *[F.col(c).alias(f"{c}_b") for c in ("leaf", "low", "high", "corner", "class")])
     bound = F.aggregate(
         F.zip_with("corner_a", "corner_b", lambda a, b: F.least(a, b)), F.lit(0).cast("long"), lambda total, x: total + x
     )
     return (
         left.join(right, "part")
-        .where("leaf_a <= leaf_b")
+        .where("leaf_a <= leaf_b and (class_a != class_b or class_a = 0)")
         .where(100 * F.col("high_a") >= percent * F.col("low_b"))
         .where(100 * F.col("high_b") >= percent * F.col("low_a"))
         .where(100 * bound >= percent * (F.col("low_a") + F.col("low_b") - bound))
@@ -317,6 +323,60 @@ def _leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _leaves(sets: DataFrame, threshold: float) -> DataFrame:
+    """``sets`` (node, part, class, size) with ``leaf`` and ``band``: sets of one class and size class, in leaves of bounded size."""
+    sets = sets.withColumn("band", F.floor(F.log("size") / -math.log(threshold) + F.lit(1e-9)))
+    cells = sets.groupBy("part", "class", "band").agg(F.sum(F.col("size") + POINT_CHARGE).alias("filled"))
+    parts = cells.groupBy("part").agg(F.sum("filled").alias("whole"))
+    cells = cells.join(parts, "part").select(
+        "part", "class", "band", "whole", F.ceil(F.col("filled") / LEAF_ELEMENTS).alias("leaves")
+    )
+    dealt = F.concat_ws(":", "class", "band", F.pmod(F.xxhash64("node"), F.col("leaves")))
+    leaf = F.when(F.col("whole") <= LEAF_ELEMENTS, F.lit(_ONLY_LEAF)).otherwise(dealt)
+    return sets.join(cells, ["part", "class", "band"]).withColumn("leaf", leaf).drop("whole", "leaves")
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """(part, leaf, node): a representative of each size class for every leaf of that class and of the one below."""
+    spread = placed.where(F.col("leaf") != _ONLY_LEAF)
+    chosen = spread.groupBy("part", "band").agg(F.min(F.struct(F.xxhash64("node"), "node", "leaf")).alias("chosen"))
+    chosen = chosen.select(
+        "part", F.explode(F.array("band", F.col("band") - 1)).alias("band"), "chosen.node", F.col("chosen.leaf").alias("home")
+    )
+    leaves = spread.select("part", "band", "leaf").distinct()
+    return leaves.join(chosen, ["part", "band"]).where("leaf != home").select("part", "leaf", "node")
+
+
+def _classes(points: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Components of linked points (``node``, ``component``), for all points but the smallest of each."""
+
+    def verify(group: pd.DataFrame) -> pd.DataFrame:
+        return _verify(group, percent)
+
+    visitors = points.drop("leaf").join(_visits(placed), ["part", "node"]).select(*points.columns)
+    near = points.unionByName(visitors).groupBy("part", "leaf").applyInPandas(verify, "a long, b long")
+    classes = connected_components(near)
+    spread = placed.where(F.col("leaf") != _ONLY_LEAF).select("part", "node", "size")
+    if spread.isEmpty():
+        return classes
+
+    found = spread.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    weights = found.groupBy("part", "component").agg(F.sum(F.col("size") + POINT_CHARGE).alias("filled"))
+    own = F.when(F.col("filled") > LEAF_ELEMENTS, F.col("component")).otherwise(F.lit(0))
+    found = found.join(weights, ["part", "component"]).select("part", "node", "size", own.alias("class"))
+    packed = staged(_leaves(found, percent / 100).select("part", "node", "leaf", "class"), "packed-classes")
+    apart = points.drop("leaf").join(packed, ["part", "node"])
+    pairs = staged(_leaf_pairs(apart, percent), "leaf-pairs")
+    pairs = pairs.withColumn("leaf", F.explode(F.array_distinct(F.array("leaf_a", "leaf_b"))))
+    links = (
+        apart.join(pairs, ["part", "leaf"])
+        .select("part", "leaf_a", "leaf_b", "node", "size", "counts", "elements")
+        .groupBy("part", "leaf_a", "leaf_b")
+        .applyInPandas(verify, "a long, b long")
+    )
+    return connected_components(links.unionByName(classes.toDF("a", "b")))
+
+
 def _shared_keys(keys: DataFrame, vectors: DataFrame) -> DataFrame:
     """(key, node) rows that still bring together all nodes which may link."""
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
@@ -387,33 +447,18 @@ def _labelled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     parts = parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct())
 
     # One document stands for each node; its text gives the point.
-    packed = Window.partitionBy("part").orderBy("n_shingles", "node").rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.sum(F.col("n_shingles") + POINT_CHARGE).over(packed)
     holders = (
         named.select("node", "doc_id", "key", "n_shingles")
         .join(parts, "node")
         .groupBy("node", F.col("component").alias("part"))
-        .agg(F.min(F.struct("doc_id", "key")).alias("holder"), F.first("n_shingles").alias("n_shingles"))
-        .withColumn("leaf", F.floor((filled - 1) / LEAF_ELEMENTS))
-        .select("node", "part", "leaf", F.col("holder.doc_id").alias("_id"), F.col("holder.key").alias("_key"))
+        .agg(F.min(F.struct("doc_id", "key")).alias("holder"), F.first("n_shingles").alias("size"))
+        .withColumn("class", F.lit(0).cast("long"))
     )
-    texts = narrow.join(holders, same_row(narrow, holders, "text")).select("node", "part", "leaf", "text")
+    holders = staged(_leaves(staged(holders, "holders"), threshold), "placed-holders")
+    named_holders = holders.select("node", "part", "leaf", F.col("holder.doc_id").alias("_id"), F.col("holder.key").alias("_key"))
+    texts = narrow.join(named_holders, same_row(narrow, named_holders, "text")).select("node", "part", "leaf", "text")
     points = staged(texts.mapInArrow(partial(_points, size=size), _POINT_SCHEMA), "points")
-
-    pairs = _leaf_pairs(points, percent).withColumn(
-        "leaf", F.explode(F.array_distinct(F.array("leaf_a", "leaf_b")))
-    )
-
-    def verify_pair(group: pd.DataFrame) -> pd.DataFrame:
-        return _verify(group, percent)
-
-    links = (
-        points.join(pairs, ["part", "leaf"])
-        .select("part", "leaf_a", "leaf_b", "node", "size", "counts", "elements")
-        .groupBy("part", "leaf_a", "leaf_b")
-        .applyInPandas(verify_pair, "a long, b long")
-    )
-    classes = connected_components(links)
+    classes = _classes(points, holders, percent)
     labelled = named.select("doc_id", "key", "n_shingles", "node").join(classes, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     )
