@@ -47,6 +47,32 @@ def test_backup_log_keeps_limits_and_adds_up(spark, small):
     assert gaps == {300.0}
 
 
+def test_small_rounds_are_staged_together_and_committed_one_by_one(spark, small, monkeypatch):
+    topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
+    table = f"{work_dir(spark, 'staged')}/backup"
+    jobs, clock = [], WaitingClock(START)
+    stage = tables.stage_commits
+    monkeypatch.setattr(tables, "stage_commits", lambda *args: jobs.append(1) or stage(*args))
+    commit, seen = tables.finish_commit, []
+
+    def stop_at_the_fourth(spark, table, name, *rest):
+        if len(seen) == 3:
+            raise KeyboardInterrupt
+        seen.append((name, clock.now()))
+        return commit(spark, table, name, *rest)
+
+    monkeypatch.setattr(tables, "finish_commit", stop_at_the_fourth)
+    with pytest.raises(KeyboardInterrupt):
+        back_up(BackupRounds(table, schemas, clock=clock), topic, 50)
+    assert seen == [(f"{n + 1:012d}", START + datetime.timedelta(seconds=300 * n)) for n in range(3)]
+    assert sum(r.messages for r in read_backup_log(spark, table).collect()) == 150
+    assert read_backup(spark, table).count() + read_quarantine(spark, table).count() == 150
+    monkeypatch.setattr(tables, "finish_commit", commit)
+    back_up(BackupRounds(table, schemas, clock=clock), topic, 50)
+    assert len(jobs) == 2 and read_backup_log(spark, table).count() == -(-topic.count() // 50)
+    assert _keys(read_backup(spark, table)) == _keys(topic_queries.backup_rows(spark, small))
+
+
 def test_restarted_backup_takes_what_arrived_meanwhile(spark, small):
     topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
     table = f"{work_dir(spark, 'growing')}/backup"

@@ -39,6 +39,11 @@ def record_key(*cols: str) -> Column:
     return F.concat_ws("/", *[F.col(c).cast("string") for c in cols])
 
 
+def commit_folder(table: str, name: str, attempt: str) -> str:
+    """Where an attempt at commit ``name`` keeps its data."""
+    return f"{table}/commits/{COMMIT_COLUMN}={name}-{attempt}"
+
+
 def stage_commit(
     spark: SparkSession,
     table: str,
@@ -59,10 +64,33 @@ def stage_commit(
     writer = rows.write.mode("errorifexists").format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{table}/commits/{COMMIT_COLUMN}={name}-{attempt}")
+    writer.save(commit_folder(table, name, attempt))
     return attempt
 
 
+def stage_commits(
+    spark: SparkSession, table: str, rows: DataFrame, name: str, partition_by: list[str] | None = None
+) -> str:
+    """Write the data of many small commits with one job; column ``name`` tells each row's commit.
+
+    Returns the attempt, the same for all. They stay hidden until :func:`finish_commit`
+    is called for each. One task writes all of a commit, so that it gets few files.
+    """
+    attempt = uuid.uuid4().hex[:8]
+    placed = rows.withColumn(COMMIT_COLUMN, F.concat(name, F.lit(f"-{attempt}"))).drop(name)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    writer = placed.repartition(tasks, COMMIT_COLUMN).write.mode("append")
+    writer.partitionBy(COMMIT_COLUMN, *(partition_by or [])).parquet(f"{table}/commits")
+    return attempt
+
+
+def read_staged(spark: SparkSession, table: str, attempt: str, schema: T.StructType) -> DataFrame:
+    """What :func:`stage_commits` wrote, with the commit name in ``_commit``."""
+    columns = T.StructType([*schema.fields, T.StructField(COMMIT_COLUMN, T.StringType())])
+    scan = spark.read.schema(columns).option("basePath", f"{table}/commits").parquet(commit_folder(table, "*", attempt))
+    return scan.withColumn(COMMIT_COLUMN, F.substring_index(COMMIT_COLUMN, "-", 1))
+
+
 def finish_commit(spark: SparkSession, table: str, name: str, attempt: str, note: str = "committed") -> bool:
     """Make a staged commit visible by its marker ``_commits/<name>@<attempt>``, which holds ``note``."""
     return fs.write_text_once(spark, f"{table}/_commits/{name}@{attempt}", note)
@@ -92,7 +120,7 @@ def all_commits(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     for marker in fs.list_names(spark, f"{table}/_commits"):
         name, _, attempt = marker.rpartition("@")
         if name:
-            out.append((name, f"{table}/commits/{COMMIT_COLUMN}={name}-{attempt}"))
+            out.append((name, commit_folder(table, name, attempt)))
     return sorted(out)
 
 

@@ -8,6 +8,10 @@ A round decodes its messages once and is one commit: good rows, bad messages and
 the log entry become visible together. The log also holds the positions that each
 round took, so a restart goes on behind the last finished round, also if the topic
 has grown meanwhile. A stored topic is read where it lies, by position.
+
+Where many small rounds of a stored topic lie ahead, one job decodes and stages
+them together, each in its own folder. They are still committed one by one, each
+when its time has come.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import time
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +36,8 @@ from txnflow.sources.topic_log import next_offsets
 
 ROUND_LIMIT = 1_000
 INTERVAL_SECONDS = 300
+#: About so many messages of coming rounds are staged by one job.
+STAGED_AHEAD = 1_000_000
 
 BACKUP_SCHEMA = T.StructType(
     [
@@ -144,17 +151,12 @@ class BackupRounds:
     def __call__(self, messages: DataFrame, batch_id: int | None = None, ends: dict[int, int] | None = None) -> None:
         """Commit one round; ``ends`` are the next offsets behind it, if the caller knows them."""
         spark = messages.sparkSession
-        done = [name for name, _ in tables.all_commits(spark, self.table) if not name.endswith((tables.DENSE, tables.FOLD))]
+        done = self._done(spark)
         number = len(done) + 1 if batch_id is None else batch_id + 1
         name = f"{number:012d}"
         if name in done:
             return
-        if self._last_start is None and done:
-            self._last_start = read_backup_log(spark, self.table).agg(F.max(F.unix_micros("started_at"))).first()[0]
-            self._last_start = datetime.fromtimestamp(self._last_start / 1e6, timezone.utc)
-        if self._last_start is not None:
-            self.clock.wait_until(self._last_start + self.interval)
-        started = self._last_start = self.clock.now()
+        started = self._start()
         seen = Observation()
         if ends is None:
             ends = {r["partition"]: r["next"] for r in next_offsets(messages).collect()}
@@ -165,30 +167,86 @@ class BackupRounds:
         )
 
         def entry() -> str:
-            counts = seen.get
-            return json.dumps(
-                {
-                    "round": number,
-                    "started_at": started.isoformat(),
-                    "messages": counts["messages"],
-                    "saved": counts["messages"] - counts["set_aside"],
-                    "set_aside": counts["set_aside"],
-                    "next_offsets": {str(p): offset for p, offset in sorted(ends.items())},
-                }
-            )
+            return _log_entry(number, started, seen.get["messages"], seen.get["set_aside"], ends)
 
         tables.write_commit(spark, self.table, name, rows, partition_by=PARTITIONS, note=entry)
 
+    def next_number(self, spark: SparkSession) -> int:
+        return len(self._done(spark)) + 1
+
+    def commit_planned(self, topic: DataFrame, planned: list[list[tuple[int, int, int]]], first: int) -> None:
+        """Commit rounds ``first`` and following of a stored topic, given the positions of each; one job stages them all."""
+        spark = topic.sparkSession
+        rounds = {f"{number:012d}": ranges for number, ranges in enumerate(planned, first)}
+        places = spark.createDataFrame(
+            [(name, *positions) for name, ranges in rounds.items() for positions in ranges],
+            "round string, of int, first long, last long",
+        )
+        rows = decoded_for_backup(topic.where(_within(_joined(planned))), self.schemas)
+        here = (F.col("partition") == F.col("of")) & F.col("offset").between(F.col("first"), F.col("last"))
+        placed = rows.join(F.broadcast(places), here).select(*rows.columns, "round")
+        attempt = tables.stage_commits(spark, self.table, placed, "round", PARTITIONS)
+        written = tables.read_staged(spark, self.table, attempt, STORED_SCHEMA).groupBy(tables.COMMIT_COLUMN)
+        counts = {r[0]: r for r in written.agg(F.count("*").alias("messages"), F.count_if("set_aside").alias("bad")).collect()}
+        for number, (name, ranges) in enumerate(rounds.items(), first):
+            entry = _log_entry(number, self._start(), counts[name]["messages"], counts[name]["bad"], _ends(ranges))
+            tables.finish_commit(spark, self.table, name, attempt, entry)
+
+    def _done(self, spark: SparkSession) -> list[str]:
+        """The names of the committed rounds; the first call also finds when the last one started."""
+        done = [name for name, _ in tables.all_commits(spark, self.table) if not name.endswith((tables.DENSE, tables.FOLD))]
+        if self._last_start is None and done:
+            last = read_backup_log(spark, self.table).agg(F.max(F.unix_micros("started_at"))).first()[0]
+            self._last_start = datetime.fromtimestamp(last / 1e6, timezone.utc)
+        return done
+
+    def _start(self) -> datetime:
+        """Wait until the next round may start; returns its start."""
+        if self._last_start is not None:
+            self.clock.wait_until(self._last_start + self.interval)
+        self._last_start = self.clock.now()
+        return self._last_start
+
+
+def _log_entry(number: int, started: datetime, messages: int, set_aside: int, ends: dict[int, int]) -> str:
+    return json.dumps(
+        {
+            "round": number,
+            "started_at": started.isoformat(),
+            "messages": messages,
+            "saved": messages - set_aside,
+            "set_aside": set_aside,
+            "next_offsets": {str(p): offset for p, offset in sorted(ends.items())},
+        }
+    )
+
+
+def _ends(ranges: list[tuple[int, int, int]]) -> dict[int, int]:
+    return {partition: last + 1 for partition, _, last in ranges}
+
+
+def _joined(planned: list[list[tuple[int, int, int]]]) -> list[tuple[int, int, int]]:
+    """One range per partition for rounds that follow each other."""
+    whole: dict[int, tuple[int, int]] = {}
+    for partition, first, last in (positions for ranges in planned for positions in ranges):
+        low, high = whole.get(partition, (first, last))
+        whole[partition] = (min(low, first), max(high, last))
+    return [(partition, *ends) for partition, ends in whole.items()]
+
 
 def back_up(rounds: BackupRounds, topic: DataFrame, limit: int = ROUND_LIMIT, stop_after: int | None = None) -> None:
     """Back up all messages of a stored topic that no earlier round took; with ``stop_after`` only so many rounds."""
     log = read_backup_log(topic.sparkSession, rounds.table).select(F.explode("next_offsets").alias("partition", "next"))
     taken = log.groupBy(F.col("partition").cast("int").alias("partition")).agg(F.max("next").alias("next"))
     rest = topic.join(F.broadcast(taken), "partition", "left").where("next is null or offset >= next")
-    for number, ranges in enumerate(positions_in_rounds(rest, limit)):
-        if number == stop_after:
-            return
-        rounds(topic.where(_within(ranges)), ends={partition: last + 1 for partition, _, last in ranges})
+    ahead = islice(positions_in_rounds(rest, limit), stop_after)
+    number = rounds.next_number(topic.sparkSession)
+    while planned := list(islice(ahead, max(1, STAGED_AHEAD // limit))):
+        if len(planned) > 1:
+            rounds.commit_planned(topic, planned, number)
+        else:
+            rounds(topic.where(_within(planned[0])), ends=_ends(planned[0]))
+        number += len(planned)
 
 
 def start_continuous_backup(
