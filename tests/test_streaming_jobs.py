@@ -20,6 +20,7 @@ from txnflow.plans import (
     stream_queries,
     topic_queries,
 )
+from txnflow.sources.tables import read_drafts
 
 BACKUP_COLS = list(topic_queries.BACKUP_COLUMNS)
 
@@ -155,6 +156,19 @@ def test_stream_publish_sends_each_draft_once(spark, small):
     assert _rows(stream_queries.stream_publish_drafts(spark, small)) == _rows(producer_queries.publish_transactions(spark, small))
 
 
+def test_a_larger_backlog_of_drafts_takes_no_more_files(spark, small):
+    from txnflow.session import work_dir
+
+    counts = []
+    for copies in (1, 40):
+        drafts = read_drafts(spark, small).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        path = f"{work_dir(spark, 'drafts')}/log"
+        stream_queries.write_drafts_log(drafts.withColumn("draft_id", F.col("draft_id") * 100 + F.col("copy")), path)
+        assert spark.read.parquet(path).count() == drafts.count()
+        counts.append(len(spark.read.parquet(path).inputFiles()))
+    assert counts[0] == counts[1]
+
+
 def test_publish_then_count_and_backup(spark, small):
     drafts = {d["draft_id"]: d["payload"] for d in pq.read_table(os.path.join(small, "txn_drafts.parquet")).to_pylist()}
     valid = [json.loads(p) for p in drafts.values() if not brute.draft_reasons(p)]

@@ -15,7 +15,7 @@ from txnflow.session import work_dir
 from txnflow.sources.tables import read_drafts, table_path
 from txnflow.sources.topic_log import stream_stored_topic
 from txnflow.streaming.feature_job import run_label
-from txnflow.streaming.runner import run_to_end, stop_after_rounds
+from txnflow.streaming.runner import ROCKSDB_PROVIDER, run_to_end, stop_after_rounds, with_conf
 
 TOTALS_SCHEMA = T.StructType(
     [T.StructField("user_id", T.IntegerType()), T.StructField("total_transactions_count", T.LongType())]
@@ -79,15 +79,18 @@ def stream_transactions_per_user(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_drafts_log(drafts: DataFrame, path: str, max_records: int = 1000) -> None:
-    """Lay drafts out as files of at most ``max_records`` rows, in creation order, for streaming."""
-    parts = max(1, drafts.sparkSession.sparkContext.defaultParallelism)
+def write_drafts_log(drafts: DataFrame, path: str) -> None:
+    """Lay drafts out in creation order for streaming.
+
+    The number of files depends on the cluster and not on the drafts, so rounds
+    of some files take a share of any backlog.
+    """
+    files = 4 * max(1, drafts.sparkSession.sparkContext.defaultParallelism)
     (
         drafts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DRAFTS_SCHEMA.fields])
-        .repartitionByRange(parts, "created_at", "draft_id")
+        .repartitionByRange(files, "created_at", "draft_id")
         .sortWithinPartitions("created_at", "draft_id")
-        .write.option("maxRecordsPerFile", max_records)
-        .parquet(path)
+        .write.parquet(path)
     )
 
 
@@ -121,7 +124,9 @@ def stream_publish_drafts(
             .option("path", out)
         )
 
-    first = writer().trigger(processingTime="0 seconds").start()
+    # The sent ids are kept on disk, as they grow with the drafts.
+    keep = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    first = with_conf(spark, keep, writer().trigger(processingTime="0 seconds").start)
     stop_after_rounds(first, first_run_rounds)
-    run_to_end(writer())
+    with_conf(spark, keep, lambda: run_to_end(writer()))
     return spark.read.schema(PUBLISHED_SCHEMA).parquet(out).select("draft_id", "topic", "value")
