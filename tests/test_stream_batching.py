@@ -6,11 +6,15 @@ import collections
 import datetime
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from txnflow.functions.avro_codec import ARROW_TYPES, RecordSpec, encode_records, frame_header
 from txnflow.operators.registry import SchemaVersion, SubjectSchemas
 from txnflow.plans import feature_queries
+from txnflow.session import work_dir
+from txnflow.streaming.running_count import CountedRounds, listed_counts, new_ranges, read_counts, save_initial_counts
 
 V1 = (
     '{"type": "record", "name": "Transaction", "fields": ['
@@ -64,3 +68,44 @@ def test_counts_are_one_to_n_for_any_rounds(spark, users, file_rows, files_per_r
     assert {u: sorted(c) for u, c in per_user.items()} == {u: list(range(1, k + 1)) for u, k in expected.items()}
     served = {r.user_id: r.total_transactions_count for r in feature_queries.read_serving(spark, run.serving).collect()}
     assert served == dict(expected)
+
+
+def test_a_round_without_good_messages_is_delivered(spark):
+    run = feature_queries.run_feature_job(spark, _topic(spark, [1000, 1001, 1002], 1), SUBJECT)
+    assert feature_queries.read_serving(spark, run.serving).count() == 0
+    assert feature_queries.read_state(spark, run.checkpoint).count() == 0
+
+
+def test_a_repeated_round_counts_from_the_same_place(spark):
+    table = f"{work_dir(spark, 'counts')}/counts"
+    saved = spark.range(3_000).selectExpr("id as user_id", "id % 5 as transactions_count")
+    save_initial_counts(spark, table, saved)
+    save_initial_counts(spark, table, saved)
+    # One user has more events than one run of counts holds.
+    events = spark.range(26_000).selectExpr(
+        "cast(if(id < 3000, id, 4000) as int) as user_id", "cast(id % 2 as string) as label", "'2026-03-01' as bucket_date"
+    )
+    delivered = []
+
+    def fail_once(changes, round_id):
+        delivered.append(changes.groupBy("user_id").agg(F.min("total_transactions_count"), F.max("total_transactions_count"), F.count("*")).collect())
+        if len(delivered) == 1:
+            raise RuntimeError("a sink failed")
+
+    rounds = CountedRounds(table, fail_once, fold_every=1)
+    with pytest.raises(RuntimeError):
+        rounds(events, 0)
+    assert {r["user_id"]: r["last"] for r in read_counts(spark, table).collect()} == {u: u % 5 for u in range(3_000)}
+    for round_id in (0, 0, 1):
+        rounds(events, round_id)
+    first = sorted([(u, u % 5 + 1, u % 5 + 1, 1) for u in range(3_000)] + [(4_000, 1, 23_000, 23_000)])
+    second = sorted([(u, u % 5 + 2, u % 5 + 2, 1) for u in range(3_000)] + [(4_000, 23_001, 46_000, 23_000)])
+    assert [sorted(map(tuple, rows)) for rows in delivered] == [first, first, first, second]
+
+
+def test_counting_leaves_no_user_to_python(spark):
+    events = spark.createDataFrame([(1, "0", "2026-03-01")], "user_id int, label string, bucket_date string")
+    reached = spark.createDataFrame([(1, 4)], "user_id int, last long")
+    changes = listed_counts(new_ranges(events, reached))
+    assert [tuple(r) for r in changes.collect()] == [(1, 5, "0", "2026-03-01")]
+    assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()

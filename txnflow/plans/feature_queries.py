@@ -87,7 +87,6 @@ def run_feature_job(
         if "injected failure" not in str(e) and "lost rows" not in str(e):
             raise
         print(f"repeating: {[line for line in str(e).splitlines() if 'injected failure' in line or 'lost rows' in line][0]}")
-        # The saved counts seed the state only in the first round, which may not have been committed.
         run_to_end()
     return run
 

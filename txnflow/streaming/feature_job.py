@@ -31,7 +31,7 @@ from txnflow.operators.messages import decode_messages
 from txnflow.operators.registry import SubjectSchemas
 from txnflow.operators.reports import utc_day
 from txnflow.sources.topic_log import TOPIC_SCHEMA, from_positions, next_offsets, stream_stored_topic
-from txnflow.streaming.running_count import ROCKSDB_PROVIDER, running_count_stream
+from txnflow.streaming.running_count import CountedRounds, read_counts, save_initial_counts
 from txnflow.streaming.runner import with_conf
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -204,13 +204,13 @@ def start_positions(spark: SparkSession, stored_topic: str, checkpoint: str, top
     return tables.read_commits(spark, kept, schema).select(F.lit(topic_name).alias("topic"), "partition", "next_offset")
 
 
-def changelog(
-    topic_stream: DataFrame,
-    schemas: SubjectSchemas,
-    initial_counts: DataFrame | None = None,
-    message_clock: bool = False,
-) -> DataFrame:
-    """Streaming changelog with the processing day: ``user_id, total_transactions_count, label, bucket_date``.
+def counts_table(checkpoint: str) -> str:
+    """The per-user counts of the job that owns ``checkpoint``, kept beside it."""
+    return f"{checkpoint}-counts"
+
+
+def counted_events(topic_stream: DataFrame, schemas: SubjectSchemas, message_clock: bool = False) -> DataFrame:
+    """One row per good message: ``user_id, label`` and the processing day ``bucket_date``.
 
     The label is the message's partition. With ``message_clock`` every message
     is processed at its own timestamp: the label is that day, and so is the
@@ -220,8 +220,7 @@ def changelog(
     decoded = decode_messages(topic_stream, schemas, ("partition", "timestamp"), fields=("user_id",))
     label = utc_day(F.col("timestamp")) if message_clock else F.col("partition").cast("string")
     good = decoded.filter(F.col("problem").isNull()).select(F.col("user_id").cast("int").alias("user_id"), label.alias("label"))
-    counted = running_count_stream(good, initial_counts)
-    return counted.withColumn("bucket_date", F.col("label") if message_clock else utc_day(F.current_timestamp()))
+    return good.withColumn("bucket_date", F.col("label") if message_clock else utc_day(F.current_timestamp()))
 
 
 def start_feature_job(
@@ -233,22 +232,22 @@ def start_feature_job(
     initial_counts: DataFrame | None = None,
     available_now: bool = True,
     interval: str = "60 seconds",
-    state_partitions: int | None = None,
     message_clock: bool = False,
 ):
-    """Start the job; ``checkpoint`` holds offsets and per-user state (RocksDB).
+    """Start the job; ``checkpoint`` holds its positions, and the per-user counts lie beside it.
 
-    The state is split into ``state_partitions`` partitions (default: the
-    session's shuffle partitions).  The number is fixed by the checkpoint's
-    first start, so size it for the largest expected number of users then.
+    ``initial_counts`` (``user_id, transactions_count``) are where the counts
+    begin at the first start, e.g. an export of an earlier job's state.
     """
-    stream = changelog(topic_stream, schemas, initial_counts, message_clock)
-    writer = stream.writeStream.foreachBatch(sinks).option("checkpointLocation", checkpoint).outputMode("append")
+    counts = counts_table(checkpoint)
+    if initial_counts is not None:
+        save_initial_counts(spark, counts, initial_counts)
+    rounds = CountedRounds(counts, sinks, sinks.fold_every)
+    stream = counted_events(topic_stream, schemas, message_clock)
+    writer = stream.writeStream.foreachBatch(rounds).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    return with_conf(spark, settings, writer.start)
+    # The sinks' row counts come from the plan that ran, and adaptive plans drop them where nothing arrives.
+    return with_conf(spark, {"spark.sql.adaptive.enabled": "false"}, writer.start)
 
 
 def start_on_live_topic(spark: SparkSession, stored_topic: str, schemas: SubjectSchemas, work: str, available_now: bool = True):
@@ -321,9 +320,7 @@ def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
 
 
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Per-user counts held in the job's checkpoint (``user_id, transactions_count``)."""
-    raw = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", "transactions_count").load()
-    return raw.select(
-        F.col("key.user_id").cast("bigint").alias("user_id"),
-        F.col("value.count").cast("int").alias("transactions_count"),
+    """Per-user counts that the job has reached (``user_id, transactions_count``)."""
+    return read_counts(spark, counts_table(checkpoint)).select(
+        F.col("user_id").cast("bigint").alias("user_id"), F.col("last").cast("int").alias("transactions_count")
     )

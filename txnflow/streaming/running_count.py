@@ -1,103 +1,103 @@
-"""Per-user running transaction count as a stateful streaming operator.
-
-For every event the user's stored count goes up by one and the new count is
-emitted, so a user with n events gets rows 1..n (or c+1..c+n when restarted
-from a saved count c).  Events may carry a label, such as the day on which they
-were sent; within a round a user's counts rise in the order of the labels.
-State never expires and no watermark is used: events
-count however late they are.  Input rows of one user arrive as a sequence of
-Arrow chunks and are handled one chunk at a time, so a hot user never has to
-fit in memory at once.
+"""Per-user running transaction counts, kept from round to round of a stream.
+
+For every event the user's count goes up by one and the new count is emitted, so
+a user with n events gets counts 1..n (or c+1..c+n when started from a saved
+count c).  Events may carry a label, such as the day on which they were sent;
+within a round a user's counts rise in the order of the labels.  Counts never
+expire and no watermark is used: events count however late they are.
+
+The counts are a table of commits, one per round, which holds ranges of counts:
+one row per user and label. A round adds up its events per user, joins them to
+the counts that the rounds before it left, and stages its ranges; they are
+committed once the round is delivered, so a repeated round counts from the same
+place. Nothing is handled user by user outside Spark's own operators.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-STATE_NAME = "transactions_count"
-STATE_SCHEMA = StructType([StructField("count", LongType())])
-RANGE_SCHEMA = StructType(
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+
+from txnflow.operators import tables
+
+COUNTS_SCHEMA = T.StructType(
     [
-        StructField("user_id", IntegerType()),
-        StructField("label", StringType()),
-        StructField("first", LongType()),
-        StructField("last", LongType()),
+        T.StructField("user_id", T.IntegerType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("bucket_date", T.StringType()),
+        T.StructField("first", T.LongType()),
+        T.StructField("last", T.LongType()),
     ]
 )
-#: A user's new counts leave the state in ranges of this length, which then spread over all tasks.
+#: Sorts before the commit of every round.
+SAVED_COUNTS = "0-saved"
+#: A user's new counts are listed in runs of this length, which spread over all tasks.
 RANGE_LENGTH = 10_000
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class RunningCount(StatefulProcessor):
-    """Value state ``transactions_count`` per user; takes event counts, gives the ranges of new running counts."""
+def save_initial_counts(spark: SparkSession, table: str, counts: DataFrame) -> None:
+    """Let the job begin from ``counts`` (``user_id, transactions_count``), unless it has begun already."""
+    per_user = counts.groupBy(F.col("user_id").cast("int").alias("user_id")).agg(
+        F.sum(F.col("transactions_count").cast("long")).alias("last")
+    )
+    tables.write_commit(spark, table, SAVED_COUNTS, _stored(per_user))
 
-    def init(self, handle) -> None:
-        self.count = handle.getValueState(STATE_NAME, STATE_SCHEMA)
 
-    def handleInputRows(self, key, rows, timerValues):
-        stored = self.count.get()
-        seen = int(stored[0]) if stored is not None else 0
-        events: dict[str, int] = {}
-        for chunk in rows:
-            for label, count in chunk.groupby("label")["events"].sum().items():
-                events[label] = events.get(label, 0) + int(count)
-        self.count.update((seen + sum(events.values()),))
-        for label in sorted(events):
-            total = seen + events[label]
-            first = np.arange(seen + 1, total + 1, RANGE_LENGTH, dtype=np.int64)
-            last = np.minimum(first + RANGE_LENGTH - 1, total)
-            user = np.full(len(first), key[0], dtype=np.int32)
-            yield pd.DataFrame({"user_id": user, "label": label, "first": first, "last": last})
-            seen = total
+def _stored(per_user: DataFrame) -> DataFrame:
+    """Counts reached per user in the columns of the table."""
+    return per_user.select(
+        *[(F.col(f.name) if f.name in per_user.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in COUNTS_SCHEMA]
+    )
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.count.update((int(initialState["transactions_count"].sum()),))
 
-    def close(self) -> None:
-        pass
+def read_counts(spark: SparkSession, table: str, before: str | None = None) -> DataFrame:
+    """The count that each user has reached (``user_id, last``); with ``before``, ahead of that round's commit."""
+    return tables.read_commits(spark, table, COUNTS_SCHEMA, before=before).groupBy("user_id").agg(F.max("last").alias("last"))
 
 
-def _events_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per user, label and batch, so a busy user's events never travel one by one."""
-    for batch in batches:
-        counted = pa.Table.from_batches([batch]).group_by(["user_id", "label"]).aggregate([([], "count_all")])
-        yield from counted.select(["user_id", "label", "count_all"]).rename_columns(["user_id", "label", "events"]).to_batches()
+def new_ranges(events: DataFrame, reached: DataFrame) -> DataFrame:
+    """The counts ``first`` to ``last`` that each user's new events bring, per label."""
+    fresh = events.groupBy("user_id", "label", "bucket_date").agg(F.count(F.lit(1)).alias("events"))
+    rows = fresh.withColumn("new", F.lit(True)).unionByName(
+        reached.select("user_id", F.col("last").alias("events"), F.lit(False).alias("new")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("user_id").orderBy("new", "label", "bucket_date").rowsBetween(Window.unboundedPreceding, 0)
+    counted = rows.withColumn("last", F.sum("events").over(so_far)).where("new")
+    return counted.withColumn("first", F.col("last") - F.col("events") + 1).select(*COUNTS_SCHEMA.names)
+
+
+def listed_counts(ranges: DataFrame) -> DataFrame:
+    """One row per count: ``user_id, total_transactions_count, label, bucket_date``."""
+    spark = ranges.sparkSession
+    # A fixed number of tasks: the ranges are few bytes, but one of them may stand for very many rows.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    begins = ranges.withColumn("begin", F.explode(F.sequence("first", "last", F.lit(RANGE_LENGTH).cast("long"))))
+    end = F.least(F.col("last"), F.col("begin") + RANGE_LENGTH - 1)
+    return begins.repartition(tasks, "user_id", "begin").select(
+        "user_id", F.explode(F.sequence("begin", end)).alias("total_transactions_count"), "label", "bucket_date"
+    )
 
 
-def running_count_stream(events: DataFrame, initial_counts: DataFrame | None = None) -> DataFrame:
-    """Append-mode changelog ``user_id, total_transactions_count, label`` of a stream with ``user_id`` and ``label``.
+@dataclass
+class CountedRounds:
+    """``foreachBatch`` function: counts a round's events and hands the changelog to ``deliver``.
 
-    ``initial_counts`` (``user_id, transactions_count``) seeds the state, e.g.
-    from a saved stop point or an export of an earlier job's state.
+    Takes ``user_id, label, bucket_date``, one row per event.
     """
-    # Workers that start beside the driver may not find this package, so it travels with the job.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    users = events.select(events["user_id"].cast("int").alias("user_id"), events["label"].cast("string").alias("label"))
-    grouped = users.mapInArrow(_events_per_user, "user_id int, label string, events long").groupBy("user_id")
-    init = None
-    if initial_counts is not None:
-        init = initial_counts.select(
-            initial_counts["user_id"].cast("int").alias("user_id"),
-            initial_counts["transactions_count"].cast("bigint").alias("transactions_count"),
-        ).groupBy("user_id")
-    ranges = grouped.transformWithStateInPandas(
-        statefulProcessor=RunningCount(),
-        outputStructType=RANGE_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-        initialState=init,
-    )
-    return ranges.repartition("user_id", "first").select(
-        "user_id", F.explode(F.sequence("first", "last")).alias("total_transactions_count"), "label"
-    )
+
+    table: str
+    deliver: Callable[[DataFrame, int], None]
+    fold_every: int = 100
+
+    def __call__(self, events: DataFrame, round_id: int) -> None:
+        spark, name = events.sparkSession, f"{round_id:012d}"
+        attempt = tables.stage_commit(spark, self.table, name, new_ranges(events, read_counts(spark, self.table, before=name)))
+        # A round that was delivered and counted before a failure keeps its counts.
+        folder = tables.commit_folder(self.table, name, attempt) if attempt else dict(tables.all_commits(spark, self.table))[name]
+        self.deliver(listed_counts(spark.read.schema(COUNTS_SCHEMA).parquet(folder)), round_id)
+        if attempt:
+            tables.finish_commit(spark, self.table, name, attempt)
+            if (round_id + 1) % self.fold_every == 0:
+                tables.fold_commits(spark, self.table, _stored(read_counts(spark, self.table)))
