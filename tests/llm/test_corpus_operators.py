@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from txnflow.llm import jaccard_join, vector_search
@@ -77,6 +78,17 @@ def test_similar_documents_equal_brute_force(spark, small):
     assert similar_documents(made.limit(0)).count() == 0
 
 
+def test_every_key_falls_into_one_portion():
+    # Made-up texts of many sizes.
+    texts = pa.array([" ".join(f"w{i * j % 97}" for j in range(i)) for i in range(400)])
+    portions = []
+    for portion in range(jaccard_join.KEY_PORTIONS):
+        batches = jaccard_join._emit_keys(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), 4, 0.85, portion)
+        portions.append({key for batch in batches for key in batch.column(0).to_pylist()})
+    whole = set().union(*portions)
+    assert len(whole) == sum(map(len, portions)) and max(map(len, portions)) < 0.5 * len(whole)
+
+
 def test_copies_spread_over_many_leaves_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "LEAF_ELEMENTS", 2_500)
     monkeypatch.setattr(jaccard_join, "POINT_CHARGE", 10)

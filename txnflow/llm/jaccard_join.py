@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -48,6 +48,8 @@ GROUPS = 32
 FINE_GROUPS = 128
 #: Candidates that share one hashed group are screened pair by pair up to this number, else all count as connected.
 SCREENED_NODES = 256
+#: Keys are matched in so many portions, one after the other, so that their shuffle takes only a part of its disk at a time.
+KEY_PORTIONS = 3
 #: Rows that one call screens, on average, and the counts it holds at once.
 SCREENED_ROWS = 20_000
 SCREENED_COUNTS = 1 << 24
@@ -164,8 +166,8 @@ def _group_keys(
     return keys & ~np.uint64(1) | odd, rows
 
 
-def _emit_keys(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """(key, node) rows; a set that this task has met before adds none."""
+def _emit_keys(batches: Iterator[pa.RecordBatch], size: int, threshold: float, portion: int) -> Iterator[pa.RecordBatch]:
+    """(key, node) rows of one portion of the keys; a set that this task has met before adds none."""
     known: set[int] = set()
     for batch in batches:
         for block in text_blocks(batch.column(0)):
@@ -174,7 +176,8 @@ def _emit_keys(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -
             fresh = np.array([not (x in known or known.add(x)) for x in nodes.tolist()], dtype=bool)
             for up in (0, 1):
                 keys, rows = _group_keys(hashes, offsets, threshold, up)
-                keep = fresh[rows]
+                # The lowest bit tells the size class.
+                keep = fresh[rows] & ((keys >> np.uint64(1)) % np.uint64(KEY_PORTIONS) == portion)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[keep].view(np.int64)), pa.array(nodes[rows[keep]].view(np.int64))],
                     names=["key", "node"],
@@ -377,10 +380,16 @@ def _classes(points: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     return connected_components(links.unionByName(classes.toDF("a", "b")))
 
 
-def _shared_keys(keys: DataFrame, vectors: DataFrame) -> DataFrame:
+def _shared_keys(portions: list[DataFrame], vectors: DataFrame) -> DataFrame:
     """(key, node) rows that still bring together all nodes which may link."""
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    shared = staged(keys.select("key", "node", first.alias("other")).where("node != other").distinct(), "shared-keys")
+    shared = reduce(
+        DataFrame.unionByName,
+        [
+            staged(keys.select("key", "node", first.alias("other")).where("node != other").distinct(), "shared-keys")
+            for keys in portions
+        ],
+    )
     counts = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("other").alias("other"))
     members = shared.join(counts.select("key", "n"), "key").select("key", "node", "n")
     members = members.unionByName(counts.select("key", F.col("other").alias("node"), "n"))
@@ -409,7 +418,7 @@ def _shared_keys(keys: DataFrame, vectors: DataFrame) -> DataFrame:
     return staged(members.join(chosen.select("key", "n", "first"), "key"), "candidate-keys")
 
 
-def _candidates(keys: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+def _candidates(keys: list[DataFrame], named: DataFrame, percent: int) -> DataFrame:
     """Edges that connect all nodes which may link: nodes of one key whose counts allow it."""
     vectors = named.groupBy("node").agg(
         *[F.first(c).alias(c) for c in ("n_shingles", "fine", "shared_even", "shared_odd")]
@@ -440,9 +449,12 @@ def _labelled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         narrow.mapInArrow(partial(_name_sets, size=size, threshold=threshold), _NAMED_SCHEMA),
         "named-sets",
     )
-    keys = narrow.select("text").mapInArrow(
-        partial(_emit_keys, size=size, threshold=threshold), "key long, node long"
-    )
+    keys = [
+        narrow.select("text").mapInArrow(
+            partial(_emit_keys, size=size, threshold=threshold, portion=portion), "key long, node long"
+        )
+        for portion in range(KEY_PORTIONS)
+    ]
     parts = connected_components(_candidates(keys, named, percent))
     parts = parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct())
 
