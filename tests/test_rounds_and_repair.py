@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from txnflow.functions import fs
 from txnflow.operators import tables
 from txnflow.operators.repair import LEDGER_SCHEMA, repaired_text
 from txnflow.operators.topics import append_to_topics
@@ -73,6 +74,13 @@ def test_small_rounds_are_staged_together_and_committed_one_by_one(spark, small,
     assert _keys(read_backup(spark, table)) == _keys(topic_queries.backup_rows(spark, small))
 
 
+def test_many_small_rounds_leave_few_files(spark, small):
+    table = f"{work_dir(spark, 'few-files')}/backup"
+    back_up(BackupRounds(table, topic_queries.subject_schemas(spark, small), clock=WaitingClock(START)), read_topic(spark, small), 10)
+    assert read_backup_log(spark, table).count() == -(-read_topic(spark, small).count() // 10)
+    assert len(fs.list_names(spark, f"{table}/_commits")) == len({folder for _, folder in tables.all_commits(spark, table)}) == 1
+
+
 def test_restarted_backup_takes_what_arrived_meanwhile(spark, small):
     topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
     table = f"{work_dir(spark, 'growing')}/backup"

@@ -7,6 +7,10 @@ retried after a failure writes a fresh folder and finds its marker already
 there, so it is applied once.  Commit names sort in apply order.  One writer
 per table is assumed.
 
+Small numbered commits that are written together share one folder, so that the
+number of files grows with the data and not with the commits.  A row shows once
+its own commit is finished.  Commits that finish at one time may share a marker.
+
 Tables that grow by many small commits are kept readable in two ways: a fold
 holds all rows that matter so far, so readers start there; a dense commit holds
 anew the partitions that had many small files.  Both sort right behind the
@@ -29,8 +33,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from txnflow.functions import fs
 
 COMMIT_COLUMN = "_commit"
+#: In a folder that several commits share, the commit of each row.
+MEMBER_COLUMN = "_member"
 FOLD = ".fold"
 DENSE = ".dense"
+#: Marks a folder that several commits share; sorts before the other two.
+BATCH = ".batch"
+#: Stands between the first and the last commit in the name of a marker that several share.
+TO = ".to."
 FILE_BYTES = 256 * 1024**2
 
 
@@ -40,8 +50,13 @@ def record_key(*cols: str) -> Column:
 
 
 def commit_folder(table: str, name: str, attempt: str) -> str:
-    """Where an attempt at commit ``name`` keeps its data."""
-    return f"{table}/commits/{COMMIT_COLUMN}={name}-{attempt}"
+    """Where an attempt at commit ``name`` keeps its data; a shared attempt names its folder itself."""
+    return f"{table}/commits/{COMMIT_COLUMN}={attempt if '-' in attempt else f'{name}-{attempt}'}"
+
+
+def numbered(number: int) -> str:
+    """The commit name of ``number``; such names sort by number."""
+    return f"{number:012d}"
 
 
 def stage_commit(
@@ -58,7 +73,8 @@ def stage_commit(
     """
     if "@" in name or "/" in name:
         raise ValueError(f"commit name {name!r} may not contain '@' or '/'")
-    if fs.glob_names(spark, f"{table}/_commits/{name}@*"):
+    markers = fs.glob_names(spark, f"{table}/_commits/{{{name},*{TO}*}}@*")
+    if any(name in _marked(marker.rpartition("@")[0]) for marker in markers):
         return None
     attempt = uuid.uuid4().hex[:8]
     writer = rows.write.mode("errorifexists").format(file_format)
@@ -69,33 +85,57 @@ def stage_commit(
 
 
 def stage_commits(
-    spark: SparkSession, table: str, rows: DataFrame, name: str, partition_by: list[str] | None = None
+    spark: SparkSession, table: str, rows: DataFrame, number: str, numbers: range, partition_by: list[str] | None = None
 ) -> str:
-    """Write the data of many small commits with one job; column ``name`` tells each row's commit.
+    """Write the data of the small commits ``numbers`` into one folder with one job; column ``number`` tells each row's commit.
 
     Returns the attempt, the same for all. They stay hidden until :func:`finish_commit`
-    is called for each. One task writes all of a commit, so that it gets few files.
+    is called for each, in their order. A task writes commits that follow each other.
     """
-    attempt = uuid.uuid4().hex[:8]
-    placed = rows.withColumn(COMMIT_COLUMN, F.concat(name, F.lit(f"-{attempt}"))).drop(name)
+    attempt = f"{numbered(numbers[0])}{BATCH}-{uuid.uuid4().hex[:8]}"
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    writer = placed.repartition(tasks, COMMIT_COLUMN).write.mode("append")
-    writer.partitionBy(COMMIT_COLUMN, *(partition_by or [])).parquet(f"{table}/commits")
+    share = -(-len(numbers) // tasks)
+    near = F.floor((F.col(number) - numbers[0]) / F.lit(share)).cast("int")
+    placed = rows.repartitionById(tasks, near).withColumn(MEMBER_COLUMN, F.lpad(F.col(number).cast("string"), 12, "0"))
+    writer = placed.drop(number).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(commit_folder(table, "", attempt))
     return attempt
 
 
 def read_staged(spark: SparkSession, table: str, attempt: str, schema: T.StructType) -> DataFrame:
     """What :func:`stage_commits` wrote, with the commit name in ``_commit``."""
-    columns = T.StructType([*schema.fields, T.StructField(COMMIT_COLUMN, T.StringType())])
-    scan = spark.read.schema(columns).option("basePath", f"{table}/commits").parquet(commit_folder(table, "*", attempt))
-    return scan.withColumn(COMMIT_COLUMN, F.substring_index(COMMIT_COLUMN, "-", 1))
+    columns = T.StructType([*schema.fields, T.StructField(MEMBER_COLUMN, T.StringType())])
+    return spark.read.schema(columns).parquet(commit_folder(table, "", attempt)).withColumnRenamed(MEMBER_COLUMN, COMMIT_COLUMN)
 
 
-def finish_commit(spark: SparkSession, table: str, name: str, attempt: str, note: str = "committed") -> bool:
-    """Make a staged commit visible by its marker ``_commits/<name>@<attempt>``, which holds ``note``."""
+def finish_commit(
+    spark: SparkSession, table: str, name: str, attempt: str, note: str = "committed", together: list | None = None
+) -> bool:
+    """Make a staged commit visible by its marker ``_commits/<name>@<attempt>``, which holds ``note``.
+
+    With a list ``together`` it is only added there, until :func:`finish_together`.
+    """
+    if together is not None:
+        together.append((name, attempt, note))
+        return True
     return fs.write_text_once(spark, f"{table}/_commits/{name}@{attempt}", note)
 
 
+def finish_together(spark: SparkSession, table: str, together: list[tuple[str, str, str]]) -> None:
+    """Make numbered commits of one attempt, which follow each other, visible by one marker with a line for each."""
+    if together:
+        (first, attempt, _), (last, _, _) = together[0], together[-1]
+        fs.write_text_once(spark, f"{table}/_commits/{first}{TO}{last}@{attempt}", "\n".join(note for _, _, note in together))
+
+
+def _marked(name: str) -> list[str]:
+    """The commits that a marker stands for."""
+    first, several, last = name.partition(TO)
+    return [numbered(n) for n in range(int(first), int(last) + 1)] if several else [name]
+
+
 def write_commit(
     spark: SparkSession,
     table: str,
@@ -120,7 +160,7 @@ def all_commits(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     for marker in fs.list_names(spark, f"{table}/_commits"):
         name, _, attempt = marker.rpartition("@")
         if name:
-            out.append((name, commit_folder(table, name, attempt)))
+            out.extend((member, commit_folder(table, member, attempt)) for member in _marked(name))
     return sorted(out)
 
 
@@ -150,7 +190,10 @@ def read_commits(
     rows = _stored_rows(spark, table, schema, file_format, before)
     if rows is None:
         return spark.createDataFrame([], schema).withColumn(COMMIT_COLUMN, F.lit(None).cast("string"))
-    return rows.select(*schema.fieldNames(), F.regexp_replace(COMMIT_COLUMN, "-[0-9a-f]{8}$", "").alias(COMMIT_COLUMN))
+    name = F.regexp_replace(COMMIT_COLUMN, "-[0-9a-f]{8}$", "")
+    if MEMBER_COLUMN in rows.columns:
+        name = F.coalesce(MEMBER_COLUMN, name)
+    return rows.select(*schema.fieldNames(), name.alias(COMMIT_COLUMN))
 
 
 def _stored_rows(
@@ -160,17 +203,34 @@ def _stored_rows(
     commits = committed_folders(spark, table, before)
     if not commits:
         return None
-    columns = T.StructType([*schema.fields, T.StructField(COMMIT_COLUMN, T.StringType())])
+    shared = _shared_folders(commits)
+    extra = [MEMBER_COLUMN, COMMIT_COLUMN] if shared else [COMMIT_COLUMN]
+    columns = T.StructType([*schema.fields, *[T.StructField(c, T.StringType()) for c in extra]])
     scan = spark.read.schema(columns).format(file_format).option("basePath", f"{table}/commits")
-    rows = scan.load([folder for _, folder in commits])
+    rows = scan.load(list(dict.fromkeys(folder for _, folder in commits)))
+    for value, (first, last) in shared.items():
+        rows = rows.where((F.col(COMMIT_COLUMN) != value) | F.col(MEMBER_COLUMN).between(first, last))
     dense = _dense_partitions(spark, table, commits)
     for name in sorted(set(dense["held_by"].values())):
         values = [value for value, holder in dense["held_by"].items() if holder == name]
-        replaced = _partition_value(dense["partition"]).isin(values) & (F.col(COMMIT_COLUMN) < name)
-        rows = rows.where(~replaced)
+        older = F.col(COMMIT_COLUMN) < name
+        # Such a folder also holds commits that were finished after the merge.
+        for value in [value for value, (_, last) in shared.items() if value < name < last]:
+            older &= (F.col(COMMIT_COLUMN) != value) | (F.col(MEMBER_COLUMN) < name)
+        rows = rows.where(~(_partition_value(dense["partition"]).isin(values) & older))
     return rows
 
 
+def _shared_folders(commits: list[tuple[str, str]]) -> dict[str, tuple[str, str]]:
+    """The first and last of ``commits`` in every folder that several may share, by the folder's value of ``_commit``."""
+    shared: dict[str, tuple[str, str]] = {}
+    for name, folder in commits:
+        value = folder.rpartition(f"/{COMMIT_COLUMN}=")[2]
+        if f"{BATCH}-" in value:
+            shared[value] = (shared.get(value, (name,))[0], name)
+    return shared
+
+
 def _partition_value(column: str) -> Column:
     """A partition as text; Spark keeps null and empty text in one folder."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

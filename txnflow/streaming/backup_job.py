@@ -10,19 +10,21 @@ round took, so a restart goes on behind the last finished round, also if the top
 has grown meanwhile. A stored topic is read where it lies, by position.
 
 Where many small rounds of a stored topic lie ahead, one job decodes and stages
-them together, each in its own folder. They are still committed one by one, each
-when its time has come.
+them together in one folder. They are still committed one by one, each when its
+time has come; every row tells its round, and shows once that is committed.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +39,9 @@ from txnflow.sources.topic_log import next_offsets
 ROUND_LIMIT = 1_000
 INTERVAL_SECONDS = 300
 #: About so many messages of coming rounds are staged by one job.
-STAGED_AHEAD = 1_000_000
+STAGED_AHEAD = 10_000_000
+#: Larger rounds are staged alone, as one task writes each of those that are staged together.
+SMALL_ROUND = 100_000
 
 BACKUP_SCHEMA = T.StructType(
     [
@@ -71,6 +75,8 @@ LOG_SCHEMA = "round long, started_at timestamp, messages long, saved long, set_a
 class SystemClock:
     """The real time; waiting takes it."""
 
+    waits = True
+
     def now(self) -> datetime:
         return datetime.now(timezone.utc)
 
@@ -81,6 +87,8 @@ class SystemClock:
 class WaitingClock:
     """A clock that moves only while somebody waits, for replays that need not take real time."""
 
+    waits = False
+
     def __init__(self, start: datetime):
         self._now = start
 
@@ -137,6 +145,27 @@ def _within(ranges: list[tuple[int, int, int]]) -> Column:
     return reduce(lambda a, b: a | b, parts)
 
 
+def _round_of(planned: list[list[tuple[int, int, int]]], first: int) -> Callable[..., Column]:
+    """Finds the round of a message (partition, offset) among ``planned``, which begin with round ``first``; null if none."""
+    places: dict[int, list[tuple[int, int, int]]] = {}
+    for number, ranges in enumerate(planned, first):
+        for partition, low, high in ranges:
+            places.setdefault(partition, []).append((low, high, number))
+    sorted_places = {partition: np.array(sorted(found), dtype=np.int64).T for partition, found in places.items()}
+
+    def rounds(partitions: pd.Series, offsets: pd.Series) -> pd.Series:
+        out = pd.Series(pd.NA, index=offsets.index, dtype="Int64")
+        for partition in partitions.unique():
+            lows, highs, numbers = sorted_places[partition]
+            here = offsets[partitions == partition]
+            at = np.searchsorted(lows, here.to_numpy(), side="right") - 1
+            found = (at >= 0) & (here.to_numpy() <= highs[at])
+            out[here.index[found]] = numbers[at[found]]
+        return out
+
+    return F.pandas_udf(rounds, "long")
+
+
 class BackupRounds:
     """Commits rounds of messages to ``table``, no sooner than ``interval`` seconds after each other.
 
@@ -153,7 +182,7 @@ class BackupRounds:
         spark = messages.sparkSession
         done = self._done(spark)
         number = len(done) + 1 if batch_id is None else batch_id + 1
-        name = f"{number:012d}"
+        name = tables.numbered(number)
         if name in done:
             return
         started = self._start()
@@ -177,20 +206,21 @@ class BackupRounds:
     def commit_planned(self, topic: DataFrame, planned: list[list[tuple[int, int, int]]], first: int) -> None:
         """Commit rounds ``first`` and following of a stored topic, given the positions of each; one job stages them all."""
         spark = topic.sparkSession
-        rounds = {f"{number:012d}": ranges for number, ranges in enumerate(planned, first)}
-        places = spark.createDataFrame(
-            [(name, *positions) for name, ranges in rounds.items() for positions in ranges],
-            "round string, of int, first long, last long",
-        )
         rows = decoded_for_backup(topic.where(_within(_joined(planned))), self.schemas)
-        here = (F.col("partition") == F.col("of")) & F.col("offset").between(F.col("first"), F.col("last"))
-        placed = rows.join(F.broadcast(places), here).select(*rows.columns, "round")
-        attempt = tables.stage_commits(spark, self.table, placed, "round", PARTITIONS)
+        placed = rows.withColumn("round", _round_of(planned, first)("partition", "offset")).where("round is not null")
+        numbers = range(first, first + len(planned))
+        attempt = tables.stage_commits(spark, self.table, placed, "round", numbers, PARTITIONS)
         written = tables.read_staged(spark, self.table, attempt, STORED_SCHEMA).groupBy(tables.COMMIT_COLUMN)
         counts = {r[0]: r for r in written.agg(F.count("*").alias("messages"), F.count_if("set_aside").alias("bad")).collect()}
-        for number, (name, ranges) in enumerate(rounds.items(), first):
-            entry = _log_entry(number, self._start(), counts[name]["messages"], counts[name]["bad"], _ends(ranges))
-            tables.finish_commit(spark, self.table, name, attempt, entry)
+        # Where no time passes between rounds, their log entries are written together.
+        together = None if self.clock.waits else []
+        try:
+            for number, ranges in zip(numbers, planned):
+                name = tables.numbered(number)
+                entry = _log_entry(number, self._start(), counts[name]["messages"], counts[name]["bad"], _ends(ranges))
+                tables.finish_commit(spark, self.table, name, attempt, entry, together)
+        finally:
+            tables.finish_together(spark, self.table, together or [])
 
     def _done(self, spark: SparkSession) -> list[str]:
         """The names of the committed rounds; the first call also finds when the last one started."""
@@ -241,7 +271,8 @@ def back_up(rounds: BackupRounds, topic: DataFrame, limit: int = ROUND_LIMIT, st
     rest = topic.join(F.broadcast(taken), "partition", "left").where("next is null or offset >= next")
     ahead = islice(positions_in_rounds(rest, limit), stop_after)
     number = rounds.next_number(topic.sparkSession)
-    while planned := list(islice(ahead, max(1, STAGED_AHEAD // limit))):
+    together = STAGED_AHEAD // limit if limit <= SMALL_ROUND else 1
+    while planned := list(islice(ahead, together)):
         if len(planned) > 1:
             rounds.commit_planned(topic, planned, number)
         else:
