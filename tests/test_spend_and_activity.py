@@ -8,9 +8,10 @@ import math
 import random
 
 import pyarrow as pa
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from txnflow.functions.avro_codec import RecordSpec, encode_records, frame_header
+from txnflow.operators import tables
 from txnflow.operators.event_windows import trailing_activity
 from txnflow.operators.monitoring import activity_forecast, amount_drift, forecast_errors
 from txnflow.operators.registry import SchemaVersion, SubjectSchemas
@@ -144,3 +145,18 @@ def test_forecast_beats_last_week_and_ignores_the_future(spark):
     past = activity_forecast(events.where(F.col("timestamp") < F.lit(moment)), "2026-03-24T00:00:00Z")
     assert {r.user_id: r.forecast for r in found.collect()} == {r.user_id: r.forecast for r in past.collect()}
     assert all(r.forecast >= 0 and math.isfinite(r.forecast) and r.user_id < 300 for r in found.collect())
+
+
+def test_newest_partitions_are_read_where_they_lie(spark):
+    table = f"{work_dir(spark, 'newest')}/t"
+    for name, part in (("1", 0), ("2", 0), ("3", 1)):
+        tables.write_commit(spark, table, name, spark.range(5).selectExpr("id", f"{part} as part", f"'{name}' as by"), ["part"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables that are larger than the limit.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = tables.read_newest_partitions(spark, table, T.StructType.fromDDL("id long, by string, part int"), "part")
+        assert sorted(map(tuple, rows.select("part", "by", "id").collect())) == [(p, b, i) for p, b in ((0, "2"), (1, "3")) for i in range(5)]
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

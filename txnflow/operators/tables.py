@@ -314,7 +314,8 @@ def read_newest_partitions(
     rows = read_commits(spark, table, schema, [partition], before=before)
     newest = rows.groupBy(partition).agg(F.max(COMMIT_COLUMN).alias("_newest"))
     matched = (rows[partition] == newest[partition]) & (rows[COMMIT_COLUMN] == F.col("_newest"))
-    return rows.join(newest, matched, "left_semi").drop(COMMIT_COLUMN)
+    # One row per partition. By hash, all rows of a partition would meet in one task.
+    return rows.join(F.broadcast(newest), matched, "left_semi").drop(COMMIT_COLUMN)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
