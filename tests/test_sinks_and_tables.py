@@ -199,3 +199,23 @@ def test_history_keeps_all_rows_when_files_are_limited(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert read_history(spark, str(tmp_path / "history")).count() == 1_000
+
+
+def test_commits_in_one_folder_show_one_by_one(spark):
+    table = f"{work_dir(spark, 'shared')}/t"
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.StringType())])
+    rows = spark.range(60).selectExpr("id", "cast(id div 30 as string) as day", "id % 6 + 1 as number")
+    attempt = tables.stage_commits(spark, table, rows, "number", range(1, 7), ["day"])
+    seen = lambda: sorted(r["id"] for r in tables.read_commits(spark, table, schema, ["day"]).collect())
+    for number in range(1, 5):
+        tables.finish_commit(spark, table, tables.numbered(number), attempt)
+        assert seen() == [i for i in range(60) if i % 6 < number]
+    assert tables.merge_small_files(spark, table, schema, "day", ["day"], file_bytes=10**9)
+    assert seen() == [i for i in range(60) if i % 6 < 4]
+    together = []
+    for number in (5, 6):
+        tables.finish_commit(spark, table, tables.numbered(number), attempt, together=together)
+    assert seen() == [i for i in range(60) if i % 6 < 4]
+    tables.finish_together(spark, table, together)
+    assert seen() == list(range(60))
+    assert tables.stage_commit(spark, table, tables.numbered(6), rows) is None
