@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from txnflow.functions import fs
@@ -61,8 +62,9 @@ class LostRows(RuntimeError):
 
 def _print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-        print("\n".join(f"{user} -> {count}" for user, count in rows), flush=True)
+        users, counts = (batch.column(i).cast(pa.string()) for i in (0, 1))
+        lines = pc.binary_join_element_wise(users, counts, " -> ", null_handling="replace", null_replacement="None")
+        print(pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_py(), flush=True)
         yield batch.slice(0, 0)
 
 
