@@ -81,6 +81,23 @@ def test_many_small_rounds_leave_few_files(spark, small):
     assert len(fs.list_names(spark, f"{table}/_commits")) == len({folder for _, folder in tables.all_commits(spark, table)}) == 1
 
 
+def test_one_job_stages_all_small_rounds_without_python_beside_the_decoder(spark, small, monkeypatch):
+    topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
+    table = f"{work_dir(spark, 'one-job')}/backup"
+    plans, stage = [], tables.stage_commits
+
+    def staged(spark, table, rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(spark, table, rows, *rest)
+
+    monkeypatch.setattr(tables, "stage_commits", staged)
+    sparse = topic.withColumn("offset", F.expr("offset * if(offset > 100, 1000000, 1)"))
+    back_up(BackupRounds(table, schemas, clock=WaitingClock(START)), sparse, 70)
+    assert len(plans) == 1 and "MapInArrow" in plans[0] and "ArrowEvalPython" not in plans[0]
+    log = read_backup_log(spark, table).orderBy("round").collect()
+    assert [r.messages for r in log[:-1]] == [70] * (len(log) - 1) and sum(r.messages for r in log) == topic.count()
+
+
 def test_restarted_backup_takes_what_arrived_meanwhile(spark, small):
     topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
     table = f"{work_dir(spark, 'growing')}/backup"

@@ -18,13 +18,11 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 from itertools import islice
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,8 +36,8 @@ from txnflow.sources.topic_log import next_offsets
 
 ROUND_LIMIT = 1_000
 INTERVAL_SECONDS = 300
-#: About so many messages of coming rounds are staged by one job.
-STAGED_AHEAD = 10_000_000
+#: So many coming rounds are staged by one job. Each job reads the topic, so their number must not grow with it.
+STAGED_AHEAD = 100_000
 #: Larger rounds are staged alone, as one task writes each of those that are staged together.
 SMALL_ROUND = 100_000
 
@@ -145,25 +143,20 @@ def _within(ranges: list[tuple[int, int, int]]) -> Column:
     return reduce(lambda a, b: a | b, parts)
 
 
-def _round_of(planned: list[list[tuple[int, int, int]]], first: int) -> Callable[..., Column]:
-    """Finds the round of a message (partition, offset) among ``planned``, which begin with round ``first``; null if none."""
-    places: dict[int, list[tuple[int, int, int]]] = {}
-    for number, ranges in enumerate(planned, first):
-        for partition, low, high in ranges:
-            places.setdefault(partition, []).append((low, high, number))
-    sorted_places = {partition: np.array(sorted(found), dtype=np.int64).T for partition, found in places.items()}
-
-    def rounds(partitions: pd.Series, offsets: pd.Series) -> pd.Series:
-        out = pd.Series(pd.NA, index=offsets.index, dtype="Int64")
-        for partition in partitions.unique():
-            lows, highs, numbers = sorted_places[partition]
-            here = offsets[partitions == partition]
-            at = np.searchsorted(lows, here.to_numpy(), side="right") - 1
-            found = (at >= 0) & (here.to_numpy() <= highs[at])
-            out[here.index[found]] = numbers[at[found]]
-        return out
-
-    return F.pandas_udf(rounds, "long")
+def _with_rounds(rows: DataFrame, planned: list[list[tuple[int, int, int]]], first: int) -> DataFrame:
+    """The ``rows`` (by partition and offset) that fall into ``planned``, which begin with round ``first``, with their ``round``."""
+    places = sorted((partition, low, high, number) for number, ranges in enumerate(planned, first) for partition, low, high in ranges)
+    # Copies of a message on both sides of a border belong to the later round.
+    ends = [min(a[2], b[1] - 1) if a[0] == b[0] else a[2] for a, b in zip(places, places[1:])] + [places[-1][2]]
+    ranges = [(partition, low, end, number) for (partition, low, _, number), end in zip(places, ends) if low <= end]
+    # Blocks as long as the mean range, so that there are few of them even where offsets have wide gaps.
+    bits = (sum(end - low + 1 for _, low, end, _ in ranges) // len(ranges)).bit_length()
+    found = rows.sparkSession.createDataFrame(ranges, "in_partition int, low long, high long, round long").withColumn(
+        "block", F.explode(F.sequence(F.shiftright("low", bits), F.shiftright("high", bits)))
+    )
+    here = (F.col("partition") == F.col("in_partition")) & (F.shiftright("offset", bits) == F.col("block"))
+    # A few rows per round, whose positions the caller holds anyway.
+    return rows.join(F.broadcast(found), here & F.col("offset").between(F.col("low"), F.col("high"))).select(*rows.columns, "round")
 
 
 class BackupRounds:
@@ -207,7 +200,7 @@ class BackupRounds:
         """Commit rounds ``first`` and following of a stored topic, given the positions of each; one job stages them all."""
         spark = topic.sparkSession
         rows = decoded_for_backup(topic.where(_within(_joined(planned))), self.schemas)
-        placed = rows.withColumn("round", _round_of(planned, first)("partition", "offset")).where("round is not null")
+        placed = _with_rounds(rows, planned, first)
         numbers = range(first, first + len(planned))
         attempt = tables.stage_commits(spark, self.table, placed, "round", numbers, PARTITIONS)
         written = tables.read_staged(spark, self.table, attempt, STORED_SCHEMA).groupBy(tables.COMMIT_COLUMN)
@@ -271,7 +264,7 @@ def back_up(rounds: BackupRounds, topic: DataFrame, limit: int = ROUND_LIMIT, st
     rest = topic.join(F.broadcast(taken), "partition", "left").where("next is null or offset >= next")
     ahead = islice(positions_in_rounds(rest, limit), stop_after)
     number = rounds.next_number(topic.sparkSession)
-    together = STAGED_AHEAD // limit if limit <= SMALL_ROUND else 1
+    together = STAGED_AHEAD if limit <= SMALL_ROUND else 1
     while planned := list(islice(ahead, together)):
         if len(planned) > 1:
             rounds.commit_planned(topic, planned, number)
