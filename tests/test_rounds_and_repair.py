@@ -18,6 +18,7 @@ from txnflow.operators.topics import append_to_topics
 from txnflow.plans import backup_queries, feature_queries, producer_queries, topic_queries
 from txnflow.session import work_dir
 from txnflow.sources.tables import read_drafts, read_topic
+from txnflow.streaming import backup_job
 from txnflow.streaming.backup_job import (
     BackupRounds,
     WaitingClock,
@@ -109,6 +110,17 @@ def test_restarted_backup_takes_what_arrived_meanwhile(spark, small):
     assert _keys(read_backup(spark, table)) == _keys(expected)
 
 
+def test_a_backup_that_stops_early_plans_only_its_rounds(spark, small, monkeypatch):
+    topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
+    table = f"{work_dir(spark, 'stopped')}/backup"
+    planned, plan = [], backup_job.positions_in_rounds
+    monkeypatch.setattr(backup_job, "positions_in_rounds", lambda rest, limit: planned.append(rest.count()) or plan(rest, limit))
+    for stop_after in (2, None):
+        back_up(BackupRounds(table, schemas, clock=WaitingClock(START)), topic, 100, stop_after)
+    assert planned == [200, topic.count() - 200]
+    assert _keys(read_backup(spark, table)) == _keys(topic_queries.backup_rows(spark, small))
+
+
 def test_backup_goes_on_after_small_files_are_merged(spark, small):
     topic, schemas = read_topic(spark, small), topic_queries.subject_schemas(spark, small)
     table = f"{work_dir(spark, 'merged')}/backup"

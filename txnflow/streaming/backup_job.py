@@ -262,6 +262,9 @@ def back_up(rounds: BackupRounds, topic: DataFrame, limit: int = ROUND_LIMIT, st
     log = read_backup_log(topic.sparkSession, rounds.table).select(F.explode("next_offsets").alias("partition", "next"))
     taken = log.groupBy(F.col("partition").cast("int").alias("partition")).agg(F.max("next").alias("next"))
     rest = topic.join(F.broadcast(taken), "partition", "left").where("next is null or offset >= next")
+    if stop_after and limit * stop_after <= SMALL_ROUND:
+        # Rounds follow this order, so the others need not be planned.
+        rest = rest.select("partition", "offset").orderBy("partition", "offset").limit(limit * stop_after)
     ahead = islice(positions_in_rounds(rest, limit), stop_after)
     number = rounds.next_number(topic.sparkSession)
     together = STAGED_AHEAD if limit <= SMALL_ROUND else 1
