@@ -10,11 +10,22 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from txnflow.functions import fs
 from txnflow.functions.avro_codec import ARROW_TYPES, RecordSpec, encode_records, frame_header
+from txnflow.operators import tables
 from txnflow.operators.registry import SchemaVersion, SubjectSchemas
 from txnflow.plans import feature_queries
 from txnflow.session import work_dir
-from txnflow.streaming.running_count import CountedRounds, listed_counts, new_ranges, read_counts, save_initial_counts
+from txnflow.streaming import feature_job
+from txnflow.streaming.feature_job import counts_table, read_history
+from txnflow.streaming.running_count import (
+    COUNTS_SCHEMA,
+    CountedRounds,
+    listed_counts,
+    new_ranges,
+    read_counts,
+    save_initial_counts,
+)
 
 V1 = (
     '{"type": "record", "name": "Transaction", "fields": ['
@@ -109,3 +120,19 @@ def test_counting_leaves_no_user_to_python(spark):
     changes = listed_counts(new_ranges(events, reached))
     assert [tuple(r) for r in changes.collect()] == [(1, 5, "0", "2026-03-01")]
     assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_round_stores_one_range_per_user(spark, small):
+    run = feature_queries._fresh(spark, small)
+    ranges = tables.read_commits(spark, counts_table(run.checkpoint), COUNTS_SCHEMA)
+    history = read_history(spark, run.history)
+    assert ranges.count() == history.select("userId").distinct().count() > 0
+    assert ranges.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] == history.count()
+
+
+def test_large_rounds_are_written_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feature_job, "HISTORY_TASK_ROWS", 100)
+    history = f"{work_dir(spark, 'large-round')}/history"
+    rows = spark.range(1_000).selectExpr("cast(id as int) as user_id", "1L as total_transactions_count", "'2026-03-01' as bucket_date")
+    feature_job.FeatureSinks(history, None, history_tasks=2, console=False)(rows, 0)
+    assert len(fs.list_files(spark, history)) == 10 and read_history(spark, history).count() == 1_000

@@ -36,6 +36,8 @@ from txnflow.streaming.running_count import CountedRounds, read_counts, save_ini
 from txnflow.streaming.runner import with_conf
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
+#: A task of the history writes about so many rows at most.
+HISTORY_TASK_ROWS = 1_000_000
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("userId", T.IntegerType()),
@@ -82,6 +84,10 @@ class FeatureSinks:
     round. ``on_the_way`` may change what a sink gets (sink, round, rows), which
     shows that the audit works. After every ``fold_every`` rounds the serving
     table is folded, so that a read never meets more commits than that.
+
+    Every sink reads the changelog anew, so it should be cheap to list and the
+    same each time. The history is written by ``history_tasks`` tasks, or by
+    more of them in a round with many changes.
     """
 
     history_path: str | None
@@ -97,42 +103,42 @@ class FeatureSinks:
     fold_every: int = 100
 
     def __call__(self, batch: DataFrame, round_id: int) -> None:
+        # The sinks' row counts come from the plan that ran, and adaptive plans drop them where nothing arrives.
+        with_conf(batch.sparkSession, {"spark.sql.adaptive.enabled": "false"}, lambda: self._deliver(batch, round_id))
+
+    def _deliver(self, batch: DataFrame, round_id: int) -> None:
         spark = batch.sparkSession
         name = f"{self.run}-{round_id:012d}"
-        batch.persist()
-        try:
-            received: dict[str, Observation] = {}
-
-            def sent_to(sink: str) -> DataFrame:
-                rows = self.on_the_way(sink, round_id, batch) if self.on_the_way else batch
-                received[sink] = Observation()
-                return rows.observe(received[sink], F.count(F.lit(1)).alias("rows"))
-
-            changes = batch.count()
-            if self.console:
-                print_changelog(sent_to("console"))
-            history = self._staged_history(spark, sent_to("history"), name) if self.history_path else None
-            serving = self._staged_serving(spark, sent_to("serving"), name) if self.serving_path else None
-            # A sink that holds the round already, from before a failure, received nothing now.
-            skipped = {sink for sink, staged in (("history", history), ("serving", serving)) if staged is None}
-            lost = {sink: changes - seen.get.get("rows", 0) for sink, seen in received.items() if sink not in skipped}
-            lost = {sink: rows for sink, rows in lost.items() if rows}
-            if lost:
-                raise LostRows(round_id, lost)
-            if history:
-                self._publish_history(spark, history, name)
-            if self.fail_once_at_round is not None and round_id >= self.fail_once_at_round and self.fail_marker:
-                if fs.write_text_once(spark, self.fail_marker, f"failed at round {round_id}"):
-                    raise InjectedFailure(f"injected failure after the history write of round {round_id}")
-            if serving:
-                tables.finish_commit(spark, self.serving_path, name, serving)
-                if (round_id + 1) % self.fold_every == 0:
-                    tables.fold_commits(spark, self.serving_path, read_serving(spark, self.serving_path))
-            if self.progress_path:
-                per_label = batch.groupBy("label").agg(F.count("*").alias("messages"))
-                tables.write_commit(spark, self.progress_path, name, per_label)
-        finally:
-            batch.unpersist()
+        received: dict[str, Observation] = {}
+
+        def sent_to(sink: str) -> DataFrame:
+            rows = self.on_the_way(sink, round_id, batch) if self.on_the_way else batch
+            received[sink] = Observation()
+            return rows.observe(received[sink], F.count(F.lit(1)).alias("rows"))
+
+        changes = batch.count()
+        if self.console:
+            print_changelog(sent_to("console"))
+        history = self._staged_history(spark, sent_to("history"), name, changes) if self.history_path else None
+        serving = self._staged_serving(spark, sent_to("serving"), name) if self.serving_path else None
+        # A sink that holds the round already, from before a failure, received nothing now.
+        skipped = {sink for sink, staged in (("history", history), ("serving", serving)) if staged is None}
+        lost = {sink: changes - seen.get.get("rows", 0) for sink, seen in received.items() if sink not in skipped}
+        lost = {sink: rows for sink, rows in lost.items() if rows}
+        if lost:
+            raise LostRows(round_id, lost)
+        if history:
+            self._publish_history(spark, history, name)
+        if self.fail_once_at_round is not None and round_id >= self.fail_once_at_round and self.fail_marker:
+            if fs.write_text_once(spark, self.fail_marker, f"failed at round {round_id}"):
+                raise InjectedFailure(f"injected failure after the history write of round {round_id}")
+        if serving:
+            tables.finish_commit(spark, self.serving_path, name, serving)
+            if (round_id + 1) % self.fold_every == 0:
+                tables.fold_commits(spark, self.serving_path, read_serving(spark, self.serving_path))
+        if self.progress_path:
+            per_label = batch.groupBy("label").agg(F.count("*").alias("messages"))
+            tables.write_commit(spark, self.progress_path, name, per_label)
 
     def _staged_serving(self, spark: SparkSession, batch: DataFrame, name: str) -> str | None:
         latest = batch.groupBy("user_id").agg(F.max("total_transactions_count").alias("total_transactions_count"))
@@ -142,15 +148,17 @@ class FeatureSinks:
         )
         return tables.stage_commit(spark, self.serving_path, name, rows)
 
-    def _staged_history(self, spark: SparkSession, batch: DataFrame, name: str) -> str | None:
+    def _staged_history(self, spark: SparkSession, batch: DataFrame, name: str, changes: int) -> str | None:
         """Write the round's history out of readers' sight; None if it was delivered before."""
+        # Follows from the round alone, so that a replay deals its rows to the same tasks on any cluster.
+        tasks = max(self.history_tasks, -(-changes // HISTORY_TASK_ROWS))
         # Rows are unique by (user, count): hashing both spreads a hot user over all writer
         # tasks and gives every task the same rows when a round is replayed.
         rows = batch.select(
             F.col("user_id").cast("int").alias("userId"),
             F.col("total_transactions_count").cast("int").alias("totalTransactionsCount"),
             "bucket_date",
-        ).repartition(self.history_tasks, "userId", "totalTransactionsCount")
+        ).repartition(tasks, "userId", "totalTransactionsCount")
         # In this order a replayed task cuts its files at the same rows.
         rows = rows.sortWithinPartitions("bucket_date", "userId", "totalTransactionsCount")
         if self.history_format == "parquet":
@@ -211,16 +219,21 @@ def counts_table(checkpoint: str) -> str:
     return f"{checkpoint}-counts"
 
 
-def counted_events(topic_stream: DataFrame, schemas: SubjectSchemas, message_clock: bool = False) -> DataFrame:
+def counted_events(
+    topic_stream: DataFrame, schemas: SubjectSchemas, message_clock: bool = False, by_partition: bool = False
+) -> DataFrame:
     """One row per good message: ``user_id, label`` and the processing day ``bucket_date``.
 
-    The label is the message's partition. With ``message_clock`` every message
-    is processed at its own timestamp: the label is that day, and so is the
-    processing day. A user's counts then rise from day to day, given that each
-    round holds whole days.
+    The label is the message's partition with ``by_partition``, else null, so
+    that a user's new messages are counted as one range. With ``message_clock``
+    every message is processed at its own timestamp: the label is that day, and
+    so is the processing day. A user's counts then rise from day to day, given
+    that each round holds whole days.
     """
-    decoded = decode_messages(topic_stream, schemas, ("partition", "timestamp"), fields=("user_id",))
-    label = utc_day(F.col("timestamp")) if message_clock else F.col("partition").cast("string")
+    needed = ("timestamp",) if message_clock else ("partition",) if by_partition else ()
+    decoded = decode_messages(topic_stream, schemas, needed, fields=("user_id",))
+    label = utc_day(F.col("timestamp")) if message_clock else F.col("partition") if by_partition else F.lit(None)
+    label = label.cast("string")
     good = decoded.filter(F.col("problem").isNull()).select(F.col("user_id").cast("int").alias("user_id"), label.alias("label"))
     return good.withColumn("bucket_date", F.col("label") if message_clock else utc_day(F.current_timestamp()))
 
@@ -245,11 +258,10 @@ def start_feature_job(
     if initial_counts is not None:
         save_initial_counts(spark, counts, initial_counts)
     rounds = CountedRounds(counts, sinks, sinks.fold_every)
-    stream = counted_events(topic_stream, schemas, message_clock)
+    stream = counted_events(topic_stream, schemas, message_clock, by_partition=sinks.progress_path is not None)
     writer = stream.writeStream.foreachBatch(rounds).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    # The sinks' row counts come from the plan that ran, and adaptive plans drop them where nothing arrives.
-    return with_conf(spark, {"spark.sql.adaptive.enabled": "false"}, writer.start)
+    return writer.start()
 
 
 def start_on_live_topic(spark: SparkSession, stored_topic: str, schemas: SubjectSchemas, work: str, available_now: bool = True):

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+Result = TypeVar("Result")
 
-def with_conf(spark: SparkSession, settings: dict[str, str], start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a query with some session settings in force, then restore them."""
+
+def with_conf(spark: SparkSession, settings: dict[str, str], action: Callable[[], Result]) -> Result:
+    """Run ``action`` with some session settings in force, then restore them."""
     before = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        return start()
+        return action()
     finally:
         for k, v in before.items():
             if v is None:
