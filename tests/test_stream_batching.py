@@ -122,6 +122,27 @@ def test_counting_leaves_no_user_to_python(spark):
     assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sinks_share_one_read_of_the_new_counts(spark):
+    table = f"{work_dir(spark, 'counts')}/counts"
+    schema = "user_id int, label string, bucket_date string"
+    # Users and labels may be null, and one user has more events than one run of counts holds.
+    events = spark.createDataFrame([(None, None, "2026-03-01"), (1, None, "2026-03-01"), (1, "0", "2026-03-01")], schema)
+    events = events.unionByName(spark.range(12_000).selectExpr("2 as user_id", "'0' as label", "'2026-03-01' as bucket_date"))
+    plans, found = [], []
+
+    def deliver(changes, round_id):
+        for _ in range(2):
+            plans.append(changes._jdf.queryExecution().executedPlan().toString())
+            found.append(sorted(map(tuple, changes.drop("bucket_date").collect()), key=str))
+
+    CountedRounds(table, deliver)(events, 0)
+    expected = [(None, 1, None), (1, 1, None), (1, 2, "0"), *[(2, n, "0") for n in range(1, 12_001)]]
+    assert found == [sorted(expected, key=str)] * 2
+    assert all("InMemoryTableScan" in plan for plan in plans)
+    # Nothing is kept once the round is delivered.
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_a_round_stores_one_range_per_user(spark, small):
     run = feature_queries._fresh(spark, small)
     ranges = tables.read_commits(spark, counts_table(run.checkpoint), COUNTS_SCHEMA)

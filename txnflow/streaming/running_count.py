@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from txnflow.operators import tables
@@ -68,15 +69,21 @@ def new_ranges(events: DataFrame, reached: DataFrame) -> DataFrame:
     return counted.withColumn("first", F.col("last") - F.col("events") + 1).select(*COUNTS_SCHEMA.names)
 
 
-def listed_counts(ranges: DataFrame) -> DataFrame:
-    """One row per count: ``user_id, total_transactions_count, label, bucket_date``."""
+def dealt_ranges(ranges: DataFrame) -> DataFrame:
+    """The same counts in shorter ranges, which are spread over all tasks."""
     spark = ranges.sparkSession
     # A fixed number of tasks: the ranges are few bytes, but one of them may stand for very many rows.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     begins = ranges.withColumn("begin", F.explode(F.sequence("first", "last", F.lit(RANGE_LENGTH).cast("long"))))
     end = F.least(F.col("last"), F.col("begin") + RANGE_LENGTH - 1)
-    return begins.repartition(tasks, "user_id", "begin").select(
-        "user_id", F.explode(F.sequence("begin", end)).alias("total_transactions_count"), "label", "bucket_date"
+    runs = begins.select("user_id", "label", "bucket_date", F.col("begin").alias("first"), end.alias("last"))
+    return runs.repartition(tasks, "user_id", "first")
+
+
+def listed_counts(ranges: DataFrame) -> DataFrame:
+    """One row per count: ``user_id, total_transactions_count, label, bucket_date``."""
+    return ranges.select(
+        "user_id", F.explode(F.sequence("first", "last")).alias("total_transactions_count"), "label", "bucket_date"
     )
 
 
@@ -96,7 +103,12 @@ class CountedRounds:
         attempt = tables.stage_commit(spark, self.table, name, new_ranges(events, read_counts(spark, self.table, before=name)))
         # A round that was delivered and counted before a failure keeps its counts.
         folder = tables.commit_folder(self.table, name, attempt) if attempt else dict(tables.all_commits(spark, self.table))[name]
-        self.deliver(listed_counts(spark.read.schema(COUNTS_SCHEMA).parquet(folder)), round_id)
+        # The changelog is read several times. Its ranges are kept for that, on disk, and not the many rows that they stand for.
+        ranges = dealt_ranges(spark.read.schema(COUNTS_SCHEMA).parquet(folder)).persist(StorageLevel.DISK_ONLY)
+        try:
+            self.deliver(listed_counts(ranges), round_id)
+        finally:
+            ranges.unpersist()
         if attempt:
             tables.finish_commit(spark, self.table, name, attempt)
             if (round_id + 1) % self.fold_every == 0:
