@@ -17,7 +17,9 @@ from txnflow.llm.hilbert import hilbert_positions
 from txnflow.llm.jaccard_join import keep_one_of_each, similar_documents
 from txnflow.llm.sentence_spans import remove_repeated_spans
 from txnflow.llm.source_mixing import find_exponent, mix_sources
+from txnflow.llm.staging import staged
 from txnflow.llm.vector_search import nearest_vectors
+from txnflow.streaming.runner import with_conf
 
 
 def _roots(nodes, edges):
@@ -78,6 +80,28 @@ def test_similar_documents_equal_brute_force(spark, small):
     assert similar_documents(made.limit(0)).count() == 0
 
 
+def test_texts_without_candidates_are_dropped_before_the_join(spark, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        if label == "points":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return staged(df, label)
+
+    monkeypatch.setattr(jaccard_join, "staged", noted)
+    draw = random.Random(5)
+    long = " ".join(f"w{draw.randrange(900)}" for _ in range(60))
+    # Null and repeated ids, a repeated row, and rows without words.
+    rows = [(1, long), (None, f"{long} more"), (3, f"{long} end"), (3, "other words"), (3, "other words"), (4, None), (5, " ")]
+    rows += [(i, " ".join(f"w{draw.randrange(900)}" for _ in range(20))) for i in range(10, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = with_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, lambda: similar_documents(docs, 4, 85).collect())
+    assert "might_contain" in plans[0]
+    runs = lambda text: max(1, len(text.split()) - 3) if text and text.strip() else 0
+    expected = [(i, runs(text), 1 if text and text.startswith(long) else i) for i, text in rows]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_every_key_falls_into_one_portion():
     # Made-up texts of many sizes.
     texts = pa.array([" ".join(f"w{i * j % 97}" for j in range(i)) for i in range(400)])

@@ -41,6 +41,7 @@ from txnflow.llm.row_keys import content_key, same_row
 from txnflow.llm.staging import staged
 from txnflow.llm.text_blocks import mix, shingles, text_blocks
 from txnflow.session import ensure_on_workers
+from txnflow.streaming.runner import with_conf
 
 #: Coordinates of a point in the tree.
 GROUPS = 32
@@ -440,6 +441,30 @@ def _candidates(keys: list[DataFrame], named: DataFrame, percent: int) -> DataFr
     )
 
 
+def _texts_of(holders: DataFrame, narrow: DataFrame) -> DataFrame:
+    """(node, part, leaf, text): the text of the document that stands for each node."""
+    # All holders have words. Spark filters the texts ahead of the join only if this table has a condition.
+    named = holders.where("size > 0").select(
+        "node", "part", "leaf", F.col("holder.doc_id").alias("_id"), F.col("holder.key").alias("_key")
+    )
+    return narrow.join(named, same_row(narrow, named, "text")).select("node", "part", "leaf", "text")
+
+
+def _early_filter(rows: int) -> dict[str, str]:
+    """Settings that let Spark drop what a join with so many rows cannot need before it is shuffled, by a Bloom filter.
+
+    Spark does so by itself, but only for scans of many GB that meet a small table. It limits the filter's size.
+    """
+    settings = {
+        "enabled": "true",
+        "applicationSideScanSizeThreshold": "0",
+        "creationSideThreshold": "1t",
+        "expectedNumItems": str(max(rows, 1_000)),
+        "numBits": str(8 * max(rows, 1_000)),
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": value for name, value in settings.items()}
+
+
 def _labelled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per input row: ``doc_id``, ``key`` (hash of the text), ``n_shingles``, ``component`` (null without words)."""
     ensure_on_workers(docs.sparkSession)
@@ -467,9 +492,12 @@ def _labelled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .withColumn("class", F.lit(0).cast("long"))
     )
     holders = staged(_leaves(staged(holders, "holders"), threshold), "placed-holders")
-    named_holders = holders.select("node", "part", "leaf", F.col("holder.doc_id").alias("_id"), F.col("holder.key").alias("_key"))
-    texts = narrow.join(named_holders, same_row(narrow, named_holders, "text")).select("node", "part", "leaf", "text")
-    points = staged(texts.mapInArrow(partial(_points, size=size), _POINT_SCHEMA), "points")
+    # Few documents are candidates, so most texts need not be shuffled.
+    points = with_conf(
+        docs.sparkSession,
+        _early_filter(holders.count()),
+        lambda: staged(_texts_of(holders, narrow).mapInArrow(partial(_points, size=size), _POINT_SCHEMA), "points"),
+    )
     classes = _classes(points, holders, percent)
     labelled = named.select("doc_id", "key", "n_shingles", "node").join(classes, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
