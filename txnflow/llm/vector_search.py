op6: neighbours are searched on Arrow columns and merged by one ranking

Symptom: The search for nearest vectors spent more CPU time on converting vectors and merging the curves' results than on comparing vectors.
Evidence: On 51,282 vectors the profiler showed 1,075 task seconds a GB (JVM 554, Python 503, GC 12). Merging compared lists of neighbours item by item, Python built an object for each vector, and the table was read four times.
Fix: Each key range is searched on its Arrow columns, with a cheaper limit for the best scores. One ranking per query merges the results of all curves. The facts about the vectors come from one scan instead of two.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 212 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 38 -> 50 MB; at 6 GB of input CPU 4882 -> 1794 s, shuffle 10.57 -> 11.62 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.77 GB, longest task 62 -> 19 s, peak JVM execution memory of a task 109 -> 302 MB; with hot keys, at 0.6 GB of input CPU 251 -> 208 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 36 -> 42 MB.

@@ -18,9 +18,8 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.llm.hilbert import hilbert_positions
@@ -69,15 +68,20 @@ def _lifted(vectors: np.ndarray, longest: float, as_query: bool) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - lengths**2, 0))])
 
 
-def _read(batch: pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    ids = batch.column(0).to_numpy(zero_copy_only=False)
-    return ids, batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions).astype(np.float64)
+def _matrix(vectors: pa.ListArray, rows: int) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    parts = vectors.flatten().to_numpy(zero_copy_only=False)
+    return parts.reshape(rows, len(parts) // max(rows, 1)).astype(np.float64)
 
 
-def _keys(batches: Iterator[pa.RecordBatch], dimensions: int, longest: float, spread: float, curves: int):
+def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch.column(0).to_numpy(zero_copy_only=False), _matrix(batch.column(1), batch.num_rows)
+
+
+def _keys(batches: Iterator[pa.RecordBatch], longest: float, spread: float, curves: int):
     for batch in batches:
         if batch.num_rows:
-            ids, vectors = _read(batch, dimensions)
+            ids, vectors = _read(batch)
             points = _lifted(vectors, longest, False)
             for curve in range(curves):
                 keys = _curve_keys(ids, points, curve, spread)
@@ -86,44 +90,53 @@ def _keys(batches: Iterator[pa.RecordBatch], dimensions: int, longest: float, sp
                 )
 
 
-def _nearest(group: pd.DataFrame, count: int) -> pd.DataFrame:
+def _least_scores(scores: np.ndarray, count: int) -> np.ndarray:
+    """A score for each query (row) that at least ``count`` of its scores reach, and few others."""
+    blocks = 4 * count
+    if scores.shape[1] <= blocks:
+        return np.full(len(scores), -np.inf)
+    # The best scores of so many blocks belong to different rows, so the last place among them is no better than among all.
+    even = scores[:, : scores.shape[1] // blocks * blocks].reshape(len(scores), -1, blocks)
+    best = np.fmax.reduce(even, axis=1)
+    return -np.partition(-best, count - 1, axis=1)[:, count - 1]
+
+
+def _nearest(group: pa.Table, count: int) -> pa.Table:
     """For each query of one key range, its nearest rows there."""
-    queries, rows = group[group["is_query"]], group[~group["is_query"]].sort_values("vec_id")
-    found_queries, found_ids, found_scores = [], [], []
-    ids = rows["vec_id"].to_numpy()
-    matrix = np.stack(rows["vector"].to_numpy()).astype(np.float64) if len(rows) else None
+    is_query = group["is_query"].to_numpy()
+    queries, rows = group.filter(pa.array(is_query)), group.filter(pa.array(~is_query)).sort_by("vec_id")
+    ids, asking = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+    matrix, aims = (_matrix(x["vector"].combine_chunks(), len(x)) for x in (rows, queries))
+    largest = np.abs(matrix).max(initial=0)
+    found_ids, found_scores = [], []
     for start in range(0, len(queries) if len(rows) else 0, 512):
-        part = queries.iloc[start : start + 512]
-        asked = np.stack(part["vector"].to_numpy()).astype(np.float64)
+        asked, own = aims[start : start + 512], asking[start : start + 512]
         scores = asked @ matrix.T
-        scores[part["vec_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
-        if len(ids) > 4 * count:
-            least = -np.partition(-scores, count - 1, axis=1)[:, count - 1]
-        else:
-            least = np.full(len(part), -np.inf)
+        # A query is no neighbour of itself.
+        first, behind = (np.searchsorted(ids, own, side) for side in ("left", "right"))
+        for i in np.flatnonzero(first < behind):
+            scores[i, first[i] : behind[i]] = -np.inf
         # The last bits of a matrix product depend on its shape, so rows near the limit stay in and ...
-        least = least - 1e-12 * np.abs(asked).sum(axis=1) * np.abs(matrix).max()
-        for query, vector, own, limit in zip(part["vec_id"], asked, scores, least):
-            at = np.flatnonzero((own >= limit) & (own > -np.inf))
+        least = _least_scores(scores, count) - 1e-12 * np.abs(asked).sum(axis=1) * largest
+        least = np.maximum(least, np.finfo(np.float64).min)
+        for vector, reached, limit in zip(asked, scores, least):
+            at = np.flatnonzero(reached >= limit)
             # ... scores are computed again in an order that is the same wherever two vectors meet.
             exact = (matrix[at] * vector).sum(axis=1)
             # Rows are sorted by id, so a stable order gives ties to the smaller id.
             best = np.argsort(-exact, kind="stable")[:count]
-            found_queries.append(query)
-            found_ids.append(ids[at][best])
+            found_ids.append(ids[at[best]])
             found_scores.append(exact[best])
-    found = {"query_id": np.array(found_queries, dtype=np.int64), "curve": np.int32(group["curve"].iloc[0])}
-    return pd.DataFrame(found).assign(
-        ids=pd.Series(found_ids, dtype=object), scores=pd.Series(found_scores, dtype=object)
+    found = [len(x) for x in found_ids]
+    return pa.table(
+        {
+            "query_id": np.repeat(asking[: len(found)], found),
+            "vec_id": np.concatenate([ids[:0], *found_ids]),
+            "score": np.concatenate([matrix[:0].ravel(), *found_scores]),
+        }
     )
 
 
-def _merged(pairs: Column, count: int) -> Column:
-    """The nearest distinct (score, vec_id) pairs of several lists."""
-    ordered = F.array_sort(F.array_distinct(F.flatten(pairs)))
-    return F.slice(ordered, 1, count)
-
-
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -150,11 +163,12 @@ def nearest_vectors(
     valid = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), is_query.alias("is_query"), squares.alias("squares")
     ).where(F.col("vec_id").isNotNull() & finite & (squares > 0))
-    facts = valid.agg(F.mode(F.size("vector"), True)).first()
-    dimensions = facts[0] or 0
-    valid = valid.where(F.size("vector") == dimensions)
-    facts = valid.agg(F.count("*"), F.count_if("is_query"), F.max("squares")).first()
-    rows, queries, longest = facts[0], facts[1], math.sqrt(facts[2] or 0)
+    lengths = valid.groupBy(F.size("vector").alias("dimensions")).agg(
+        F.count("*").alias("rows"), F.count_if("is_query").alias("queries"), F.max("squares").alias("longest")
+    )
+    facts = lengths.orderBy(F.desc("rows"), "dimensions").first()
+    dimensions, rows, queries, longest = facts or (0, 0, 0, 0)
+    valid, longest = valid.where(F.size("vector") == dimensions), math.sqrt(longest)
     if not queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     spread = longest / math.sqrt(dimensions)
@@ -164,7 +178,7 @@ def nearest_vectors(
     reach = math.ceil(window * ranges / 2)
     slices = math.ceil(queries * min(1.0, (2 * reach + 1) / ranges) / TASK_QUERIES)
 
-    read = partial(_keys, dimensions=dimensions, longest=longest, spread=spread, curves=curves)
+    read = partial(_keys, longest=longest, spread=spread, curves=curves)
     bounds: dict[int, np.ndarray] = {}
     if ranges > 1:
         cuts = F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 20 * ranges)
@@ -176,7 +190,7 @@ def nearest_vectors(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, plain = _read(batch, dimensions)
+            ids, plain = _read(batch)
             asks = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False))
             points, aims = _lifted(plain, longest, False), _lifted(plain[asks], longest, True)
             for curve in range(curves):
@@ -214,29 +228,18 @@ def nearest_vectors(
                         names=["curve", "range", "slice", "is_query", "vec_id", "vector"],
                     )
 
-    def search(group: pd.DataFrame) -> pd.DataFrame:
+    def search(group: pa.Table) -> pa.Table:
         return _nearest(group, count)
 
     kind = valid.schema["vector"].dataType.simpleString()
     dealt = valid.select("vec_id", "vector", "is_query").mapInArrow(
         deal, f"curve int, range int, slice int, is_query boolean, vec_id long, vector {kind}"
     )
-    pairs = F.transform(
-        F.arrays_zip(F.col("scores").alias("score"), F.col("ids").alias("id")),
-        lambda x: F.struct((-x.score).alias("distance"), x.id.alias("vec_id")),
-    )
-    return (
-        dealt.groupBy("curve", "range", "slice")
-        .applyInPandas(search, "query_id long, curve int, ids array<long>, scores array<double>")
-        .groupBy("query_id", "curve")
-        .agg(_merged(F.collect_list(pairs), count).alias("pairs"))
-        .groupBy("query_id")
-        .agg(_merged(F.collect_list("pairs"), count).alias("pairs"))
-        .select("query_id", F.posexplode("pairs").alias("rank", "pair"))
-        .select(
-            "query_id",
-            (F.col("rank") + 1).alias("rank"),
-            F.col("pair.vec_id").alias("vec_id"),
-            (-F.col("pair.distance")).alias("score"),
-        )
-    )
+    found = dealt.groupBy("curve", "range", "slice").applyInArrow(search, "query_id long, vec_id long, score double")
+    # Dealt out ahead of the ranking, so that Spark does not sort in the tasks that search, too.
+    found = found.withColumn("distance", -F.col("score")).repartition("query_id")
+    best_first = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+    best = found.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= count)
+    # Several curves may have found the same neighbour. Its rows follow each other and share a rank; the first one stays.
+    best = best.withColumn("before", F.lag("rank", 1, 0).over(best_first)).where("rank != before")
+    return best.select("query_id", "rank", "vec_id", "score")
